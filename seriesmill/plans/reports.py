@@ -63,10 +63,10 @@ WHERE trim(series_id, ' ') = '{SERIES_ID}' AND trim(period, ' ') = '{PERIOD}'
 _LENIENT = """CAST(trunc(TRY_CAST(trim(json_extract_string(e, '$.{field}'), ' ') AS DECIMAL(38,10))) AS {type})"""
 
 POPULATION_BY_YEAR_SQL = f"""
-WITH d AS (
-  SELECT doc_id, CAST(json_extract(body, '$.data') AS JSON[]) AS arr
-  FROM population_docs
-  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+WITH v AS (SELECT doc_id, CASE WHEN json_valid(body) THEN body END AS j FROM population_docs),
+d AS (
+  SELECT doc_id, CAST(json_extract(j, '$.data') AS JSON[]) AS arr FROM v
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY'
 ), e AS (
   SELECT doc_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos, unnest(arr) AS e FROM d
 )
