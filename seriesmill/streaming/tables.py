@@ -1,0 +1,52 @@
+"""Keyed upserts into Parquet tables from micro-batches.
+
+A table is partitioned by one column; an upsert rewrites only the partitions the
+batch touches.  The merged partitions are staged first (a table may not be
+overwritten while it is being read), then swapped in with dynamic partition
+overwrite.  Rows carry full current values, not deltas, so replaying a batch after
+a restart leaves the table unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def read_if_exists(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_col: str, batch_id: int) -> None:
+    """Replace rows of ``path`` that share ``keys`` with ``changed``; add the new ones."""
+    spark = changed.sparkSession
+    changed = changed.persist()
+    try:
+        previous = read_if_exists(spark, path)
+        if previous is None:
+            merged = changed
+        else:
+            touched = changed.select(partition_col).distinct()
+            in_touched = previous.join(touched, partition_col, "left_semi").alias("_old")
+            incoming = changed.select(*keys).alias("_new")
+            same_key = None
+            for k in keys:
+                cond = F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
+                same_key = cond if same_key is None else same_key & cond
+            kept = in_touched.join(incoming, same_key, "left_anti")
+            merged = kept.unionByName(changed.select(*previous.columns))
+        staging = f"{path.rstrip('/')}__staging/batch={batch_id}"
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        changed.unpersist()
