@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.notification_body import event_time, parse_records
+from seriesmill.session import ensure_checkpoint_dir
 
 REPORT_BUCKET = "report-output-store"
 MAX_ATTEMPTS = 5
@@ -33,8 +34,12 @@ def notification_records(messages: DataFrame) -> DataFrame:
     Columns ``message_id, pos, event_name, event_time, bucket, key, size``; bodies
     that are not JSON objects, or whose Records is missing or empty, give no rows.
     """
-    firsts = first_deliveries(messages).select("message_id", parse_records("body").alias("_records"))
-    exploded = firsts.select("message_id", F.posexplode("_records").alias("pos", "r"))
+    return records_of(first_deliveries(messages))
+
+
+def records_of(messages: DataFrame) -> DataFrame:
+    """One row per record of every message row (batch or streaming)."""
+    exploded = messages.select("message_id", F.posexplode(parse_records("body")).alias("pos", "r"))
     return exploded.select(
         "message_id",
         F.col("pos").cast("int").alias("pos"),
@@ -46,11 +51,16 @@ def notification_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def created_json_events(records: DataFrame, suffix: str = ".json") -> DataFrame:
-    """Object-creation events whose key ends with the suffix (both tests case-sensitive)."""
+def filter_object_events(records: DataFrame, suffix: str = ".json") -> DataFrame:
+    """Object-creation events whose key ends with the suffix (both tests case-sensitive).
+
+    Works on batch and streaming frames alike; ``_SUCCESS`` markers and ``.crc``
+    files drop out.
+    """
     return records.where(F.col("event_name").startswith("ObjectCreated:") & F.col("key").endswith(suffix))
 
 
+
 def object_texts(objects: DataFrame) -> DataFrame:
     """``key, _valid, _text`` per stored object: UTF-8 validity and the decoded text."""
     raw = F.col("content").cast("string")
@@ -67,13 +77,18 @@ def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET
     error is 'bad_body' (not JSON, no first record, or bucket/key missing),
     'missing_object' (other bucket or no such key), 'bad_utf8', or null on success.
     """
+    return resolve_against(messages, object_texts(objects), bucket)
+
+
+def resolve_against(messages: DataFrame, texts: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
+    """:func:`resolve` against an already decoded object view (see :func:`object_texts`)."""
     first = F.get(parse_records("body"), 0)
     parsed = messages.withColumns(
         {"bucket": first.getField("s3").getField("bucket").getField("name"),
          "key": first.getField("s3").getField("object").getField("key")}
     )
     joined = parsed.join(
-        object_texts(objects),
+        texts,
         (parsed["bucket"] == F.lit(bucket)) & (parsed["key"] == F.col("_obj_key")),
         "left",
     )
@@ -98,24 +113,33 @@ def attempt_deliveries(
     """Resolve each message with bounded retries.
 
     A message that resolves is delivered on that attempt; one that keeps failing is
-    retried until ``max_attempts`` are used and then dead-lettered.  Only the still
-    failing messages take part in each further attempt.  A malformed body cannot
-    change between attempts, so it uses its attempts without further lookups.
+    retried until ``max_attempts`` are used and then dead-lettered.  A malformed
+    body cannot change between attempts, so it uses its attempts without lookups.
+    The retries of missing or undecodable objects look the objects up again, but
+    only those objects: they are read once into a small checkpointed view that all
+    further attempts share, instead of rescanning the bucket per attempt.
     Returns ``message_id, body, bucket, key, content, error, attempts, dead_letter``.
     """
     pending = first_deliveries(messages).select("message_id", "body")
-    done = []
     current = resolve(pending, objects).withColumn("attempts", F.lit(1))
-    for attempt in range(2, max_attempts + 1):
-        done.append(current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY)))
-        retry = current.where(F.col("error").isNotNull() & (F.col("error") != BAD_BODY)).select("message_id", "body")
-        current = resolve(retry, objects).withColumn("attempts", F.lit(attempt))
-    done.append(current)
-    settled = done[0]
-    for part in done[1:]:
-        settled = settled.unionByName(part)
+    parts = [current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY))]
+    failing = current.where(F.col("error").isin(MISSING_OBJECT, BAD_UTF8))
+    if max_attempts > 1:
+        ensure_checkpoint_dir(messages.sparkSession)
+        wanted = failing.select("key").distinct()
+        retry = failing.select("message_id", "body").checkpoint(eager=True)
+        texts = object_texts(objects.join(wanted, "key", "left_semi")).checkpoint(eager=True)
+        for attempt in range(2, max_attempts + 1):
+            current = resolve_against(retry, texts).withColumn("attempts", F.lit(attempt))
+            parts.append(current.where(F.col("error").isNull()))
+            failing = current.where(F.col("error").isNotNull())
+            retry = failing.select("message_id", "body")
+    parts.append(failing)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     failed = F.col("error").isNotNull()
-    return settled.select(
+    return out.select(
         "message_id",
         "body",
         "bucket",
@@ -172,7 +196,7 @@ def duplicate_events(records: DataFrame) -> DataFrame:
 
 def notification_lag(messages: DataFrame) -> DataFrame:
     """Per hour of event time: created .json events and how long they took to be enqueued."""
-    events = created_json_events(notification_records(messages)).where(F.col("event_time").isNotNull())
+    events = filter_object_events(notification_records(messages)).where(F.col("event_time").isNotNull())
     sent = first_deliveries(messages).select("message_id", "sent_at")
     lag = (F.unix_micros("sent_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
@@ -190,7 +214,7 @@ def notification_lag(messages: DataFrame) -> DataFrame:
 
 def missing_result_objects(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
     """Created .json events naming an object absent from the output bucket."""
-    events = created_json_events(notification_records(messages))
+    events = filter_object_events(notification_records(messages))
     present = objects.select(F.col("key").alias("_obj_key")).distinct()
     joined = events.join(
         present, (events["key"] == present["_obj_key"]) & (events["bucket"] == F.lit(bucket)), "left"

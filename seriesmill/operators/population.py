@@ -25,6 +25,20 @@ def is_json_object(body) -> "F.Column":
     return F.json_object_keys(col).isNotNull()
 
 
+def explode_records(documents: DataFrame, field: str = "data", keep=("doc_id",)) -> DataFrame:
+    """One row per element of the array ``field`` (as ``pos, rec``); none for a null or empty array."""
+    return documents.select(*keep, F.posexplode(F.col(field)).alias("pos", "rec"))
+
+
+def project_population(records: DataFrame, keep=("doc_id", "pos")) -> DataFrame:
+    """``year`` and ``population`` from each record's ``Year`` and ``Population``, read leniently."""
+    return records.select(
+        *keep,
+        lenient_int("rec.Year").alias("year"),
+        lenient_bigint("rec.Population").alias("population"),
+    )
+
+
 def population_by_year(docs: DataFrame) -> DataFrame:
     """One row per element of ``data`` of every well-formed document.
 
@@ -34,12 +48,8 @@ def population_by_year(docs: DataFrame) -> DataFrame:
     parsed = docs.where(is_json_object("body")).select(
         "doc_id", F.from_json("body", RECORDS_SCHEMA).alias("doc")
     )
-    return parsed.select("doc_id", F.posexplode("doc.data").alias("pos", "rec")).select(
-        "doc_id",
-        F.col("pos").cast("int").alias("pos"),
-        lenient_int("rec.Year").alias("year"),
-        lenient_bigint("rec.Population").alias("population"),
-    )
+    records = explode_records(parsed, "doc.data").withColumn("pos", F.col("pos").cast("int"))
+    return project_population(records)
 
 
 def document_population(docs: DataFrame, doc_id: int = NATIONAL_DOC_ID) -> DataFrame:

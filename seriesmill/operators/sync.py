@@ -40,7 +40,7 @@ def target_manifest(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def prefix_manifest(listing: DataFrame, prefix: str) -> DataFrame:
+def listing_manifest(listing: DataFrame, prefix: str) -> DataFrame:
     """Bucket objects under one folder prefix (ending in '/'), tagged with its dataset."""
     dataset = prefix.rstrip("/")
     return listing.where(F.col("key").startswith(prefix)).select(

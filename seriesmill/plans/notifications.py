@@ -46,7 +46,7 @@ def parse_notification_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_object_events(spark: SparkSession, root: str) -> DataFrame:
-    return note.created_json_events(note.notification_records(_messages(spark, root)))
+    return note.filter_object_events(note.notification_records(_messages(spark, root)))
 
 
 OBJECT_EVENTS_SQL = f"""

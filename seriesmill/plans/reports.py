@@ -140,3 +140,16 @@ SELECT CAST(row_number() OVER (ORDER BY value DESC, series_id ASC) AS INTEGER) A
 FROM b WHERE value IS NOT NULL AND NOT isnan(value)
 ORDER BY rank LIMIT 100
 """
+
+
+def population_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample standard deviation of national population, 2013 to 2018."""
+    docs = tables.population_docs(spark, root)
+    return reports.population_stats(pop.document_population(docs, NATIONAL_DOC_ID))
+
+
+POPULATION_STATS_SQL = f"""
+WITH p AS ({POPULATION_BY_YEAR_SQL})
+SELECT avg(population) AS "Population Mean", stddev_samp(population) AS "Population Standard Deviation"
+FROM p WHERE doc_id = {NATIONAL_DOC_ID} AND year BETWEEN 2013 AND 2018
+"""

@@ -116,3 +116,55 @@ def list_objects(target_root: str) -> list[str]:
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
+
+
+def _walk(filesystem, base: str) -> list[str]:
+    from pyarrow import fs as pafs
+
+    infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    return [i.path for i in infos if i.type == pafs.FileType.File]
+
+
+def content_manifest(spark, source_root: str, chunk_size: int = 1 << 20) -> DataFrame:
+    """``key, hash, size`` of every file under ``source_root``; empty when it is absent.
+
+    Unlike the binary-file source, this sees zero-byte files and names starting
+    with '_' or '.'.  The driver lists only the top-level entries; each task walks
+    its share of sub-folders and hashes files in chunks, so no file is held whole
+    in memory and the listing itself is spread over the cluster.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = _open(source_root)
+    try:
+        top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
+    except FileNotFoundError:
+        top = []
+    entries = [(i.path, i.type == pafs.FileType.Directory) for i in top if i.type != pafs.FileType.NotFound]
+    if not entries:
+        return spark.createDataFrame([], "key string, hash string, size bigint")
+    listing = spark.createDataFrame(entries, "path string, is_dir boolean")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import hashlib
+
+        filesystem_, base_ = _open(source_root)
+        for pdf in batches:
+            out = []
+            for path, is_dir in zip(pdf["path"], pdf["is_dir"]):
+                files = _walk(filesystem_, path) if is_dir else [path]
+                for file_path in files:
+                    digest = hashlib.md5()
+                    size = 0
+                    with filesystem_.open_input_stream(file_path) as src:
+                        while True:
+                            chunk = src.read(chunk_size)
+                            if not chunk:
+                                break
+                            size += len(chunk)
+                            digest.update(chunk)
+                    out.append((file_path[len(base_) + 1 :], digest.hexdigest().lower(), size))
+            yield pd.DataFrame(out, columns=["key", "hash", "size"])
+
+    parts = max(1, min(len(entries), spark.sparkContext.defaultParallelism))
+    return listing.repartition(parts).mapInPandas(run, "key string, hash string, size bigint")

@@ -5,34 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.notification_body import event_time, parse_records
+from seriesmill.operators.notifications import filter_object_events, records_of
 from seriesmill.streaming.tables import upsert_partitions
 
 
-def _records(messages: DataFrame) -> DataFrame:
-    exploded = messages.select("message_id", F.posexplode(parse_records("body")).alias("pos", "r"))
-    return exploded.select(
-        "message_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("r.eventName").alias("event_name"),
-        event_time(F.col("r.eventTime")).alias("event_time"),
-        F.col("r.s3.bucket.name").alias("bucket"),
-        F.col("r.s3.object.key").alias("key"),
-        F.col("r.s3.object.size").try_cast("bigint").alias("size"),
-    )
-
-
-def _created_json(records: DataFrame) -> DataFrame:
-    return records.where(F.col("event_name").startswith("ObjectCreated:") & F.col("key").endswith(".json"))
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
 def start_object_events(messages_stream: DataFrame, events_path: str, checkpoint: str, available_now: bool = True):
     """Append the created ``.json`` events of each message's first delivery to a table."""
-    events = _created_json(_records(messages_stream.dropDuplicates(["message_id"])))
+    events = filter_object_events(records_of(messages_stream.dropDuplicates(["message_id"])))
     writer = (
         events.writeStream.format("parquet")
         .option("path", events_path)
@@ -64,7 +47,7 @@ def start_hourly_event_counts(
     the changed (hour, key) counts, which replace their earlier values in the
     ``counts_path`` table; :func:`hourly_counts` rolls that table up per hour.
     """
-    events = _created_json(_records(messages_stream.dropDuplicates(["message_id"]))).where(
+    events = filter_object_events(records_of(messages_stream.dropDuplicates(["message_id"]))).where(
         F.col("event_time").isNotNull()
     )
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
