@@ -121,14 +121,14 @@ def attempt_deliveries(
     Returns ``message_id, body, bucket, key, content, error, attempts, dead_letter``.
     """
     pending = first_deliveries(messages).select("message_id", "body")
-    current = resolve(pending, objects).withColumn("attempts", F.lit(1))
+    ensure_checkpoint_dir(messages.sparkSession)
+    current = resolve(pending, objects).withColumn("attempts", F.lit(1)).checkpoint(eager=True)
     parts = [current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY))]
     failing = current.where(F.col("error").isin(MISSING_OBJECT, BAD_UTF8))
-    if max_attempts > 1:
-        ensure_checkpoint_dir(messages.sparkSession)
+    if max_attempts > 1 and not failing.isEmpty():
         wanted = failing.select("key").distinct()
-        retry = failing.select("message_id", "body").checkpoint(eager=True)
         texts = object_texts(objects.join(wanted, "key", "left_semi")).checkpoint(eager=True)
+        retry = failing.select("message_id", "body")
         for attempt in range(2, max_attempts + 1):
             current = resolve_against(retry, texts).withColumn("attempts", F.lit(attempt))
             parts.append(current.where(F.col("error").isNull()))

@@ -38,7 +38,7 @@ def start_unique_deliveries(messages_stream: DataFrame, out_path: str, checkpoin
 
 
 def start_hourly_event_counts(
-    messages_stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True
+    messages_stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True, buckets: int = 16
 ):
     """Running count of created ``.json`` events and distinct keys per UTC hour of event time.
 
@@ -54,10 +54,14 @@ def start_hourly_event_counts(
     per_key = events.groupBy(hour.alias("window_start"), "key").agg(F.count(F.lit(1)).alias("n"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The batch is the output of a stateful aggregation: compute it once.
         changed = batch.select("window_start", "key", "n").withColumn(
-            "_bucket", F.pmod(F.xxhash64("window_start"), F.lit(64)).cast("int")
-        )
-        upsert_partitions(changed, counts_path, ["window_start", "key"], "_bucket", batch_id)
+            "_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")
+        ).persist()
+        try:
+            upsert_partitions(changed, counts_path, ["window_start", "key"], "_bucket", batch_id)
+        finally:
+            changed.unpersist()
 
     writer = per_key.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -9,7 +9,7 @@ from seriesmill.operators.current_table import CurrentTable
 from seriesmill.operators.reports import best_of_totals
 from seriesmill.streaming.tables import read_if_exists, upsert_partitions
 
-TOTAL_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def _trigger(writer, available_now: bool):
@@ -28,12 +28,17 @@ def start_current_observations(
     return _trigger(writer, available_now).start()
 
 
-def _series_bucket(col: str = "series_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(TOTAL_BUCKETS)).cast("int")
+def _series_bucket(buckets: int, col: str = "series_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def start_best_years(
-    rows_stream: DataFrame, totals_path: str, report_path: str, checkpoint: str, available_now: bool = True
+    rows_stream: DataFrame,
+    totals_path: str,
+    report_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Keep the best-years report current as observation rows stream in.
 
@@ -41,19 +46,25 @@ def start_best_years(
     Each micro-batch's changed totals replace their earlier values in the totals
     table; the best year is then recomputed for just the series that changed and
     replaces their rows in the report table.  Both tables are partitioned by a hash
-    bucket of the series id, so a batch rewrites only the buckets it touches.
+    bucket of the series id, so a batch rewrites only the buckets it touches;
+    ``buckets`` is fixed for the life of the tables (size it so a bucket holds a few
+    hundred megabytes).
     """
     totals = rows_stream.groupBy("series_id", "year").agg(F.sum("value").alias("total_value"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket())
-        upsert_partitions(changed, totals_path, ["series_id", "year"], "_bucket", batch_id)
-        all_totals = read_if_exists(spark, totals_path)
-        touched_series = changed.select("series_id").distinct()
-        affected = all_totals.join(touched_series, "series_id", "left_semi")
-        best = best_of_totals(affected).withColumn("_bucket", _series_bucket())
-        upsert_partitions(best, report_path, ["series_id"], "_bucket", batch_id)
+        # The batch is the output of a stateful aggregation: compute it once.
+        changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket(buckets)).persist()
+        try:
+            upsert_partitions(changed, totals_path, ["series_id", "year"], "_bucket", batch_id)
+            all_totals = read_if_exists(spark, totals_path)
+            touched_series = changed.select("series_id").distinct()
+            affected = all_totals.join(touched_series, "series_id", "left_semi")
+            best = best_of_totals(affected).withColumn("_bucket", _series_bucket(buckets))
+            upsert_partitions(best, report_path, ["series_id"], "_bucket", batch_id)
+        finally:
+            changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -40,7 +40,7 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
             kept = in_touched.join(incoming, same_key, "left_anti")
             merged = kept.unionByName(changed.select(*previous.columns))
         staging = f"{path.rstrip('/')}__staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (
             spark.read.parquet(staging)
             .write.mode("overwrite")
