@@ -65,11 +65,11 @@ class CurrentTable:
         )
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        # One shuffle: hash on (bucket, slice) also clusters every (file_key, line_no).
+        # One shuffle: bucket and slice are functions of (file_key, line_no), so
+        # hashing on them clusters every key and the aggregation reuses it.
         bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS))
         spread = bucketed.repartition(F.col(BUCKET), F.col(SLICE))
-        reduced = latest_per_line(spread)
-        return self._bucketed(reduced).drop(SLICE)
+        return latest_per_line(spread, placement=(BUCKET, SLICE)).drop(SLICE)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored."""

@@ -35,19 +35,22 @@ VALID_PERIOD_PATTERN = r"^(Q0[1-5]|M0[1-9]|M1[0-3]|A01)$"
 YEAR_RANGE = (1900, 2100)
 
 
-def latest_per_line(rows: DataFrame) -> DataFrame:
+def latest_per_line(rows: DataFrame, placement: tuple[str, ...] = ()) -> DataFrame:
     """For each (file_key, line_no), the most recently loaded version of the line.
 
     Exact repeats collapse; an older version never replaces a newer one whatever its
     position, so the result does not depend on input order or batching.
+    ``placement`` names columns that are functions of the key (such as a storage
+    bucket); grouping on them too lets an existing partitioning on them serve the
+    aggregation without another shuffle, and they are kept in the output.
     """
     payload = [c for c in OBSERVATION_COLUMNS if c not in LINE_KEY]
     ordered = ["loaded_at"] + [c for c in payload if c != "loaded_at"]
     return (
-        rows.groupBy(*LINE_KEY)
+        rows.groupBy(*placement, *LINE_KEY)
         .agg(F.max(F.struct(*ordered)).alias("_v"))
-        .select(*LINE_KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
-        .select(*OBSERVATION_COLUMNS)
+        .select(*placement, *LINE_KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
+        .select(*placement, *OBSERVATION_COLUMNS)
     )
 
 
