@@ -62,13 +62,8 @@ def filter_object_events(records: DataFrame, suffix: str = ".json") -> DataFrame
 
 
 def object_texts(objects: DataFrame) -> DataFrame:
-    """``key, _valid, _text`` per stored object: UTF-8 validity and the decoded text."""
-    raw = F.col("content").cast("string")
-    return objects.select(
-        F.col("key").alias("_obj_key"),
-        F.is_valid_utf8(raw).alias("_valid"),
-        F.when(F.is_valid_utf8(raw), raw).alias("_text"),
-    )
+    """``_obj_key, _content`` per stored object, ready to be joined to messages."""
+    return objects.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
 
 
 def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
@@ -92,14 +87,16 @@ def resolve_against(messages: DataFrame, texts: DataFrame, bucket: str = REPORT_
         (parsed["bucket"] == F.lit(bucket)) & (parsed["key"] == F.col("_obj_key")),
         "left",
     )
+    # Bytes are checked and decoded after the join, only for the objects named.
+    raw = F.col("_content").cast("string")
     error = (
         F.when(F.col("bucket").isNull() | F.col("key").isNull(), F.lit(BAD_BODY))
         .when(F.col("_obj_key").isNull(), F.lit(MISSING_OBJECT))
-        .when(~F.col("_valid"), F.lit(BAD_UTF8))
+        .when(~F.is_valid_utf8(raw), F.lit(BAD_UTF8))
     )
     return joined.withColumn("error", error).withColumn(
-        "content", F.when(F.col("error").isNull(), F.col("_text"))
-    ).drop("_obj_key", "_valid", "_text")
+        "content", F.when(F.col("error").isNull(), raw)
+    ).drop("_obj_key", "_content")
 
 
 def resolve_deliveries(messages: DataFrame, objects: DataFrame) -> DataFrame:

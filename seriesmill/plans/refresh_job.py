@@ -36,7 +36,7 @@ def refresh(
     if failures:
         raise RefreshFailed(f"{failures} objects could not be mirrored; reports were not run")
     landed_path = f"{work}/landed"
-    landed = land_staged_files(spark, staged, observations, landed_path).cache()
+    landed = land_staged_files(spark, staged, observations, landed_path)
     refreshed = observations.unionByName(spark.read.parquet(landed_path).drop("load_id"))
     reports = publish(spark, refreshed, population_docs, f"{work}/reports")
     sync_rows = run.report.select(
