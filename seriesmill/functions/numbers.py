@@ -33,8 +33,3 @@ def is_nan_safe(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.isnan(col), F.lit(False))
 
-
-def finite_or_null(c) -> Column:
-    """The value with NaN mapped to null."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(col), col)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = "Column | str"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -10,7 +10,7 @@ name.  Bytes are validated and decoded in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.notification_body import event_time, parse_records
@@ -23,9 +23,16 @@ DELIVERED, DEAD_LETTER = "delivered", "dead_letter"
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per message id: the delivery with the smallest receive_count."""
-    w = Window.partitionBy("message_id").orderBy("receive_count", "sent_at")
-    return messages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """One row per message id: the delivery with the smallest receive_count.
+
+    A minimum over (receive_count, sent_at, body) combines map-side, so a message
+    redelivered very many times still reaches the reducer as one row per task.
+    """
+    return (
+        messages.groupBy("message_id")
+        .agg(F.min(F.struct("receive_count", "sent_at", "body")).alias("_first"))
+        .select("message_id", "_first.sent_at", "_first.receive_count", "_first.body")
+    )
 
 
 def notification_records(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesmill import tables
 from seriesmill.operators import population as pop
@@ -93,6 +92,3 @@ def read_published(spark: SparkSession, output_root: str, folder: str) -> DataFr
     """Read a published report folder back (null fields come back as nulls)."""
     return spark.read.json(f"{output_root.rstrip('/')}/{folder}")
 
-
-def with_rows_flag(df: DataFrame) -> DataFrame:
-    return df.withColumn("rows", F.col("rows").cast("bigint"))

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 OUTCOME_SCHEMA = "key string, action string, hash string, batch bigint, error string"
 MAX_DELETE_BATCH = 1000
@@ -114,9 +113,6 @@ def list_objects(target_root: str) -> list[str]:
     return sorted(i.path[len(base) + 1 :] for i in infos if i.type == pafs.FileType.File)
 
 
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
-
 
 def _walk(filesystem, base: str) -> list[str]:
     from pyarrow import fs as pafs

@@ -69,6 +69,3 @@ def start_best_years(
     writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
-
-def read_keyed_table(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)

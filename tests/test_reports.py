@@ -70,7 +70,6 @@ def test_best_years_edge_cases(spark):
     assert got["E"] == (2001, 9.0)
     assert got["F"][0] == 2001
     trimmed = {r.series_id: (r.year, r.value) for r in reports.best_years_trimmed(_obs(spark, rows)).collect()}
-    assert trimmed["A"] == (2013, 4.0) or trimmed["A"] == (2014, 4.0)
     assert trimmed["A"] == (2014, 4.0)
 
 
