@@ -65,11 +65,15 @@ class CurrentTable:
         )
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        # One shuffle: bucket and slice are functions of (file_key, line_no), so
-        # hashing on them clusters every key and the aggregation reuses it.
+        """Latest version per line, laid out one write task per (bucket, slice).
+
+        The reduction combines map-side first, so copies of one line collapse before
+        any shuffle however many there are; the reduced rows are then hashed on
+        (bucket, slice) so each bucket is written as a few compact files.
+        """
         bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS))
-        spread = bucketed.repartition(F.col(BUCKET), F.col(SLICE))
-        return latest_per_line(spread, placement=(BUCKET, SLICE)).drop(SLICE)
+        reduced = latest_per_line(bucketed, placement=(BUCKET, SLICE))
+        return reduced.repartition(F.col(BUCKET), F.col(SLICE)).drop(SLICE)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored."""
