@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seriesmill.functions.json_text import is_json_object
+
 RECORDS_SCHEMA = (
     "struct<Records: array<struct<eventName: string, eventTime: string, "
     "s3: struct<bucket: struct<name: string>, object: struct<key: string, size: string>>>>>"
@@ -22,11 +24,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(body) -> Column:
-    """True when the body parses completely as one JSON object."""
-    return F.json_object_keys(_col(body)).isNotNull()
-
-
 def parse_records(body) -> Column:
     """The ``Records`` array of a well-formed body, else null."""
     col = _col(body)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.functions.json_text import is_json_object, parses_as_json
 from seriesmill.functions.numbers import lenient_bigint, lenient_int
 
 # Fields are read as text so that numbers, numeric strings and junk all survive the
@@ -19,12 +20,6 @@ RECORDS_SCHEMA = "struct<data: array<struct<Year: string, Population: string>>>"
 NATIONAL_DOC_ID = 1
 
 
-def is_json_object(body) -> "F.Column":
-    """True when the text parses completely as one JSON object."""
-    col = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(col).isNotNull()
-
-
 def explode_records(documents: DataFrame, field: str = "data", keep=("doc_id",)) -> DataFrame:
     """One row per element of the array ``field`` (as ``pos, rec``); none for a null or empty array."""
     return documents.select(*keep, F.posexplode(F.col(field)).alias("pos", "rec"))
@@ -136,11 +131,11 @@ def population_growth(docs: DataFrame) -> DataFrame:
 
 
 def latest_by_area(docs: DataFrame) -> DataFrame:
-    """Population per area and year from each area's most recent well-formed document.
+    """Population per area and year from each area's most recent parsable document.
 
     When a year repeats inside the chosen document, the greatest figure wins.
     """
-    valid = docs.where(is_json_object("body"))
+    valid = docs.where(parses_as_json("body"))
     chosen = valid.groupBy("geo_name").agg(
         F.max(F.struct("fetched_at", "doc_id")).getField("doc_id").alias("doc_id")
     )

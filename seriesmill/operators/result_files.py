@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.json_text import is_json_object
+
 RESULT_RECORD_SCHEMA = "struct<series_id: string, year: int, value: double>"
 
 
@@ -20,7 +22,7 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def _is_json_object_line(text) -> "F.Column":
-    return F.json_object_keys(text).isNotNull()
+    return is_json_object(text)
 
 
 def invalid_result_files(files: DataFrame) -> DataFrame:

@@ -67,8 +67,7 @@ def population_latest_by_area(spark: SparkSession, root: str) -> DataFrame:
 POPULATION_LATEST_BY_AREA_SQL = f"""
 WITH c AS (SELECT geo_name, doc_id FROM (
              SELECT geo_name, doc_id, row_number() OVER (PARTITION BY geo_name ORDER BY fetched_at DESC, doc_id DESC) AS rn
-             FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM population_docs)
-             WHERE json_type(j) = 'OBJECT') WHERE rn = 1),
+             FROM population_docs WHERE json_valid(body)) WHERE rn = 1),
 p AS ({POPULATION_BY_YEAR_SQL})
 SELECT c.geo_name, p.year, c.doc_id, max(p.population) AS population
 FROM c JOIN p ON p.doc_id = c.doc_id
