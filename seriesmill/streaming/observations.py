@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators.current_table import CurrentTable
 from seriesmill.operators.reports import best_of_totals
-from seriesmill.streaming.tables import read_if_exists, upsert_partitions
+from seriesmill.streaming.tables import overwrite_partitions, upsert_partitions
 
 DEFAULT_BUCKETS = 16
 
@@ -44,8 +44,8 @@ def start_best_years(
 
     Running yearly totals per (series_id, year) are streaming aggregation state.
     Each micro-batch's changed totals replace their earlier values in the totals
-    table; the best year is then recomputed for just the series that changed and
-    replaces their rows in the report table.  Both tables are partitioned by a hash
+    table; the report buckets holding a changed series are then recomputed from the
+    merged totals of those buckets and replace their earlier contents.  Both tables are partitioned by a hash
     bucket of the series id, so a batch rewrites only the buckets it touches;
     ``buckets`` is fixed for the life of the tables (size it so a bucket holds a few
     hundred megabytes).
@@ -57,12 +57,12 @@ def start_best_years(
         # The batch is the output of a stateful aggregation: compute it once.
         changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket(buckets)).persist()
         try:
-            upsert_partitions(changed, totals_path, ["series_id", "year"], "_bucket", batch_id)
-            all_totals = read_if_exists(spark, totals_path)
-            touched_series = changed.select("series_id").distinct()
-            affected = all_totals.join(touched_series, "series_id", "left_semi")
-            best = best_of_totals(affected).withColumn("_bucket", _series_bucket(buckets))
-            upsert_partitions(best, report_path, ["series_id"], "_bucket", batch_id)
+            staged = upsert_partitions(changed, totals_path, ["series_id", "year"], "_bucket", batch_id)
+            # A series lives in one bucket, so the staged buckets hold every year of
+            # every touched series: their report buckets are recomputed whole.
+            touched = spark.read.parquet(staged)
+            best = best_of_totals(touched.drop("_bucket")).withColumn("_bucket", _series_bucket(buckets))
+            overwrite_partitions(best, report_path, "_bucket")
         finally:
             changed.unpersist()
 

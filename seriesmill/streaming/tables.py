@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for, leaving the others."""
+    (
+        df.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def read_if_exists(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -21,8 +32,12 @@ def read_if_exists(spark, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_col: str, batch_id: int) -> None:
-    """Replace rows of ``path`` that share ``keys`` with ``changed``; add the new ones."""
+def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_col: str, batch_id: int) -> str:
+    """Replace rows of ``path`` that share ``keys`` with ``changed``; add the new ones.
+
+    Returns the staging folder, which holds the full new contents of every touched
+    partition (callers can derive further tables from it without rereading).
+    """
     spark = changed.sparkSession
     changed = changed.persist()
     try:
@@ -48,5 +63,6 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
             .partitionBy(partition_col)
             .parquet(path)
         )
+        return staging
     finally:
         changed.unpersist()
