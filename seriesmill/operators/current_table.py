@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.operators.observations import LINE_KEY, OBSERVATION_COLUMNS, latest_per_line
-from seriesmill.session import run_dir
+from seriesmill.session import remove_own_folder, run_dir
 
 BUCKET = "_bucket"
 SLICE = "_slice"
@@ -94,3 +94,4 @@ class CurrentTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        remove_own_folder(staging)

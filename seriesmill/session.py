@@ -55,3 +55,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
         sc.setCheckpointDir(shared_dir(spark))
+
+
+def remove_own_folder(path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run.
+
+    Best effort: a location the Python side cannot open is left in place.
+    """
+    try:
+        from seriesmill.sources.object_store import _open
+
+        filesystem, base = _open(path)
+        filesystem.delete_dir(base)
+    except Exception:
+        return

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators.current_table import CurrentTable
 from seriesmill.operators.reports import best_of_totals
+from seriesmill.session import remove_own_folder
 from seriesmill.streaming.tables import overwrite_partitions, upsert_partitions
 
 DEFAULT_BUCKETS = 16
@@ -57,12 +58,15 @@ def start_best_years(
         # The batch is the output of a stateful aggregation: compute it once.
         changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket(buckets)).persist()
         try:
-            staged = upsert_partitions(changed, totals_path, ["series_id", "year"], "_bucket", batch_id)
+            staged = upsert_partitions(
+                changed, totals_path, ["series_id", "year"], "_bucket", batch_id, keep_staging=True
+            )
             # A series lives in one bucket, so the staged buckets hold every year of
             # every touched series: their report buckets are recomputed whole.
             touched = spark.read.parquet(staged)
             best = best_of_totals(touched.drop("_bucket")).withColumn("_bucket", _series_bucket(buckets))
             overwrite_partitions(best, report_path, "_bucket")
+            remove_own_folder(staged)
         finally:
             changed.unpersist()
 

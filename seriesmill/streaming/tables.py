@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.session import remove_own_folder
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for, leaving the others."""
@@ -32,11 +34,14 @@ def read_if_exists(spark, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_col: str, batch_id: int) -> str:
+def upsert_partitions(
+    changed: DataFrame, path: str, keys: list[str], partition_col: str, batch_id: int, keep_staging: bool = False
+) -> str:
     """Replace rows of ``path`` that share ``keys`` with ``changed``; add the new ones.
 
     Returns the staging folder, which holds the full new contents of every touched
-    partition (callers can derive further tables from it without rereading).
+    partition.  It is removed unless ``keep_staging`` asks to derive further tables
+    from it; the caller then removes it with :func:`seriesmill.session.remove_own_folder`.
     """
     spark = changed.sparkSession
     changed = changed.persist()
@@ -63,6 +68,8 @@ def upsert_partitions(changed: DataFrame, path: str, keys: list[str], partition_
             .partitionBy(partition_col)
             .parquet(path)
         )
+        if not keep_staging:
+            remove_own_folder(staging)
         return staging
     finally:
         changed.unpersist()
