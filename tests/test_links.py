@@ -96,3 +96,70 @@ def test_fetch_objects_records_each_failure(spark, scratch_dir):
     assert bytes(got["d/good.txt"].content) == b"a\tb\n" and got["d/good.txt"].error is None
     assert got["d/missing.txt"].content is None and got["d/missing.txt"].error
     assert got["d/bad"].error
+
+
+def _python_plan(pages):
+    """Plan, collisions, summaries and changes by the written rules, in plain Python."""
+    from urllib.parse import urlparse as _parse
+
+    def name_of(url):
+        rest = url.split("//", 1)[1] if "//" in url else url.split(":", 1)[-1]
+        path = rest[rest.find("/"):] if "/" in rest else ""
+        for stop in "?#;":
+            path = path.split(stop, 1)[0]
+        return path.rsplit("/", 1)[-1]
+
+    kept = {p.page_id: _python_rules(p.url, anchor_hrefs(p.html)) for p in pages}
+    latest = {}
+    for p in pages:
+        best = latest.get(p.url)
+        if best is None or (p.fetched_at, p.page_id) > (best.fetched_at, best.page_id):
+            latest[p.url] = p
+    named = []
+    for p in latest.values():
+        dataset = [s for s in _parse(p.url).path.split("/") if s][-1]
+        for pos, href, url in kept[p.page_id]:
+            n = name_of(url)
+            if n:
+                named.append((f"{dataset}/{n}", dataset, p.page_id, pos, url))
+    plan = {}
+    for row in named:
+        if row[0] not in plan or (row[3], row[2]) < (plan[row[0]][3], plan[row[0]][2]):
+            plan[row[0]] = row
+    urls = {}
+    for key, *_, url in named:
+        urls.setdefault(key, set()).add(url)
+    collisions = {k: sorted(v) for k, v in urls.items() if len(v) >= 2}
+    return kept, plan, collisions, name_of
+
+
+def test_plan_queries_follow_python_rules(spark):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root(), folder)
+        pages = spark.read.parquet(f"{root}/listing_pages.parquet").collect()
+        kept, plan, collisions, name_of = _python_plan(pages)
+        got_plan = {r.key: tuple(r) for r in plans.plan_downloads(spark, root).collect()}
+        assert got_plan == plan
+        got_coll = {r.key: list(r.urls) for r in plans.colliding_download_names(spark, root).collect()}
+        assert got_coll == collisions
+        assert {r.key: r.n_urls for r in plans.colliding_download_names(spark, root).collect()} == {
+            k: len(v) for k, v in collisions.items()
+        }
+        summary = {r.page_id: (r.kept, r.planned) for r in plans.listing_link_summary(spark, root).collect()}
+        for p in pages:
+            names = {name_of(u) for _, _, u in kept[p.page_id]} - {""}
+            assert summary[p.page_id] == (len(kept[p.page_id]), len(names))
+        staged = {r.key for r in spark.read.parquet(f"{root}/fetched_files.parquet").select("key").collect()}
+        want_missing = {k: row[4] for k, row in plan.items() if k not in staged}
+        assert {r.key: r.url for r in plans.planned_not_staged(spark, root).collect()} == want_missing
+        by_url = {}
+        for p in sorted(pages, key=lambda p: (p.fetched_at, p.page_id)):
+            by_url.setdefault(p.url, []).append(p)
+        want_changes = set()
+        for url, seq in by_url.items():
+            for before, after in zip(seq, seq[1:]):
+                a = {u for _, _, u in kept[before.page_id]}
+                b = {u for _, _, u in kept[after.page_id]}
+                want_changes |= {(url, after.page_id, u, "added") for u in b - a}
+                want_changes |= {(url, after.page_id, u, "removed") for u in a - b}
+        assert {tuple(r) for r in plans.listing_changes(spark, root).collect()} == want_changes

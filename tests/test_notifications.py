@@ -113,3 +113,45 @@ def test_result_file_checks(spark):
     assert recs == [(1, "A", 2001, 1.5), (4, None, None, None)]
     days = results.files_per_day(objects).collect()
     assert {(r.report, r.parts, r.markers, r.bytes) for r in days} == {("best_years", 3, 1, 42), ("other", 1, 0, 5)}
+
+
+def test_result_file_queries_follow_python_rules(spark):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root(), folder)
+        files = spark.read.parquet(f"{root}/result_files.parquet").collect()
+        want_bad, want_records = {}, set()
+        for f in files:
+            data = bytes(f.content)
+            try:
+                text = data.decode("utf-8")
+            except UnicodeDecodeError:
+                if f.key.endswith(".json"):
+                    want_bad[f.key] = ("bad_utf8", None)
+                continue
+            lines = [line[:-1] if line.endswith("\r") else line for line in text.split("\n")]
+            bad = 0
+            for i, line in enumerate(lines, start=1):
+                if not line:
+                    continue
+                try:
+                    obj = json.loads(line)
+                except ValueError:
+                    obj = None
+                if not isinstance(obj, dict):
+                    bad += 1
+                    continue
+                parts = f.key.split("/")
+                if len(parts) > 1 and parts[1] == "best_years" and f.key.endswith(".json"):
+                    sid = obj.get("series_id")
+                    year = obj.get("year")
+                    value = obj.get("value")
+                    want_records.add((
+                        f.key, i, sid if isinstance(sid, str) else None,
+                        year if isinstance(year, int) and not isinstance(year, bool) else None,
+                        float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None,
+                    ))
+            if bad and f.key.endswith(".json"):
+                want_bad[f.key] = ("bad_json", bad)
+        got_bad = {r.key: (r.problem, r.bad_lines) for r in plans.invalid_result_files(spark, root).collect()}
+        assert got_bad == want_bad
+        assert {tuple(r) for r in plans.result_file_records(spark, root).collect()} == want_records
