@@ -2,8 +2,8 @@
 
 The table keeps the latest loaded version of every ``(file_key, line_no)``.  It is
 stored as Parquet partitioned by a hash bucket of that key.  A merge reads only the
-buckets the incoming rows touch (a semi-join the planner turns into partition
-pruning), reduces old and new rows together with
+buckets the incoming rows touch (their ids, at most the bucket count, become a
+partition filter), reduces old and new rows together with
 :func:`seriesmill.operators.observations.latest_per_line`, stages the result and then
 overwrites just those bucket partitions.  Because the reduction keeps the greatest
 ``loaded_at`` per key, merging is idempotent and order-free: replaying a batch after
@@ -82,8 +82,9 @@ class CurrentTable:
             self._reduce(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
             return
         incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS))
-        touched = incoming.select(BUCKET).distinct()
-        previous = stored.join(touched, BUCKET, "left_semi").select(*OBSERVATION_COLUMNS)
+        # At most `buckets` small ints: a literal filter prunes the stored partitions.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        previous = stored.where(F.col(BUCKET).isin(touched)).select(*OBSERVATION_COLUMNS)
         merged = self._reduce(previous.unionByName(rows.select(*OBSERVATION_COLUMNS)))
         staging = run_dir(self.spark, "current-merge")
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)

@@ -50,8 +50,10 @@ def upsert_partitions(
         if previous is None:
             merged = changed
         else:
-            touched = changed.select(partition_col).distinct()
-            in_touched = previous.join(touched, partition_col, "left_semi").alias("_old")
+            # Partition values are bucket ids (bounded by the bucket count): a literal
+            # filter on them prunes the partitions that are read.
+            touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+            in_touched = previous.where(F.col(partition_col).isin(touched)).alias("_old")
             incoming = changed.select(*keys).alias("_new")
             same_key = None
             for k in keys:
