@@ -20,10 +20,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _join(base: str | None, ref: str | None) -> str | None:
+    if base is None or ref is None:
+        return None
+    try:
+        return urljoin(base, ref)
+    except ValueError:
+        # An unparsable reference (such as a broken IPv6 host) resolves to nothing.
+        return None
+
+
 @F.pandas_udf(StringType())
 def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """Absolute URL of ``ref`` relative to ``base``."""
-    return pd.Series([None if b is None or r is None else urljoin(b, r) for b, r in zip(base, ref)])
+    """Absolute URL of ``ref`` relative to ``base``; null when it cannot be resolved."""
+    return pd.Series([_join(b, r) for b, r in zip(base, ref)])
 
 
 def authority(url) -> Column:
