@@ -8,10 +8,18 @@ partition filter), reduces old and new rows together with
 overwrites just those bucket partitions.  Because the reduction keeps the greatest
 ``loaded_at`` per key, merging is idempotent and order-free: replaying a batch after
 a failure, or merging batches in any order, yields the same table.
+
+The bucket count is chosen when the table is created - from the size of the first
+input unless given - and recorded in the partition column's name
+(``bucket_of_<n>``), so every later merge hashes keys the same way.  Each merge
+also spreads every bucket over enough write tasks ("slices") to keep files near
+:data:`TARGET_FILE_BYTES`.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,32 +27,59 @@ from pyspark.sql import functions as F
 from seriesmill.operators.observations import LINE_KEY, OBSERVATION_COLUMNS, latest_per_line
 from seriesmill.session import remove_own_folder, run_dir
 
-BUCKET = "_bucket"
+BUCKET_PREFIX = "bucket_of_"
 SLICE = "_slice"
+TARGET_FILE_BYTES = 256 << 20
+# Bucket and slice counts keep a few dozen (bucket, slice) write keys at least, so
+# a small table still writes in parallel; large ones grow toward target-sized files.
+MIN_BUCKETS, MAX_BUCKETS = 16, 8192
+MIN_SLICES, MAX_SLICES = 2, 256
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame reads, or None when they cannot be listed."""
+    try:
+        from seriesmill.sources.object_store import _open
+
+        paths = df.inputFiles()
+        if not paths:
+            return None
+        filesystem, _ = _open(paths[0])
+        infos = filesystem.get_file_info([_open(p)[1] for p in paths])
+        return sum(i.size or 0 for i in infos)
+    except Exception:
+        return None
+
+
+def buckets_for(size: int | None) -> int:
+    """A power of two giving buckets of roughly eight target-sized files each."""
+    if not size:
+        return MIN_BUCKETS
+    wanted = size / (TARGET_FILE_BYTES * 8)
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, 2 ** math.ceil(math.log2(max(wanted, 1))))))
+
+
+def slices_for(size: int | None, buckets: int) -> int:
+    if not size:
+        return MIN_SLICES
+    return int(min(MAX_SLICES, max(MIN_SLICES, math.ceil(size / (buckets * TARGET_FILE_BYTES)))))
 
 
 class CurrentTable:
     """Current version of each file line, persisted under ``path``.
 
-    ``buckets`` fixes the partitioning for the life of the table; choose it so a
-    bucket holds a few gigabytes at the expected size.  ``slices`` spreads each
-    bucket over several write tasks and files.
+    ``buckets`` may fix the partitioning of a new table; an existing table keeps the
+    count it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, slices: int = 4):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-        self.slices = slices
+        self.requested_buckets = buckets
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        key = [F.col(c) for c in LINE_KEY]
-        return rows.withColumns(
-            {
-                BUCKET: F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int"),
-                SLICE: F.pmod(F.hash(*key), F.lit(self.slices)).cast("int"),
-            }
-        )
+    @staticmethod
+    def _bucket_column(stored: DataFrame) -> str:
+        return next(c for c in stored.columns if c.startswith(BUCKET_PREFIX))
 
     def _stored(self) -> DataFrame | None:
         try:
@@ -64,35 +99,59 @@ class CurrentTable:
             "value double, footnote_codes string, loaded_at timestamp"
         )
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _bucketed(rows: DataFrame, buckets: int, slices: int) -> DataFrame:
+        key = [F.col(c) for c in LINE_KEY]
+        return rows.withColumns(
+            {
+                f"{BUCKET_PREFIX}{buckets}": F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"),
+                SLICE: F.pmod(F.hash(*key), F.lit(slices)).cast("int"),
+            }
+        )
+
+    def _reduce(self, rows: DataFrame, buckets: int, slices: int) -> DataFrame:
         """Latest version per line, laid out one write task per (bucket, slice).
 
         The reduction combines map-side first, so copies of one line collapse before
         any shuffle however many there are; the reduced rows are then hashed on
         (bucket, slice) so each bucket is written as a few compact files.
         """
-        bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS))
-        reduced = latest_per_line(bucketed, placement=(BUCKET, SLICE))
-        return reduced.repartition(F.col(BUCKET), F.col(SLICE)).drop(SLICE)
+        bucket = f"{BUCKET_PREFIX}{buckets}"
+        bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets, slices)
+        reduced = latest_per_line(bucketed, placement=(bucket, SLICE))
+        return reduced.repartition(F.col(bucket), F.col(SLICE)).drop(SLICE)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored."""
         stored = self._stored()
+        size = input_bytes(rows)
         if stored is None:
-            self._reduce(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            buckets = self.requested_buckets or buckets_for(size)
+            out = self._reduce(rows, buckets, slices_for(size, buckets))
+            out.write.mode("overwrite").partitionBy(f"{BUCKET_PREFIX}{buckets}").parquet(self.path)
             return
-        incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS))
+        bucket = self._bucket_column(stored)
+        buckets = int(bucket[len(BUCKET_PREFIX):])
+        if self.requested_buckets and self.requested_buckets != buckets:
+            raise ValueError(f"{self.path} has {buckets} buckets, not {self.requested_buckets}")
+        incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets, 1)
         # At most `buckets` small ints: a literal filter prunes the stored partitions.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        previous = stored.where(F.col(BUCKET).isin(touched)).select(*OBSERVATION_COLUMNS)
-        merged = self._reduce(previous.unionByName(rows.select(*OBSERVATION_COLUMNS)))
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+        previous = stored.where(F.col(bucket).isin(touched))
+        stored_size = input_bytes(previous)
+        total = (size or 0) + (stored_size or 0)
+        merged = self._reduce(
+            previous.select(*OBSERVATION_COLUMNS).unionByName(rows.select(*OBSERVATION_COLUMNS)),
+            buckets,
+            slices_for(total, max(1, len(touched))),
+        )
         staging = run_dir(self.spark, "current-merge")
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        merged.write.mode("overwrite").partitionBy(bucket).parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
+            .partitionBy(bucket)
             .parquet(self.path)
         )
         remove_own_folder(staging)
