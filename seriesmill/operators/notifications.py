@@ -67,7 +67,6 @@ def filter_object_events(records: DataFrame, suffix: str = ".json") -> DataFrame
     return records.where(F.col("event_name").startswith("ObjectCreated:") & F.col("key").endswith(suffix))
 
 
-
 def object_texts(objects: DataFrame) -> DataFrame:
     """``_obj_key, _content`` per stored object, ready to be joined to messages."""
     return objects.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
@@ -83,7 +82,7 @@ def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET
 
 
 def resolve_against(messages: DataFrame, texts: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
-    """:func:`resolve` against an already decoded object view (see :func:`object_texts`)."""
+    """:func:`resolve` against an object view shaped by :func:`object_texts`."""
     first = F.get(parse_records("body"), 0)
     parsed = messages.withColumns(
         {"bucket": first.getField("s3").getField("bucket").getField("name"),

@@ -219,7 +219,10 @@ def invalid_observations(rows: DataFrame) -> DataFrame:
 
 
 def quarantine(rows: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write bad rows with their reasons to a quarantine table; return the good rows."""
+    """Write bad rows (all columns and their reasons) to a quarantine table; return the good rows.
+
+    Each distinct bad row is written once per call; the good rows pass on unchanged.
+    """
     good, bad = split_valid(rows)
     bad.dropDuplicates(list(ROW_KEY)).write.mode("append").parquet(quarantine_path)
     return good

@@ -95,7 +95,12 @@ FROM observations o GROUP BY file_key
 
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:
-    return observations.invalid_observations(tables.observations(spark, root))
+    """Quarantine the rows that break the source format; return the quarantined rows."""
+    from seriesmill.session import run_dir
+
+    path = f"{run_dir(spark, 'quarantine')}/observations"
+    observations.quarantine(tables.observations(spark, root), path)
+    return spark.read.parquet(path).select(*observations.ROW_KEY, "reasons")
 
 
 VALIDATE_SQL = """

@@ -148,3 +148,17 @@ def test_approximate_catalogue_within_bounds(spark):
             hi = n_v - 1 - vals[::-1].index(got)
             target = q * n_v
             assert lo - 0.01 * n_v - 1 <= target <= hi + 0.01 * n_v + 1
+
+
+def test_quarantine_passes_good_rows_unchanged(spark, scratch_dir):
+    rows = [
+        ("d/f", 1, "A", 2001, "Q01", 1.0, None, _t(1)),
+        ("d/f", 2, "A", None, "Q01", 1.0, None, _t(1)),
+        ("d/f", 2, "A", None, "Q01", 1.0, None, _t(1)),
+        ("d/f", 3, "A", 2001, "Q09", float("nan"), None, _t(1)),
+    ]
+    path = os.path.join(scratch_dir, "quarantine")
+    good = observations.quarantine(_rows(spark, rows), path)
+    assert [tuple(r) for r in good.collect()] == [rows[0]]
+    bad = sorted((r.line_no, list(r.reasons)) for r in spark.read.parquet(path).collect())
+    assert bad == [(2, ["year_null"]), (3, ["period_bad", "value_null"])]
