@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.notifications import filter_object_events, records_of
-from seriesmill.streaming.tables import upsert_partitions
+from seriesmill.session import remove_own_folder
+from seriesmill.streaming.tables import overwrite_partitions, upsert_partitions
 
 
 def _trigger(writer, available_now: bool):
@@ -38,37 +39,60 @@ def start_unique_deliveries(messages_stream: DataFrame, out_path: str, checkpoin
 
 
 def start_hourly_event_counts(
-    messages_stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True, buckets: int = 16
+    messages_stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    buckets: int = 16,
+    keys_path: str | None = None,
 ):
     """Running count of created ``.json`` events and distinct keys per UTC hour of event time.
 
-    Per (hour, key) counts are kept as streaming aggregation state with no
-    watermark, so events arriving hours late still count.  Each micro-batch emits
-    the changed (hour, key) counts, which replace their earlier values in the
-    ``counts_path`` table; :func:`hourly_counts` rolls that table up per hour.
+    A tumbling one-hour window per (window, key) count is streaming aggregation
+    state with no watermark, so events arriving hours late still count.  Each
+    micro-batch's changed (window, key) counts replace their earlier values in the
+    ``keys_path`` table (partitioned by a hash bucket of the window start); every
+    touched bucket is then rolled up into ``window_start, events, keys`` rows that
+    replace the same bucket of the ``result_path`` table.
     """
+    keys_path = keys_path or f"{result_path.rstrip('/')}_by_key"
     events = filter_object_events(records_of(messages_stream.dropDuplicates(["message_id"]))).where(
         F.col("event_time").isNotNull()
     )
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
-    per_key = events.groupBy(hour.alias("window_start"), "key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = events.groupBy(F.window("event_time", "1 hour").alias("w"), "key").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch is the output of a stateful aggregation: compute it once.
-        changed = batch.select("window_start", "key", "n").withColumn(
+        changed = batch.select(F.col("w.start").alias("window_start"), "key", "n").withColumn(
             "_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")
         ).persist()
         try:
-            upsert_partitions(changed, counts_path, ["window_start", "key"], "_bucket", batch_id)
+            staged = upsert_partitions(
+                changed, keys_path, ["window_start", "key"], "_bucket", batch_id, keep_staging=True
+            )
+            # A window lives in one bucket, so each touched bucket rolls up whole.
+            rolled = hourly_counts(batch.sparkSession.read.parquet(staged).drop("_bucket"))
+            overwrite_partitions(
+                rolled.withColumn("_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")),
+                result_path,
+                "_bucket",
+            )
+            remove_own_folder(staged)
         finally:
             changed.unpersist()
 
-    writer = per_key.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = per_key.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def hourly_counts(per_key_counts: DataFrame) -> DataFrame:
-    """``window_start, events, keys`` from the per (hour, key) count table."""
+    """``window_start, events, keys`` from per (window, key) counts."""
     return per_key_counts.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("events"), F.count("key").cast("bigint").alias("keys")
     )
+
+
+def read_hourly_counts(spark, result_path: str) -> DataFrame:
+    return spark.read.parquet(result_path).select("window_start", "events", "keys")

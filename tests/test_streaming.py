@@ -106,5 +106,5 @@ def test_hourly_counts_keep_late_events(spark, scratch_dir):
     run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck, buckets=2))
     _append(spark, late, MESSAGES, inbox)
     run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck, buckets=2))
-    got = [tuple(r) for r in events.hourly_counts(spark.read.parquet(counts)).collect()]
+    got = [tuple(r) for r in events.read_hourly_counts(spark, counts).collect()]
     assert got == [(dt.datetime(2026, 1, 1, 0, 0), 3, 2)]
