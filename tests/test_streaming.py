@@ -108,3 +108,19 @@ def test_hourly_counts_keep_late_events(spark, scratch_dir):
     run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck, buckets=2))
     got = [tuple(r) for r in events.read_hourly_counts(spark, counts).collect()]
     assert got == [(dt.datetime(2026, 1, 1, 0, 0), 3, 2)]
+
+
+def test_result_log_from_a_watched_folder(spark, scratch_dir):
+    from seriesmill.streaming.sources import object_stream
+
+    folder = os.path.join(scratch_dir, "bucket")
+    for key, data in {"d/r/1/a.json": b"ok", "d/r/1/_SUCCESS": b"", "d/r/1/b.json.crc": b"x", "d/r/2/c.json": b"\xffz"}.items():
+        path = os.path.join(folder, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    log, ck = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ck")
+    run_until_idle(result_log.start_result_log(object_stream(spark, folder), log, ck))
+    run_until_idle(result_log.start_result_log(object_stream(spark, folder), log, ck))
+    got = sorted(tuple(r) for r in spark.read.parquet(log).collect())
+    assert got == [("d/r/1/a.json", "ok", 2), ("d/r/2/c.json", "�z", 2)]
