@@ -106,3 +106,60 @@ def test_mirror_converges_in_one_run(spark, staged_map, bucket_map):
     after = sync.apply_to_listing(listing, sync.planned_outcomes(changes)).selectExpr("key", "hash AS etag")
     again = sync.sync_changes(staged, after).collect()
     assert all(r.status == "UNCHANGED" for r in again)
+
+
+def _lenient(value, bits):
+    """Plain-Python rendering of the lenient whole-number rule."""
+    import decimal
+    import math
+
+    if isinstance(value, bool) or value is None:
+        return None
+    if isinstance(value, (int, float)):
+        if isinstance(value, float) and not math.isfinite(value):
+            return None
+        whole = int(value)
+    elif isinstance(value, str):
+        try:
+            number = decimal.Decimal(value.strip(" "))
+        except decimal.InvalidOperation:
+            return None
+        if not number.is_finite():
+            return None
+        whole = int(number)
+    else:
+        return None
+    limit = 2 ** (bits - 1)
+    return whole if -limit <= whole < limit else None
+
+
+field_values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**40), 2**40),
+    st.floats(-1e12, 1e12, allow_nan=False, allow_infinity=False),
+    st.sampled_from(["2013", " 2014 ", "2015.0", "2016.9", "-7", "n/a", "1,234", "", "12abc", "+5"]),
+    st.integers(1900, 2100).map(str),
+    st.just({"nested": 1}),
+)
+records = st.lists(
+    st.fixed_dictionaries({}, optional={"Year": field_values, "Population": field_values}), max_size=6
+)
+
+
+@SETTINGS
+@given(st.lists(records, min_size=1, max_size=4))
+def test_population_numbers_match_python(spark, docs):
+    import json
+
+    from seriesmill.operators import population
+
+    rows = [(i, json.dumps({"data": d})) for i, d in enumerate(docs)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, body string")
+    got = sorted(tuple(r) for r in population.population_by_year(frame).collect())
+    want = sorted(
+        (i, pos, _lenient(rec.get("Year"), 32), _lenient(rec.get("Population"), 64))
+        for i, d in enumerate(docs)
+        for pos, rec in enumerate(d)
+    )
+    assert got == want
