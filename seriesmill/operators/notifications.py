@@ -111,7 +111,7 @@ def resolve_deliveries(messages: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def attempt_deliveries(
-    messages: DataFrame, objects: DataFrame, max_attempts: int = MAX_ATTEMPTS
+    messages: DataFrame, objects: DataFrame, max_attempts: int = MAX_ATTEMPTS, one_row_per_message: bool = False
 ) -> DataFrame:
     """Resolve each message with bounded retries.
 
@@ -121,9 +121,12 @@ def attempt_deliveries(
     The retries of missing or undecodable objects look the objects up again, but
     only those objects: they are read once into a small checkpointed view that all
     further attempts share, instead of rescanning the bucket per attempt.
+    ``one_row_per_message`` skips the first-delivery reduction for input that
+    already holds one row per message id (such as a de-duplicated stream).
     Returns ``message_id, body, bucket, key, content, error, attempts, dead_letter``.
     """
-    pending = first_deliveries(messages).select("message_id", "body")
+    firsts = messages if one_row_per_message else first_deliveries(messages)
+    pending = firsts.select("message_id", "body")
     ensure_checkpoint_dir(messages.sparkSession)
     current = resolve(pending, objects).withColumn("attempts", F.lit(1)).checkpoint(eager=True)
     parts = [current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY))]

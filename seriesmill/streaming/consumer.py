@@ -31,7 +31,8 @@ def start_report_consumer(
     unique = messages_stream.dropDuplicates(["message_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        attempted = note.attempt_deliveries(batch, objects, max_attempts).persist()
+        # Ids are de-duplicated upstream, so each batch holds one row per message.
+        attempted = note.attempt_deliveries(batch, objects, max_attempts, one_row_per_message=True).persist()
         try:
             _write_batch(note.consumer_view(attempted.where(~F.col("dead_letter"))), log_path, batch_id)
             _write_batch(
