@@ -27,6 +27,7 @@ def test_land_summary_matches_sql(spark, folder):
 
 
 def test_permissive_fields(spark):
+    # A made-up series file with deliberately malformed lines.
     content = (
         b"series_id\tyear\tperiod\tvalue\tfootnote_codes\r\n"
         b"A  \t2013\tQ01\t  1.5\t\r\n"

@@ -13,6 +13,7 @@ from seriesmill.plans import links as plans
 from seriesmill.sources.http import fetch_objects
 from tests.conftest import data_root
 
+# A made-up directory listing page covering the link cases.
 PAGE = (
     "<html><body><A HREF=\"/pub/ts/b.txt\">b</A> <a href='a.txt'>a</a> <a href=c.txt>c</a>"
     "<a href=\"g.txt?v=1&amp;w=2\">g</a><a name=x>x</a><a href=\"\">e</a><a href>bare</a>"

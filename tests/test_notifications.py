@@ -93,6 +93,7 @@ def test_consumer_cases(spark):
 
 
 def test_result_file_checks(spark):
+    # Made-up report files; the bytes of part-1 are deliberately invalid UTF-8.
     objects = spark.createDataFrame(
         [
             ("d/best_years/2026-01-01/part-0.json", bytearray(b'{"series_id":"A","year":2001,"value":1.5}\r\n\n[1]\n{"year":"x"}\n'), T0, 40),

@@ -65,6 +65,7 @@ def test_consumer_restart_and_redelivery(spark, scratch_dir):
 def test_result_log_once_per_key(spark, scratch_dir):
     schema = "key string, content binary, last_modified timestamp"
     inbox, ck, log = (os.path.join(scratch_dir, n) for n in ("inbox", "ck", "log"))
+    # Made-up report files; d.json deliberately holds invalid UTF-8.
     rows = [
         ("d/r/1/a.json", bytearray(b"ok"), T0),
         ("d/r/1/_SUCCESS", bytearray(b""), T0),
@@ -114,6 +115,7 @@ def test_result_log_from_a_watched_folder(spark, scratch_dir):
     from seriesmill.streaming.sources import object_stream
 
     folder = os.path.join(scratch_dir, "bucket")
+    # Made-up bucket contents; c.json deliberately holds invalid UTF-8.
     for key, data in {"d/r/1/a.json": b"ok", "d/r/1/_SUCCESS": b"", "d/r/1/b.json.crc": b"x", "d/r/2/c.json": b"\xffz"}.items():
         path = os.path.join(folder, key)
         os.makedirs(os.path.dirname(path), exist_ok=True)
