@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from seriesmill.functions.notification_body import event_time, parse_records
 from seriesmill.session import ensure_checkpoint_dir
 
+# The bucket the report files are published to, and the queue's maximum receive
+# count before a failing message moves to the dead-letter table.
 REPORT_BUCKET = "report-output-store"
 MAX_ATTEMPTS = 5
 BAD_BODY, MISSING_OBJECT, BAD_UTF8 = "bad_body", "missing_object", "bad_utf8"
