@@ -162,3 +162,15 @@ def test_quarantine_passes_good_rows_unchanged(spark, scratch_dir):
     assert [tuple(r) for r in good.collect()] == [rows[0]]
     bad = sorted((r.line_no, list(r.reasons)) for r in spark.read.parquet(path).collect())
     assert bad == [(2, ["year_null"]), (3, ["period_bad", "value_null"])]
+
+
+def test_heavy_hitters_with_a_hot_series(spark):
+    n = 30_000
+    # One series holds a third of the rows, spread over every partition.
+    ids = [("HOT" if i % 3 == 0 else f"S{i % 997}", i) for i in range(n)]
+    rows = spark.createDataFrame(
+        [("d/f", i, s + ("  " if i % 2 else ""), 2000, "Q01", 1.0, None, _t(1)) for s, i in ids], COLUMNS
+    ).repartition(7)
+    top = {r.series_id: r.approx_rows for r in catalogue.approx_top_series_by_rows(rows, counters=50).collect()}
+    assert set(top) == {"HOT"}
+    assert abs(top["HOT"] - n // 3) <= 0.001 * n + n / 51
