@@ -121,3 +121,30 @@ def test_population_join_multiplies_repeated_years(spark):
     assert reports.population_report(obs, population, "QX", "Q01").columns == [
         "series_id", "year", "period", "value", "Population",
     ]
+
+
+def test_population_stats_on_mixed_json_types(spark):
+    import json
+
+    body = json.dumps(
+        {
+            "annotations": {"dataset_link": "https://data.example.org/"},
+            "page": {"limit": 0},
+            "columns": ["Year", "Population"],
+            "data": [
+                {"Year": 2012, "Population": 50},
+                {"Year": "2013", "Population": 100.0},
+                {"Year": 2014, "Population": 200},
+                {"Year": 2015, "Population": 300.9},
+                {"Year": 2016, "Population": 400},
+                {"Year": "2017.0", "Population": 500},
+                {"Year": 2018, "Population": 600},
+                {"Year": 2019, "Population": 700},
+                {"Year": "n/a", "Population": 800},
+            ],
+        }
+    )
+    population = pop.population_by_year(spark.createDataFrame([(1, body)], "doc_id bigint, body string"))
+    mean, dev = reports.population_stats(population).collect()[0]
+    assert mean == pytest.approx(350.0) and dev == pytest.approx(187.082869, abs=1e-6)
+    assert reports.population_stats(population).columns == ["Population Mean", "Population Standard Deviation"]
