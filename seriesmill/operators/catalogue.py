@@ -110,3 +110,29 @@ def approx_top_series_by_rows(
         .limit(top)
         .select("series_id", "approx_rows")
     )
+
+
+def stale_series(rows: DataFrame) -> DataFrame:
+    """Series whose latest year lags the latest year of their dataset (likely discontinued).
+
+    Per (dataset, trimmed series) the latest non-null year is found with a keyed
+    aggregate; the per-dataset maximum is a second, much smaller aggregate joined back.
+    """
+    per_series = (
+        rows.where(F.col("year").isNotNull())
+        .select(dataset_of_file_key("file_key").alias("dataset"), strip_blanks("series_id").alias("series_id"), "year")
+        .groupBy("dataset", "series_id")
+        .agg(F.max("year").alias("last_year"))
+    )
+    per_dataset = per_series.groupBy("dataset").agg(F.max("last_year").alias("dataset_last_year"))
+    return (
+        per_series.join(per_dataset, "dataset")
+        .where(F.col("last_year") < F.col("dataset_last_year"))
+        .select(
+            "dataset",
+            "series_id",
+            "last_year",
+            "dataset_last_year",
+            (F.col("dataset_last_year") - F.col("last_year")).alias("years_behind"),
+        )
+    )

@@ -245,3 +245,16 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_series_by_rows(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.approx_top_series_by_rows(tables.observations(spark, root))
+
+
+def stale_series(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.stale_series(tables.observations(spark, root))
+
+
+STALE_SERIES_SQL = """
+WITH s AS (SELECT split_part(file_key, '/', 1) AS dataset, trim(series_id, ' ') AS series_id, max(year) AS last_year
+           FROM observations WHERE year IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT dataset, max(last_year) AS dataset_last_year FROM s GROUP BY dataset)
+SELECT s.dataset, s.series_id, s.last_year, d.dataset_last_year, d.dataset_last_year - s.last_year AS years_behind
+FROM s JOIN d ON s.dataset = d.dataset WHERE s.last_year < d.dataset_last_year
+"""

@@ -30,6 +30,7 @@ CASES = [
     (plans.year_over_year_change, plans.YEAR_OVER_YEAR_SQL),
     (plans.dataset_summary, plans.DATASET_SUMMARY_SQL),
     (plans.footnote_code_counts, plans.FOOTNOTE_CODE_COUNTS_SQL),
+    (plans.stale_series, plans.STALE_SERIES_SQL),
 ]
 
 
