@@ -176,6 +176,7 @@ def storage_by_prefix(listing: DataFrame) -> DataFrame:
 def largest_objects(listing: DataFrame, n: int = 20) -> DataFrame:
     """The n largest objects by size (ties by key), ranked from 1."""
     order = [F.col("size").desc(), F.col("key").asc()]
+    # Top-n per task then a merge of n rows; the ranking window sees only those n rows.
     top = listing.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", "key", "size", "last_modified"
