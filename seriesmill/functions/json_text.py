@@ -13,11 +13,13 @@ def _col(c) -> Column:
 def is_json_object(text) -> Column:
     """True when the whole text is one JSON object (trailing whitespace allowed).
 
-    ``json_object_keys`` parses the object fully; the closing-brace test rejects
-    text that continues after the object.
+    Wrapped in brackets the text must count as one array element, which rejects a second
+    value or other text after the object; the strict parse rejects single-quoted strings.
     """
     col = _col(text)
-    return F.coalesce(F.json_object_keys(col).isNotNull() & col.rlike(r"\}\s*$"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    strict = F.from_json(col, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(F.json_object_keys(col).isNotNull() & alone & strict, F.lit(False))
 
 
 def parses_as_json(text) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.json_text import is_json_object
 
-RECORDS_SCHEMA = (
-    "struct<Records: array<struct<eventName: string, eventTime: string, "
-    "s3: struct<bucket: struct<name: string>, object: struct<key: string, size: string>>>>>"
+RECORD_SCHEMA = (
+    "struct<eventName: string, eventTime: string, "
+    "s3: struct<bucket: struct<name: string>, object: struct<key: string, size: string>>>"
 )
 ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
@@ -25,9 +25,10 @@ def _col(c) -> Column:
 
 
 def parse_records(body) -> Column:
-    """The ``Records`` array of a well-formed body, else null."""
+    """The ``Records`` array of a well-formed body, else null; odd elements count with null fields."""
     col = _col(body)
-    return F.when(is_json_object(col), F.from_json(col, RECORDS_SCHEMA).getField("Records"))
+    elements = F.from_json(col, "struct<Records: array<string>>").getField("Records")
+    return F.when(is_json_object(col), F.transform(elements, lambda r: F.from_json(r, RECORD_SCHEMA)))
 
 
 def event_time(text) -> Column:

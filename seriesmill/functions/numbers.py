@@ -17,7 +17,9 @@ LENIENT_DECIMAL = "decimal(38,10)"
 def lenient_whole(c, type_name: str) -> Column:
     """Text or number -> whole number of ``type_name`` ('int' or 'bigint'), truncated."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col.cast("string")).try_cast(LENIENT_DECIMAL).try_cast(type_name)
+    # Digits beyond the decimal's scale are cut off, as the cast would round them up.
+    short = F.regexp_replace(F.trim(col.cast("string")), r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+\z", "$1")
+    return short.try_cast(LENIENT_DECIMAL).try_cast(type_name)
 
 
 def lenient_int(c) -> Column:

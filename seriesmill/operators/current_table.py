@@ -1,7 +1,7 @@
 """A persisted current-observations table with merge (upsert) semantics.
 
 The table keeps the latest loaded version of every ``(file_key, line_no)``.  It is
-stored as Parquet partitioned by a hash bucket of that key.  A merge reads only the
+stored as Parquet partitioned by a hash bucket of the file and stretch of lines.  A merge reads only the
 buckets the incoming rows touch (their ids, at most the bucket count, become a
 partition filter), reduces old and new rows together with
 :func:`seriesmill.operators.observations.latest_per_line`, stages the result and then
@@ -9,60 +9,26 @@ overwrites just those bucket partitions.  Because the reduction keeps the greate
 ``loaded_at`` per key, merging is idempotent and order-free: replaying a batch after
 a failure, or merging batches in any order, yields the same table.
 
-The bucket count is chosen when the table is created - from the size of the first
-input unless given - and recorded in the partition column's name
-(``bucket_of_<n>``), so every later merge hashes keys the same way.  Each merge
-also spreads every bucket over enough write tasks ("slices") to keep files near
-:data:`TARGET_FILE_BYTES`.
+A bucket holds whole stretches of a file's lines, so loading or revising a few files
+touches a few buckets and leaves all other files of the table as they are.  The bucket
+count is set when the table is created and recorded in the partition column's name
+(``bucket_of_<n>``); choose it so that a bucket stays cheap to rewrite.  How many files a
+bucket has follows from its size at each write.
 """
 
 from __future__ import annotations
 
-import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.operators.observations import LINE_KEY, OBSERVATION_COLUMNS, latest_per_line
+from seriesmill.operators.observations import OBSERVATION_COLUMNS, latest_per_line
 from seriesmill.session import remove_own_folder, run_dir
 
 BUCKET_PREFIX = "bucket_of_"
-SLICE = "_slice"
-TARGET_FILE_BYTES = 256 << 20
-# Bucket and slice counts keep a few dozen (bucket, slice) write keys at least, so
-# a small table still writes in parallel; large ones grow toward target-sized files.
-MIN_BUCKETS, MAX_BUCKETS = 16, 8192
-MIN_SLICES, MAX_SLICES = 2, 256
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame reads, or None when they cannot be listed."""
-    try:
-        from seriesmill.sources.object_store import _open
-
-        paths = df.inputFiles()
-        if not paths:
-            return None
-        filesystem, _ = _open(paths[0])
-        infos = filesystem.get_file_info([_open(p)[1] for p in paths])
-        return sum(i.size or 0 for i in infos)
-    except Exception:
-        return None
-
-
-def buckets_for(size: int | None) -> int:
-    """A power of two giving buckets of roughly eight target-sized files each."""
-    if not size:
-        return MIN_BUCKETS
-    wanted = size / (TARGET_FILE_BYTES * 8)
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, 2 ** math.ceil(math.log2(max(wanted, 1))))))
-
-
-def slices_for(size: int | None, buckets: int) -> int:
-    if not size:
-        return MIN_SLICES
-    return int(min(MAX_SLICES, max(MIN_SLICES, math.ceil(size / (buckets * TARGET_FILE_BYTES)))))
+DEFAULT_BUCKETS = 64
+STRETCH_LINES = 1 << 16
 
 
 class CurrentTable:
@@ -100,51 +66,38 @@ class CurrentTable:
         )
 
     @staticmethod
-    def _bucketed(rows: DataFrame, buckets: int, slices: int) -> DataFrame:
-        key = [F.col(c) for c in LINE_KEY]
-        return rows.withColumns(
-            {
-                f"{BUCKET_PREFIX}{buckets}": F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"),
-                SLICE: F.pmod(F.hash(*key), F.lit(slices)).cast("int"),
-            }
-        )
+    def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+        stretch = F.floor(F.col("line_no") / STRETCH_LINES)
+        return rows.withColumn(f"{BUCKET_PREFIX}{buckets}", F.pmod(F.xxhash64("file_key", stretch), F.lit(buckets)).cast("int"))
 
-    def _reduce(self, rows: DataFrame, buckets: int, slices: int) -> DataFrame:
-        """Latest version per line, laid out one write task per (bucket, slice).
+    def _reduce(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Latest version per line, laid out by bucket.
 
-        The reduction combines map-side first, so copies of one line collapse before
-        any shuffle however many there are; the reduced rows are then hashed on
-        (bucket, slice) so each bucket is written as a few compact files.
+        Rebalancing writes a small bucket as one file and splits a large one over tasks.
         """
         bucket = f"{BUCKET_PREFIX}{buckets}"
-        bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets, slices)
-        reduced = latest_per_line(bucketed, placement=(bucket, SLICE))
-        return reduced.repartition(F.col(bucket), F.col(SLICE)).drop(SLICE)
+        bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets)
+        return latest_per_line(bucketed, placement=(bucket,)).hint("rebalance", bucket)
 
     def merge(self, rows: DataFrame) -> None:
-        """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored."""
+        """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored; no rows, no change."""
         stored = self._stored()
-        size = input_bytes(rows)
         if stored is None:
-            buckets = self.requested_buckets or buckets_for(size)
-            out = self._reduce(rows, buckets, slices_for(size, buckets))
+            buckets = self.requested_buckets or DEFAULT_BUCKETS
+            out = self._reduce(rows, buckets)
             out.write.mode("overwrite").partitionBy(f"{BUCKET_PREFIX}{buckets}").parquet(self.path)
             return
         bucket = self._bucket_column(stored)
         buckets = int(bucket[len(BUCKET_PREFIX):])
         if self.requested_buckets and self.requested_buckets != buckets:
             raise ValueError(f"{self.path} has {buckets} buckets, not {self.requested_buckets}")
-        incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets, 1)
+        incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets)
         # At most `buckets` small ints: a literal filter prunes the stored partitions.
         touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-        previous = stored.where(F.col(bucket).isin(touched))
-        stored_size = input_bytes(previous)
-        total = (size or 0) + (stored_size or 0)
-        merged = self._reduce(
-            previous.select(*OBSERVATION_COLUMNS).unionByName(rows.select(*OBSERVATION_COLUMNS)),
-            buckets,
-            slices_for(total, max(1, len(touched))),
-        )
+        if not touched:
+            return
+        previous = stored.where(F.col(bucket).isin(touched)).select(*OBSERVATION_COLUMNS)
+        merged = self._reduce(previous.unionByName(rows.select(*OBSERVATION_COLUMNS)), buckets)
         staging = run_dir(self.spark, "current-merge")
         merged.write.mode("overwrite").partitionBy(bucket).parquet(staging)
         (

@@ -31,7 +31,7 @@ ROW_KEY = ("file_key", "line_no", "loaded_at")
 SERIES_KEY = ("series_id", "year", "period")
 
 # Period codes of the source format: quarters Q01-Q05, months M01-M13, annual A01.
-VALID_PERIOD_PATTERN = r"^(Q0[1-5]|M0[1-9]|M1[0-3]|A01)$"
+VALID_PERIOD_PATTERN = r"^(Q0[1-5]|M0[1-9]|M1[0-3]|A01)\z"
 YEAR_RANGE = (1900, 2100)
 
 

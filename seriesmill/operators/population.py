@@ -16,7 +16,7 @@ from seriesmill.functions.numbers import lenient_bigint, lenient_int
 
 # Fields are read as text so that numbers, numeric strings and junk all survive the
 # parse and are judged afterwards by the lenient rules.
-RECORDS_SCHEMA = "struct<data: array<struct<Year: string, Population: string>>>"
+RECORD_SCHEMA = "struct<Year: string, Population: string>"
 NATIONAL_DOC_ID = 1
 
 
@@ -40,8 +40,9 @@ def population_by_year(docs: DataFrame) -> DataFrame:
     Columns ``doc_id, pos, year, population``; malformed bodies and missing, null,
     empty or non-array ``data`` give no rows; repeated elements stay repeated.
     """
+    elements = F.from_json("body", "struct<data: array<string>>").getField("data")
     parsed = docs.where(is_json_object("body")).select(
-        "doc_id", F.from_json("body", RECORDS_SCHEMA).alias("doc")
+        "doc_id", F.struct(F.transform(elements, lambda r: F.from_json(r, RECORD_SCHEMA)).alias("data")).alias("doc")
     )
     records = explode_records(parsed, "doc.data").withColumn("pos", F.col("pos").cast("int"))
     return project_population(records)

@@ -15,6 +15,7 @@ from seriesmill.plans.landing import land_staged_files
 from seriesmill.plans.report_job import publish
 from seriesmill.plans.sync_job import mirror
 from seriesmill.session import run_dir
+from seriesmill.streaming.tables import read_if_exists
 
 
 class RefreshFailed(RuntimeError):
@@ -37,7 +38,8 @@ def refresh(
         raise RefreshFailed(f"{failures} objects could not be mirrored; reports were not run")
     landed_path = f"{work}/landed"
     landed = land_staged_files(spark, staged, observations, landed_path)
-    refreshed = observations.unionByName(spark.read.parquet(landed_path).drop("load_id"))
+    new_rows = read_if_exists(spark, landed_path)  # nothing is written when every file version was landed before
+    refreshed = observations if new_rows is None else observations.unionByName(new_rows.drop("load_id"))
     reports = publish(spark, refreshed, population_docs, f"{work}/reports")
     sync_rows = run.report.select(
         F.lit("sync").alias("step"),

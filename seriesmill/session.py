@@ -60,12 +60,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def remove_own_folder(path: str) -> None:
     """Delete a scratch folder this process created earlier in the same run.
 
-    Best effort: a location the Python side cannot open is left in place.
+    A folder that is already gone is fine; any other failure is raised.
     """
-    try:
-        from seriesmill.sources.object_store import _open
+    from seriesmill.sources.object_store import _open
 
-        filesystem, base = _open(path)
+    filesystem, base = _open(path)
+    try:
         filesystem.delete_dir(base)
-    except Exception:
+    except FileNotFoundError:
         return

@@ -27,7 +27,14 @@ def _open(target_root: str):
         root = "file://" + root[len("file:"):]
     if root.startswith("/"):
         return fs.LocalFileSystem(), root.rstrip("/")
-    filesystem, path = fs.FileSystem.from_uri(root)
+    # Spark names the same S3 objects by the schemes of its own connectors.
+    scheme, mark, rest = root.partition("://")
+    if mark and scheme in ("s3a", "s3n"):
+        root = f"s3://{rest}"
+    try:
+        filesystem, path = fs.FileSystem.from_uri(root)
+    except (ValueError, NotImplementedError) as error:
+        raise ValueError(f"cannot open {target_root}: use a full path or a file, hdfs, s3a, gs or abfs address") from error
     return filesystem, path.rstrip("/")
 
 

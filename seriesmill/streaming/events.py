@@ -26,18 +26,33 @@ def start_object_events(messages_stream: DataFrame, events_path: str, checkpoint
     return _trigger(writer, available_now).start()
 
 
-def start_unique_deliveries(messages_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Append one row per message id - its first delivery's ``sent_at`` and ``body``."""
-    first = messages_stream.dropDuplicates(["message_id"]).select("message_id", "sent_at", "body")
-    writer = (
-        first.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def start_unique_deliveries(
+    messages_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, buckets: int = 16
+):
+    """Keep one row per message id: ``sent_at`` and ``body`` of its smallest ``receive_count``.
+
+    A later delivery may arrive first, so the earliest one seen is kept as state and replaces
+    the stored row when it changes.  Read the table with :func:`read_unique_deliveries`.
+    """
+    first = messages_stream.groupBy("message_id").agg(F.min(F.struct("receive_count", "sent_at", "body")).alias("first"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("message_id"), F.lit(buckets)).cast("int")
+        changed = batch.select("message_id", "first.sent_at", "first.body", bucket.alias("_bucket")).persist()
+        try:
+            if not changed.isEmpty():
+                upsert_partitions(changed, out_path, ["message_id"], "_bucket", batch_id)
+        finally:
+            changed.unpersist()
+
+    writer = first.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def read_unique_deliveries(spark, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).select("message_id", "sent_at", "body")
+
+
 def start_hourly_event_counts(
     messages_stream: DataFrame,
     result_path: str,
@@ -69,6 +84,8 @@ def start_hourly_event_counts(
             "_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")
         ).persist()
         try:
+            if changed.isEmpty():
+                return
             staged = upsert_partitions(
                 changed, keys_path, ["window_start", "key"], "_bucket", batch_id, keep_staging=True
             )

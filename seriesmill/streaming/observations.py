@@ -58,6 +58,8 @@ def start_best_years(
         # The batch is the output of a stateful aggregation: compute it once.
         changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket(buckets)).persist()
         try:
+            if changed.isEmpty():
+                return
             staged = upsert_partitions(
                 changed, totals_path, ["series_id", "year"], "_bucket", batch_id, keep_staging=True
             )

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from seriesmill.functions.hashing import is_md5_hex, multipart_count, normalise_etag
+from seriesmill.operators.population import population_by_year
+from seriesmill.sources.object_store import _open
 from seriesmill.functions.json_text import is_json_object, parses_as_json
 from seriesmill.functions.numbers import lenient_bigint, lenient_int
 from seriesmill.functions.text import strip_blanks
@@ -51,3 +55,18 @@ def test_url_parts(spark):
     assert _one(spark, urls, authority) == ["data.example.org", "data.example.org:443", "", "data.example.org", "h"]
     assert _one(spark, urls, last_path_segment) == ["a.txt", "f", "x@example.org", "", "a%20b.txt"]
     assert _one(spark, ["https://s.example.org/pub/series/qx/"], last_nonempty_segment) == ["qx"]
+
+
+def test_json_is_read_strictly_and_per_element(spark):
+    # Made-up texts that a lenient reader would accept.
+    texts = ['{"a":1}{"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":{"b":[1,"x"]}}']
+    assert _one(spark, texts, is_json_object) == [False, False, False, True]
+    docs = spark.createDataFrame([(1, '{"data":[{"Year":"2012.99999999999","Population":"7"},5,null]}')], "doc_id long, body string")
+    rows = [(r.pos, r.year, r.population) for r in population_by_year(docs).orderBy("pos").collect()]
+    assert rows == [(0, 2012, 7), (1, None, None), (2, None, None)]
+
+
+def test_store_addresses():
+    with pytest.raises(ValueError, match="cannot open nosuch://"):
+        _open("nosuch://bucket/key")
+    assert _open("/data/x/")[1] == "/data/x"

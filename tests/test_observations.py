@@ -73,7 +73,25 @@ def test_current_table_merge_is_order_free(spark, scratch_dir):
     for table in (forward, backward):
         got = sorted(tuple(r) for r in table.read().collect())
         assert len(got) == len(expected)
-        assert [g[:5] for g in got] == [e[:5] for e in expected]
+        assert_same_rows(got, expected)
+
+
+def test_merge_leaves_other_files_and_ignores_empty_input(spark, scratch_dir):
+    # Made-up files of a few lines each.
+    rows = [(f"d/f{i}", line, "A", 2001, "Q01", 1.0, None, _t(1)) for i in range(30) for line in (2, 3)]
+    path = os.path.join(scratch_dir, "t")
+    table = CurrentTable(spark, path)
+    table.merge(_rows(spark, rows))
+
+    def files():
+        return {os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.startswith("part-")}
+
+    before = files()
+    table.merge(_rows(spark, rows).where("false"))
+    assert files() == before
+    table.merge(_rows(spark, [("d/f3", 2, "A", 2001, "Q01", 9.0, "R", _t(2))]))
+    assert len(before - files()) == 1
+    assert table.read().count() == len(rows)
 
 
 def test_revisions_and_rules(spark):

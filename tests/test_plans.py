@@ -37,7 +37,7 @@ def test_best_years_combines_before_each_exchange(spark, capsys):
 
 def test_current_table_collapses_copies_before_shuffling(spark, capsys, scratch_dir):
     table = CurrentTable(spark, os.path.join(scratch_dir, "t"), buckets=16)
-    plan = _plan(table._reduce(_observations(spark), 16, 2), capsys)
+    plan = _plan(table._reduce(_observations(spark), 16), capsys)
     lines = [line.strip() for line in plan.splitlines()]
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("partial_max" in line for line in lines[first_exchange + 1 :])

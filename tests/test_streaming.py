@@ -126,3 +126,26 @@ def test_result_log_from_a_watched_folder(spark, scratch_dir):
     run_until_idle(result_log.start_result_log(object_stream(spark, folder), log, ck))
     got = sorted(tuple(r) for r in spark.read.parquet(log).collect())
     assert got == [("d/r/1/a.json", "ok", 2), ("d/r/2/c.json", "�z", 2)]
+
+
+def test_unique_deliveries_keep_the_smallest_receive_count(spark, scratch_dir):
+    # Made-up messages, each delivered twice in one trigger, the later delivery often first.
+    inbox, out, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ck"))
+    sent = [(f"m{i}", T0 + dt.timedelta(minutes=n), n, f"{i}/{n}") for i in range(40) for n in ((2, 1) if i % 2 else (1, 2))]
+    for part in range(4):
+        _append(spark, sent[part::4], MESSAGES, inbox)
+    run_until_idle(events.start_unique_deliveries(table_stream(spark, inbox, MESSAGES, 10), out, ck))
+    _append(spark, [("m1", T0, 3, "late"), ("m99", T0, 2, "second")], MESSAGES, inbox)
+    run_until_idle(events.start_unique_deliveries(table_stream(spark, inbox, MESSAGES, 10), out, ck))
+    _append(spark, [("m99", T0, 1, "first")], MESSAGES, inbox)
+    run_until_idle(events.start_unique_deliveries(table_stream(spark, inbox, MESSAGES, 10), out, ck))
+    got = {r.message_id: r.body for r in events.read_unique_deliveries(spark, out).collect()}
+    assert got == {f"m{i}": f"{i}/1" for i in range(40)} | {"m99": "first"}
+
+
+def test_hourly_counts_survive_a_batch_of_redeliveries(spark, scratch_dir):
+    inbox, out, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ck"))
+    for count in (1, 2):
+        _append(spark, [("m1", T0, count, _body("a.json"))], MESSAGES, inbox)
+        run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), out, ck))
+    assert [r.events for r in events.read_hourly_counts(spark, out).collect()] == [1]
