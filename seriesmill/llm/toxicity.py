@@ -60,8 +60,8 @@ def fit_ordinal(docs: np.ndarray, words: np.ndarray, n_words: int, grades: np.nd
     weights, cuts = np.zeros(n_words), np.log(np.cumsum(np.bincount(grades))[:-1] / np.maximum(n - np.cumsum(np.bincount(grades))[:-1], 1))
     moved_w, moved_c, momentum = weights.copy(), cuts.copy(), 1.0
     step = 4.0 / (1 + np.bincount(docs, minlength=n).mean() * 0.05)
-    previous = np.inf
-    for _ in range(rounds):
+    previous = earlier = np.inf
+    for turn in range(rounds):
         score = np.bincount(docs, moved_w[words], n)
         below = _sigmoid(np.append(moved_c, np.inf)[grades] - score)
         under = np.where(grades > 0, _sigmoid(np.concatenate([[-np.inf], moved_c])[grades] - score), 0.0)
@@ -72,6 +72,10 @@ def fit_ordinal(docs: np.ndarray, words: np.ndarray, n_words: int, grades: np.nd
             previous = np.inf
             continue
         previous = loss
+        if turn % 50 == 0:
+            if earlier - loss < 1e-6:
+                break
+            earlier = loss
         high, low = below * (1 - below) / chance, under * (1 - under) / chance
         slope = np.bincount(words, (high - low)[docs], n_words) / n
         cut_slope = np.array([(low[grades == k + 1].sum() - high[grades == k].sum()) / n for k in range(top)])
