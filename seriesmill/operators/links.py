@@ -63,6 +63,16 @@ def plan_downloads(pages: DataFrame) -> DataFrame:
     )
 
 
+def rename_downloads(plan: DataFrame, names: DataFrame) -> DataFrame:
+    """The plan with chosen object names: a ``url, name`` row replaces the name taken from the URL.
+
+    Where a URL is given several names the smallest holds; null names are ignored.
+    """
+    chosen = names.where("name IS NOT NULL").groupBy("url").agg(F.min("name").alias("_name"))
+    key = F.coalesce(F.concat("dataset", F.lit("/"), "_name"), "key")
+    return plan.join(chosen, "url", "left").withColumn("key", key).select(plan.columns)
+
+
 def colliding_download_names(pages: DataFrame) -> DataFrame:
     """Object keys that two or more distinct URLs would write."""
     latest = latest_pages(pages)

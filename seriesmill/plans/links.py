@@ -46,7 +46,7 @@ def planned_not_staged(spark: SparkSession, root: str) -> DataFrame:
 def fetch_listed_files(spark: SparkSession, root: str, max_concurrent: int = 5, timeout: float = 30.0) -> DataFrame:
     """Fetch every planned URL; the staged rows are written once and returned."""
     plan = links.plan_downloads(_pages(spark, root))
-    fetched = fetch_objects(plan, max_concurrent, timeout).join(plan.select("key", "dataset"), "key")
+    fetched = fetch_objects(plan, max_concurrent, timeout)
     out = f"{run_dir(spark, 'fetch')}/staged"
     fetched.withColumn("fetched_at", F.current_timestamp()).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -73,8 +73,8 @@ def retry_failed_fetches(
     settled = []
     for attempt in range(1, max_attempts + 1):
         path = f"{work}/attempt-{attempt}"
-        fetch_objects(pending.select("key", "url"), max_concurrent, timeout).write.mode("overwrite").parquet(path)
-        result = spark.read.parquet(path).join(pending.select("key", "dataset"), "key")
+        fetch_objects(pending, max_concurrent, timeout).write.mode("overwrite").parquet(path)
+        result = spark.read.parquet(path)
         ok = result.where(F.col("error").isNull())
         ok.withColumn("fetched_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/restaged")
         settled.append(ok.select("key", "dataset", F.lit(attempt).alias("attempts"), F.lit(True).alias("restaged"),

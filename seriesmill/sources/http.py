@@ -3,8 +3,9 @@
 The plan is spread over at most ``max_concurrent`` tasks and each task fetches its
 URLs one after another, so no more than that many requests are in flight.  Every
 URL yields one row - its bytes or the failure text - so one failure never stops
-the others.  The opener is injectable (any picklable ``(url, timeout) -> bytes``);
+the others.  The opener is injectable (any picklable ``(url, timeout, headers) -> bytes``);
 the default speaks HTTP(S) and ``file:`` URLs through the standard library.
+A task holds one file at a time.
 """
 
 from __future__ import annotations
@@ -18,10 +19,20 @@ FETCH_SCHEMA = "key string, url string, content binary, error string"
 USER_AGENT = "seriesmill/0.1 (dataset mirror)"
 
 
-def default_opener(url: str, timeout: float) -> bytes:
+def with_query(url: str, params: dict[str, str]) -> str:
+    """The URL with further query parameters."""
+    from urllib.parse import urlencode
+
+    if not params:
+        return url
+    address, mark, fragment = url.partition("#")
+    return f"{address}{'&' if '?' in address else '?'}{urlencode(params)}{mark}{fragment}"
+
+
+def default_opener(url: str, timeout: float, headers: dict[str, str]) -> bytes:
     import urllib.request
 
-    request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
+    request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, **headers})
     with urllib.request.urlopen(request, timeout=timeout) as response:
         chunks = []
         while True:
@@ -46,19 +57,27 @@ def fetch_objects(
     plan: DataFrame,
     max_concurrent: int = 5,
     timeout: float = 60.0,
-    opener: Callable[[str, float], bytes] | None = None,
+    opener: Callable[[str, float, dict[str, str]], bytes] | None = None,
 ) -> DataFrame:
-    """``key, url, content, error`` for every ``key, url`` row of the plan."""
+    """``key, url, content, error`` for every ``key, url`` row of the plan.
+
+    Map columns ``params`` and ``headers`` of the plan, where there are any, hold the query
+    parameters and headers of each request; a ``dataset`` column comes along to the result.
+    """
     fetch = opener or default_opener
+    carried = [c for c in ("dataset",) if c in plan.columns]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for key, url in zip(pdf["key"], pdf["url"]):
+            for row in pdf.to_dict("records"):
+                content = error = None
                 try:
-                    out.append((key, url, fetch(url, timeout), None))
+                    url = with_query(row["url"], dict(row.get("params") or {}))
+                    content = fetch(url, timeout, dict(row.get("headers") or {}))
                 except Exception as exc:  # recorded per URL; the others carry on
-                    out.append((key, url, None, describe_failure(exc)))
-            yield pd.DataFrame(out, columns=["key", "url", "content", "error"])
+                    error = describe_failure(exc)
+                yield pd.DataFrame([{"key": row["key"], "url": row["url"], "content": content, "error": error, **{c: row[c] for c in carried}}])
 
-    return plan.select("key", "url").repartition(max(1, max_concurrent)).mapInPandas(run, FETCH_SCHEMA)
+    requests = plan.select("key", "url", *carried, *[c for c in ("params", "headers") if c in plan.columns])
+    schema = ", ".join([FETCH_SCHEMA, *[f"{c} string" for c in carried]])
+    return requests.repartition(max(1, max_concurrent)).mapInPandas(run, schema)

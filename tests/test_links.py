@@ -10,6 +10,7 @@ from urllib.parse import urljoin, urlparse
 from seriesmill.functions.html import anchor_hrefs
 from seriesmill.operators import links
 from seriesmill.plans import links as plans
+from seriesmill.operators.links import rename_downloads
 from seriesmill.sources.http import fetch_objects
 from tests.conftest import data_root
 
@@ -99,6 +100,20 @@ def test_fetch_objects_records_each_failure(spark, scratch_dir):
     assert got["d/bad"].error
 
 
+def test_requests_carry_parameters_headers_and_chosen_names(spark):
+    # Made-up requests; the opener answers with what it was asked.
+    plan = spark.createDataFrame(
+        [("p/data", "p", "http://h.example/a?x=1#top", {"y": "a b"}, {"Accept": "text/csv"}), ("p/b", "p", "http://h.example/b", None, None)],
+        "key string, dataset string, url string, params map<string,string>, headers map<string,string>",
+    )
+    renamed = rename_downloads(plan, spark.createDataFrame([("http://h.example/a?x=1#top", "people.json")], "url string, name string"))
+    fetched = fetch_objects(renamed, opener=lambda url, timeout, headers: f"{url} {headers}".encode()).collect()
+    assert {(r.key, r.dataset, bytes(r.content).decode()) for r in fetched} == {
+        ("p/people.json", "p", "http://h.example/a?x=1&y=a+b#top {'Accept': 'text/csv'}"),
+        ("p/b", "p", "http://h.example/b {}"),
+    }
+
+
 def _python_plan(pages):
     """Plan, collisions, summaries and changes by the written rules, in plain Python."""
     from urllib.parse import urlparse as _parse
