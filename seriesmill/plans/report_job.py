@@ -1,9 +1,8 @@
 """The daily report job: three reports, each published as a JSON Lines folder.
 
 Inputs are the landed observation rows (or the raw tab-separated file, read with
-its fixed schema) and one population document.  The population rows are small and
-feed two reports, so they are cached; the observation side is scanned once per
-report that needs it, with pruned columns and pushed-down filters.
+its fixed schema) and one population document.  The observation side is scanned once
+per report that needs it, with pruned columns and pushed-down filters.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill import tables
 from seriesmill.operators import population as pop
 from seriesmill.operators import reports
-from seriesmill.session import run_dir
+from seriesmill.session import remove_own_folder, run_dir
 from seriesmill.sources.json_files import count_json_lines, sink_json
 
 STATS_FOLDER = "population_mean_and_std"
@@ -36,7 +35,7 @@ def build_reports(
     observations: DataFrame, population_docs: DataFrame, params: ReportParameters = ReportParameters()
 ) -> dict[str, DataFrame]:
     """The three report frames, keyed by their output folder name."""
-    population = pop.document_population(population_docs, params.doc_id).cache()
+    population = pop.document_population(population_docs, params.doc_id)
     return {
         STATS_FOLDER: reports.population_stats(population, params.first_year, params.last_year),
         BEST_YEARS_FOLDER: reports.best_years(observations),
@@ -53,16 +52,20 @@ def publish(
 ) -> DataFrame:
     """Write each report under ``output_root/<folder>``, replacing earlier output.
 
-    Returns one row per report with the number of records written, counted from
-    the written folder.  The three writes are separate commits, each atomic per
-    folder; a rerun on unchanged input rewrites the same records.
+    All reports are computed aside first, so a run that fails while computing leaves the
+    earlier output as it was.  Returns one row per report with the number of records
+    written; a rerun on unchanged input rewrites the same records.
     """
+    aside = run_dir(spark, "publish")
     frames = build_reports(observations, population_docs, params)
-    written = []
     for folder, frame in frames.items():
+        frame.write.parquet(f"{aside}/{folder}")
+    written = []
+    for folder in frames:
         path = f"{output_root.rstrip('/')}/{folder}"
-        sink_json(frame, path, single_file=folder != BEST_YEARS_FOLDER)
+        sink_json(spark.read.parquet(f"{aside}/{folder}"), path, single_file=folder == STATS_FOLDER)
         written.append((folder, count_json_lines(spark, path)))
+    remove_own_folder(aside)
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
