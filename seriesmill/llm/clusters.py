@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from heapq import nsmallest
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 from seriesmill.session import ensure_checkpoint_dir
 
 CLUSTER_ROWS = 4096
+SMALL_CLUSTER = 8
+FILTER_BITS = 1 << 25
 
 
 def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
@@ -45,29 +50,57 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     raise RuntimeError(f"components did not settle in {most_rounds} rounds")
 
 
+def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose hashed ``id`` is not in ``ids``; none that is gets lost.
+
+    A table of at most 2^25 bits (half a million rows) marks the ids present.  It is broadcast,
+    so that wide rows without a partner are dropped before they are shuffled.
+    """
+    slot = F.pmod(F.col("id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+    marks = ids.select(word.alias("_word"), F.expr(f"shiftleft(1L, cast(pmod(pmod(id, {FILTER_BITS}), 64) AS int))").alias("_bits"))
+    table = marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    return rows.join(F.broadcast(table), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)).select(rows.columns)
+
+
+def _rarest(sets: list[frozenset | set], percent: int) -> list[list]:
+    """So many of each set's rarest elements that two sets sharing none of them are too different."""
+    if len(sets) <= SMALL_CLUSTER:
+        return [[None]] * len(sets)
+    counts = Counter(chain.from_iterable(sets))
+    return [nsmallest(len(s) - -(-percent * len(s) // 100) + 1, s, key=lambda x: (counts[x], x)) if s else [] for s in sets]
+
+
 def linked_sets(sets: list[frozenset | set], threshold: float) -> list[int]:
     """For each set the first index of its component under Jaccard similarity >= threshold.
 
     Walks from each newly reached set to those not reached yet, so that a group of copies
-    costs one comparison a member rather than one a pair.
+    costs one comparison a member rather than one a pair.  In larger clusters only sets that
+    share one of their rarest elements are compared; no others can be similar enough.
     """
-    root, left = list(range(len(sets))), list(range(len(sets)))
     percent = round(threshold * 100)
-    while left:
-        first = left.pop(0)
-        front = [first]
-        while front and left:
-            here = sets[front.pop()]
-            n, rest = len(here), []
-            for j in left:
-                other = sets[j]
-                m = len(other)
-                if n and 100 * min(n, m) >= percent * max(n, m) and 100 * (shared := len(here & other)) >= percent * (n + m - shared):
-                    root[j] = first
-                    front.append(j)
-                else:
-                    rest.append(j)
-            left = rest
+    rarest, holders = _rarest(sets, percent), defaultdict(list)
+    for i, elements in enumerate(rarest):
+        for x in elements:
+            holders[x].append(i)
+    root, reached = list(range(len(sets))), [False] * len(sets)
+    for first in range(len(sets)):
+        if reached[first]:
+            continue
+        reached[first], front = True, [first]
+        while front:
+            i = front.pop()
+            here, n, compared = sets[i], len(sets[i]), set()
+            for x in rarest[i]:
+                holders[x] = [j for j in holders[x] if not reached[j]]
+                for j in holders[x]:
+                    if j in compared or reached[j]:
+                        continue
+                    compared.add(j)
+                    m = len(sets[j])
+                    if n and 100 * min(n, m) >= percent * max(n, m) and 100 * (shared := len(here & sets[j])) >= percent * (n + m - shared):
+                        root[j], reached[j] = first, True
+                        front.append(j)
     return root
 
 

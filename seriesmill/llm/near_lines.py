@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from seriesmill.llm.clusters import connected_components, exact_links
+from seriesmill.llm.clusters import connected_components, exact_links, probably_in
 from seriesmill.llm.hashing import chunks, fingerprints, mix, seeds, stretch_hashes
 from seriesmill.session import ensure_checkpoint_dir
 from seriesmill.tables import read_table
@@ -71,7 +71,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     first = F.min("id").over(Window.partitionBy("key"))
     clusters = connected_components(keys.withColumn("first", first).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
     members = (
-        lines.select("id", "line").join(clusters, "id").dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
+        probably_in(lines.select("id", "line"), clusters).join(clusters, "id").dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
     )
     groups = connected_components(exact_links(members, char_shingles, threshold))
     placed = lines.select("doc_id", "pos", "id").join(groups, "id", "left").select("doc_id", "pos", F.coalesce("component", "id").alias("line_group"))
@@ -86,12 +86,13 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     A column named ``lines_dropped`` is added (replaced if there is one).
     """
     gone = repeated_lines(docs, threshold).select(F.col("doc_id").alias("_doc"), F.col("places").alias("_places"))
-    lines = F.split(F.col("text").cast("string"), "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places"))
-    text = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+    # The lines are a column of their own, or each place looked up would split the text again.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_places"))
+    text = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
     columns = [c for c in docs.columns if c != "lines_dropped"]
     return (
         docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
+        .withColumn("_lines", F.when(F.col("_places").isNotNull(), F.split(F.col("text").cast("string"), "\n")))
         .withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(text))
         .select(*columns, F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("lines_dropped"))
         .withColumn("lines_dropped", F.greatest("lines_dropped", F.lit(0)))

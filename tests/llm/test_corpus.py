@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -212,3 +213,16 @@ def test_contexts_sum_to_one(spark, odd_documents):
             n = language_model.unpack(row["n"]).astype(float)
             chance[before, word] = n * discounts[np.minimum(n, 6).astype(int)] * contexts["scale"][before] / contexts["n"][before]
         assert np.allclose(chance.sum(axis=1), 1)
+
+
+def test_linked_sets_like_all_pairs():
+    draw = random.Random(3)
+    for _ in range(60):
+        bases = [set(draw.sample(range(80), draw.randint(0, 30))) for _ in range(4)]
+        sets = [draw.choice(bases) ^ set(draw.sample(range(80), draw.randint(0, 3))) for _ in range(draw.randint(0, 40))]
+        root = list(range(len(sets)))
+        for i, j in itertools.combinations(range(len(sets)), 2):
+            if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+        assert linked_sets(sets, 0.8) == root
