@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import nsmallest
 from itertools import chain
 
@@ -104,15 +104,15 @@ def linked_sets(sets: list[frozenset | set], threshold: float) -> list[int]:
     return root
 
 
-def exact_links(members: DataFrame, shingles: Callable[[str], set], threshold: float, cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
+def exact_links(members: DataFrame, shingles: Callable[[list[str]], Iterable[set]], threshold: float, cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
     """Verified links (``a``, ``b``) among ``members`` (``cluster``, ``id``, ``text``) of the same cluster.
 
-    The links returned connect exactly what all pairs at or above the threshold connect.  A
+    ``shingles`` gives the set of each text of a list.  The links returned connect exactly what all pairs at or above the threshold connect.  A
     cluster of more than ``cluster_rows`` different members is cut into parts, and every two
     parts are compared in a task of their own: memory stays bounded and no pair is left out.
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).select("cluster", F.ceil(F.col("n") / cluster_rows).alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    own, keys = F.pmod(F.xxhash64("id"), F.col("parts")), ["cluster", "p", "q"]
     dealt = (
         members.join(sizes, "cluster")
         .withColumn("own", own)
@@ -129,17 +129,17 @@ def exact_links(members: DataFrame, shingles: Callable[[str], set], threshold: f
 
         for batch in batches:
             out = []
-            for *k, i, text in batch.itertuples(index=False, name=None):
+            keyed = batch[[*keys, "id"]].itertuples(index=False, name=None)
+            for (*k, i), elements in zip(keyed, shingles(batch["text"].tolist())):
                 if k != key:
                     if len(ids) > 1:
                         out.append(found())
                     key, ids, sets = k, [], []
                 ids.append(i)
-                sets.append(shingles(text))
+                sets.append(elements)
             if out:
                 yield pd.concat(out)
         if len(ids) > 1:
             yield found()
 
-    keys = ["cluster", "p", "q"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys, "id").mapInPandas(link, "a long, b long")

@@ -164,15 +164,16 @@ def _node_links(least: int):
     return run
 
 
-def word_shingles(size: int):
-    """The exact shingle set of a text: runs of ``size`` blank-separated words, A-Z lower-cased."""
+def word_sets(size: int):
+    """Gives the full shingle set of each text: runs of ``size`` blank-separated words, A-Z lower-cased, as 64-bit hashes."""
 
-    def shingles(text: str) -> set:
-        words = text.encode("utf-8", "surrogatepass").lower().split()
-        n = min(size, len(words))
-        return {b" ".join(w) for w in zip(*[words[i:] for i in range(n)])} if n else set()
+    def sets(texts: list[str]) -> Iterator[set]:
+        for a, b in chunks(texts):
+            words, begins = word_hashes(texts[a:b])
+            for i, j in zip(begins[:-1], begins[1:]):
+                yield set(shingle_hashes(words[i:j], size).tolist()) if i < j else set()
 
-    return shingles
+    return sets
 
 
 def group_near_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = THRESHOLD) -> DataFrame:
@@ -198,7 +199,7 @@ def group_near_documents(docs: DataFrame, shingle_words: int = 5, threshold: flo
     near = nodes.repartition("node").sortWithinPartitions("node").mapInPandas(_node_links(int(POSITIONS * (threshold - 3 * deviation))), "a long, b long")
     clusters = connected_components(near)
     members = known.join(clusters, F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", "text")
-    components = connected_components(exact_links(members, word_shingles(shingle_words), threshold))
+    components = connected_components(exact_links(members, word_sets(shingle_words), threshold))
 
     grouped = sets.join(components, "id", "left").select(F.col("set_id").alias("_set"), F.coalesce("component", "id").alias("component"))
     found = signed.join(grouped, (F.col("set_id") == F.col("_set")) & (F.col("n_shingles") > 0), "left").select(

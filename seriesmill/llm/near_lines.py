@@ -25,37 +25,59 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 9, 4
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(band key, line id) of every different line; a line shorter than a shingle is one shingle."""
-    functions = seeds(BANDS * BAND_ROWS, 2)
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of eight characters, and where those of each line begin and end; a
+    shorter line is one shingle."""
     gap = "\0" * (SHINGLE_CHARS - 1)
+    text = gap.join(lines) + gap
+    symbols = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
+    lengths = np.array([len(x) for x in lines])
+    starts = np.concatenate([[0], np.cumsum(lengths + len(gap))[:-1]])
+    places = np.arange(len(symbols) - len(gap))
+    return stretch_hashes(symbols, places, places + SHINGLE_CHARS), starts, starts + np.maximum(lengths - len(gap), 1)
+
+
+def char_sets(lines: list[str]) -> Iterator[set]:
+    """The set of shingles of each line, as 64-bit hashes."""
+    for a, b in chunks(lines, 200_000):
+        hashes, starts, ends = _shingles(lines[a:b])
+        values = hashes.tolist()
+        yield from (set(values[i:j]) for i, j in zip(starts.tolist(), ends.tolist()))
+
+
+def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(band key, line id) of every different line.
+
+    Lines of a batch that share a key are linked to the first of them here, by a key that only
+    the two have; the first alone goes on under the shared key.  So a key that very many lines
+    share arrives with one row a batch.
+    """
+    functions, spread = seeds(BANDS * BAND_ROWS, 2), np.uint64(0xD6E8FEB86659FD93)
     for batch in batches:
         batch = batch.drop_duplicates("id")
-        ids, lines = batch["id"].to_numpy(), batch["line"].tolist()
+        all_ids, lines, keys, ids = batch["id"].to_numpy().view(np.uint64), batch["line"].tolist(), [], []
         for a, b in chunks(lines, 200_000):
-            text = gap.join(lines[a:b]) + gap
-            symbols = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
-            lengths = np.array([len(x) for x in lines[a:b]])
-            starts = np.concatenate([[0], np.cumsum(lengths + len(gap))[:-1]])
-            places = np.arange(len(symbols) - len(gap))
-            shingles = stretch_hashes(symbols, places, places + SHINGLE_CHARS)
-            minima = fingerprints(shingles, starts, starts + np.maximum(lengths - len(gap), 1), functions).astype(np.uint64)
-            keys = []
+            minima = fingerprints(*_shingles(lines[a:b]), functions).astype(np.uint64)
             for band in range(BANDS):
                 key = np.full(b - a, band, np.uint64)
                 for j in range(BAND_ROWS):
-                    key = mix(key * np.uint64(0xD6E8FEB86659FD93) + minima[:, band * BAND_ROWS + j])
+                    key = mix(key * spread + minima[:, band * BAND_ROWS + j])
                 keys.append(key)
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "id": np.tile(ids[a:b], BANDS)})
-
-
-def char_shingles(line: str) -> set:
-    """All runs of eight characters, or the whole line if it is shorter."""
-    return {line[i : i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))}
-
-
-def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """(``doc_id``, ``places``): the lines (from 0) of each document that repeat a kept line.
+                ids.append(all_ids[a:b])
+        if not keys:
+            continue
+        key, line = np.concatenate(keys), np.concatenate(ids)
+        order = np.argsort(key, kind="stable")
+        key, line = key[order], line[order]
+        leads = np.concatenate([[True], key[1:] != key[:-1]])
+        lead = line[leads][np.cumsum(leads) - 1]
+        own, places = np.unique(mix(line[~leads] * spread + lead[~leads]), return_index=True)
+        out = {"key": [key[leads], own, own], "id": [line[leads], line[~leads][places], lead[~leads][places]]}
+        yield pd.DataFrame({name: np.concatenate(parts).view(np.int64) for name, parts in out.items()})
+
+
+def kept_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(``doc_id``, ``places``): the lines (from 0) of each document that stay; documents without any are left out.
 
     Lines are compared without leading and trailing blanks.  Of each group of exact and near
     copies the occurrence with the smallest document id and place is kept.  Empty lines, null
@@ -73,29 +95,32 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     members = (
         probably_in(lines.select("id", "line"), clusters).join(clusters, "id").dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
     )
-    groups = connected_components(exact_links(members, char_shingles, threshold))
-    placed = lines.select("doc_id", "pos", "id").join(groups, "id", "left").select("doc_id", "pos", F.coalesce("component", "id").alias("line_group"))
-    kept = placed.groupBy("line_group").agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    gone = placed.join(kept, "line_group").where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("pos") != F.col("kept.pos")))
-    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("places"))
+    groups = connected_components(exact_links(members, char_sets, threshold))
+    # Exact copies are reduced before the join, so that a very common line is one row in it.
+    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "pos")).alias("place"))
+    kept = places.join(groups, "id", "left").groupBy(F.coalesce("component", "id")).agg(F.min("place").alias("place"))
+    return kept.groupBy("place.doc_id").agg(F.collect_list("place.pos").alias("places"))
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; all columns and rows come back.
 
-    A column named ``lines_dropped`` is added (replaced if there is one).
+    Empty lines stay, and so do texts of rows with a null id.  A column named
+    ``lines_dropped`` is added (replaced if there is one).
     """
-    gone = repeated_lines(docs, threshold).select(F.col("doc_id").alias("_doc"), F.col("places").alias("_places"))
+    kept = kept_lines(docs, threshold).select(F.col("doc_id").alias("_doc"), F.col("places").alias("_places"))
     # The lines are a column of their own, or each place looked up would split the text again.
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_places"))
-    text = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
+    places = F.sequence(F.lit(0), F.size("_lines") - 1)
+    others = F.array_except(places, F.coalesce("_places", F.array().cast("array<int>")))
+    left = F.array_join(F.transform(F.array_except(places, F.col("_gone")), lambda i: F.get("_lines", i)), "\n")
     columns = [c for c in docs.columns if c != "lines_dropped"]
     return (
-        docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-        .withColumn("_lines", F.when(F.col("_places").isNotNull(), F.split(F.col("text").cast("string"), "\n")))
-        .withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(text))
-        .select(*columns, F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("lines_dropped"))
-        .withColumn("lines_dropped", F.greatest("lines_dropped", F.lit(0)))
+        docs.join(kept, docs["doc_id"] == kept["_doc"], "left")
+        .withColumn("_lines", F.when(F.col("doc_id").isNotNull(), F.split(F.col("text").cast("string"), "\n")))
+        .withColumn("_gone", F.filter(others, lambda i: F.trim(F.get("_lines", i)) != ""))
+        .withColumn("lines_dropped", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long"))
+        .withColumn("text", F.when(F.col("lines_dropped") > 0, left).otherwise(F.col("text")))
+        .select(*columns, "lines_dropped")
     )
 
 

@@ -29,6 +29,15 @@ def components(sets: dict, threshold: float = 0.8) -> dict:
     return root
 
 
+def char_set(line: str) -> set:
+    return {line[i : i + 8] for i in range(max(1, len(line) - 7))}
+
+
+def word_set(text: str, size: int) -> set:
+    words = text.lower().split()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+
 def test_connected_components(spark):
     pairs = [(1, 2), (3, 2), (4, 5), (9, 8), (8, 7), (7, 9), (6, 6), (None, 1), *((50 + i, 51 + i) for i in range(20))]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
@@ -38,14 +47,14 @@ def test_connected_components(spark):
 def test_clusters_cut_into_parts_lose_no_link(spark):
     texts = {i: " ".join(str(x) for x in range(i, i + 40)) for i in range(0, 60, 2)}
     members = spark.createDataFrame([(1, i, t) for i, t in texts.items()], "cluster long, id long, text string")
-    links = exact_links(members, near_documents.word_shingles(1), 0.8, cluster_rows=7)
+    links = exact_links(members, near_documents.word_sets(1), 0.8, cluster_rows=7)
     assert {r.component for r in connected_components(links).collect()} == {0}
     assert linked_sets([{1, 2}, set(), {1, 2}, set()], 0.8) == [0, 1, 0, 3]
 
 
 def test_near_documents_equal_all_pairs(odd_documents):
     known = odd_documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).collect()
-    want = components({r.doc_id: near_documents.word_shingles(5)(r.text or "") for r in known})
+    want = components({r.doc_id: word_set(r.text or "", 5) for r in known})
     rows = near_documents.group_near_documents(odd_documents).collect()
     assert len(rows) == odd_documents.count()
     assert {r.doc_id: r.component_id for r in rows if r.doc_id is not None} == want
@@ -58,13 +67,13 @@ def test_repeated_lines_equal_all_pairs(odd_documents):
     docs = odd_documents.where("doc_id < 300").dropDuplicates(["doc_id"])
     lines = {(r.doc_id, i): x for r in docs.collect() for i, x in enumerate(r.text.split("\n"))}
     names = {x: i for i, x in enumerate(sorted(set(lines.values())))}
-    groups = components({i: near_lines.char_shingles(x) for x, i in names.items()})
+    groups = components({i: char_set(x) for x, i in names.items()})
     seen, gone = set(), set()
     for place in sorted(lines):
         group = groups[names[lines[place]]]
         gone |= {place} if group in seen else set()
         seen.add(group)
-    assert {(r.doc_id, i) for r in near_lines.repeated_lines(docs).collect() for i in r.places} == gone
+    assert {(r.doc_id, i) for r in near_lines.kept_lines(docs).collect() for i in r.places} == set(lines) - gone
     all_rows = near_lines.drop_repeated_lines(odd_documents)
     assert all_rows.count() == odd_documents.count()
     assert near_lines.drop_repeated_lines(odd_documents.where("false")).count() == 0
