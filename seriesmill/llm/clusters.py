@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from heapq import nsmallest
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,16 +62,28 @@ def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(table), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)).select(rows.columns)
 
 
-def _rarest(sets: list[frozenset | set], percent: int) -> list[list]:
+def _rarest(sets: list[np.ndarray], percent: int) -> list[list]:
     """So many of each set's rarest elements that two sets sharing none of them are too different."""
     if len(sets) <= SMALL_CLUSTER:
         return [[None]] * len(sets)
-    counts = Counter(chain.from_iterable(sets))
-    return [nsmallest(len(s) - -(-percent * len(s) // 100) + 1, s, key=lambda x: (counts[x], x)) if s else [] for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    taken = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    _, elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((elements, counts[elements], np.repeat(np.arange(len(sets)), sizes)))
+    places = np.arange(len(elements)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    picked = elements[order][places < np.repeat(taken, sizes)]
+    return [x.tolist() for x in np.split(picked, np.cumsum(taken)[:-1])]
 
 
-def linked_sets(sets: list[frozenset | set], threshold: float) -> list[int]:
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many elements two sets have in common."""
+    both = np.sort(np.concatenate([a, b]))
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
+def linked_sets(sets: list[np.ndarray], threshold: float) -> list[int]:
     """For each set the first index of its component under Jaccard similarity >= threshold.
+    A set is an array of different numbers.
 
     Walks from each newly reached set to those not reached yet, so that a group of copies
     costs one comparison a member rather than one a pair.  In larger clusters only sets that
@@ -98,13 +109,13 @@ def linked_sets(sets: list[frozenset | set], threshold: float) -> list[int]:
                         continue
                     compared.add(j)
                     m = len(sets[j])
-                    if n and 100 * min(n, m) >= percent * max(n, m) and 100 * (shared := len(here & sets[j])) >= percent * (n + m - shared):
+                    if n and 100 * min(n, m) >= percent * max(n, m) and 100 * (shared := _shared(here, sets[j])) >= percent * (n + m - shared):
                         root[j], reached[j] = first, True
                         front.append(j)
     return root
 
 
-def exact_links(members: DataFrame, shingles: Callable[[list[str]], Iterable[set]], threshold: float, cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
+def exact_links(members: DataFrame, shingles: Callable[[list[str]], Iterable[np.ndarray]], threshold: float, cluster_rows: int = CLUSTER_ROWS) -> DataFrame:
     """Verified links (``a``, ``b``) among ``members`` (``cluster``, ``id``, ``text``) of the same cluster.
 
     ``shingles`` gives the set of each text of a list.  The links returned connect exactly what all pairs at or above the threshold connect.  A

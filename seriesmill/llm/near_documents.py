@@ -167,11 +167,11 @@ def _node_links(least: int):
 def word_sets(size: int):
     """Gives the full shingle set of each text: runs of ``size`` blank-separated words, A-Z lower-cased, as 64-bit hashes."""
 
-    def sets(texts: list[str]) -> Iterator[set]:
+    def sets(texts: list[str]) -> Iterator[np.ndarray]:
         for a, b in chunks(texts):
             words, begins = word_hashes(texts[a:b])
             for i, j in zip(begins[:-1], begins[1:]):
-                yield set(shingle_hashes(words[i:j], size).tolist()) if i < j else set()
+                yield shingle_hashes(words[i:j], size) if i < j else words[:0]
 
     return sets
 

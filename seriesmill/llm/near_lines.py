@@ -37,12 +37,11 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return stretch_hashes(symbols, places, places + SHINGLE_CHARS), starts, starts + np.maximum(lengths - len(gap), 1)
 
 
-def char_sets(lines: list[str]) -> Iterator[set]:
+def char_sets(lines: list[str]) -> Iterator[np.ndarray]:
     """The set of shingles of each line, as 64-bit hashes."""
     for a, b in chunks(lines, 200_000):
         hashes, starts, ends = _shingles(lines[a:b])
-        values = hashes.tolist()
-        yield from (set(values[i:j]) for i, j in zip(starts.tolist(), ends.tolist()))
+        yield from (np.unique(hashes[i:j]) for i, j in zip(starts, ends))
 
 
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +92,7 @@ def kept_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     first = F.min("id").over(Window.partitionBy("key"))
     clusters = connected_components(keys.withColumn("first", first).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
     members = (
-        probably_in(lines.select("id", "line"), clusters).join(clusters, "id").dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
+        probably_in(lines.select("id", "line"), clusters).dropDuplicates(["id"]).join(clusters, "id").select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
     )
     groups = connected_components(exact_links(members, char_sets, threshold))
     # Exact copies are reduced before the join, so that a very common line is one row in it.

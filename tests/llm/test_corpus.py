@@ -49,7 +49,7 @@ def test_clusters_cut_into_parts_lose_no_link(spark):
     members = spark.createDataFrame([(1, i, t) for i, t in texts.items()], "cluster long, id long, text string")
     links = exact_links(members, near_documents.word_sets(1), 0.8, cluster_rows=7)
     assert {r.component for r in connected_components(links).collect()} == {0}
-    assert linked_sets([{1, 2}, set(), {1, 2}, set()], 0.8) == [0, 1, 0, 3]
+    assert linked_sets([np.array(x, np.int64) for x in ([1, 2], [], [1, 2], [])], 0.8) == [0, 1, 0, 3]
 
 
 def test_near_documents_equal_all_pairs(odd_documents):
@@ -234,4 +234,4 @@ def test_linked_sets_like_all_pairs():
             if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-        assert linked_sets(sets, 0.8) == root
+        assert linked_sets([np.array(sorted(x), np.int64) for x in sets], 0.8) == root
