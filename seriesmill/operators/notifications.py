@@ -10,6 +10,8 @@ name.  Bytes are validated and decoded in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,22 +71,13 @@ def filter_object_events(records: DataFrame, suffix: str = ".json") -> DataFrame
     return records.where(F.col("event_name").startswith("ObjectCreated:") & F.col("key").endswith(suffix))
 
 
-def object_texts(objects: DataFrame) -> DataFrame:
-    """``_obj_key, _content`` per stored object, ready to be joined to messages."""
-    return objects.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
-
-
 def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
     """Resolve each message row to its object: adds ``bucket, key, content, error``.
 
     error is 'bad_body' (not JSON, no first record, or bucket/key missing),
     'missing_object' (other bucket or no such key), 'bad_utf8', or null on success.
     """
-    return resolve_against(messages, object_texts(objects), bucket)
-
-
-def resolve_against(messages: DataFrame, texts: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
-    """:func:`resolve` against an object view shaped by :func:`object_texts`."""
+    texts = objects.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
     first = F.get(parse_records("body"), 0)
     parsed = messages.withColumns(
         {"bucket": first.getField("s3").getField("bucket").getField("name"),
@@ -113,35 +106,36 @@ def resolve_deliveries(messages: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def attempt_deliveries(
-    messages: DataFrame, objects: DataFrame, max_attempts: int = MAX_ATTEMPTS, one_row_per_message: bool = False
+    messages: DataFrame,
+    objects: DataFrame | Callable[[], DataFrame],
+    max_attempts: int = MAX_ATTEMPTS,
+    one_row_per_message: bool = False,
 ) -> DataFrame:
     """Resolve each message with bounded retries.
 
     A message that resolves is delivered on that attempt; one that keeps failing is
     retried until ``max_attempts`` are used and then dead-lettered.  A malformed
     body cannot change between attempts, so it uses its attempts without lookups.
-    The retries of missing or undecodable objects look the objects up again, but
-    only those objects: they are read once into a small checkpointed view that all
-    further attempts share, instead of rescanning the bucket per attempt.
+    ``objects`` is the bucket, or a function that reads it: it is called before each
+    attempt, so that an object written in the meantime is found.  Retries look up
+    only the objects that failing messages name.
     ``one_row_per_message`` skips the first-delivery reduction for input that
     already holds one row per message id (such as a de-duplicated stream).
     Returns ``message_id, body, bucket, key, content, error, attempts, dead_letter``.
     """
+    look = objects if callable(objects) else lambda: objects
     firsts = messages if one_row_per_message else first_deliveries(messages)
-    pending = firsts.select("message_id", "body")
     ensure_checkpoint_dir(messages.sparkSession)
-    current = resolve(pending, objects).withColumn("attempts", F.lit(1)).checkpoint(eager=True)
+    current = resolve(firsts.select("message_id", "body"), look()).withColumn("attempts", F.lit(1)).checkpoint()
     parts = [current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY))]
     failing = current.where(F.col("error").isin(MISSING_OBJECT, BAD_UTF8))
-    if max_attempts > 1 and not failing.isEmpty():
-        wanted = failing.select("key").distinct()
-        texts = object_texts(objects.join(wanted, "key", "left_semi")).checkpoint(eager=True)
-        retry = failing.select("message_id", "body")
-        for attempt in range(2, max_attempts + 1):
-            current = resolve_against(retry, texts).withColumn("attempts", F.lit(attempt))
-            parts.append(current.where(F.col("error").isNull()))
-            failing = current.where(F.col("error").isNotNull())
-            retry = failing.select("message_id", "body")
+    for attempt in range(2, max_attempts + 1):
+        if failing.isEmpty():
+            break
+        named = look().join(failing.select("key").distinct(), "key", "left_semi")
+        current = resolve(failing.select("message_id", "body"), named).withColumn("attempts", F.lit(attempt)).checkpoint()
+        parts.append(current.where(F.col("error").isNull()))
+        failing = current.where(F.col("error").isNotNull())
     parts.append(failing)
     out = parts[0]
     for part in parts[1:]:

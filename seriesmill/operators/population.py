@@ -20,6 +20,16 @@ RECORD_SCHEMA = "struct<Year: string, Population: string>"
 NATIONAL_DOC_ID = 1
 
 
+def staged_document(staged: DataFrame, dataset: str = "population") -> DataFrame:
+    """The latest staged population file that holds a JSON object, as the national document
+    (``doc_id, body``); no row without one."""
+    files = staged.where((F.col("dataset") == dataset) & F.col("error").isNull()).select(
+        F.col("content").cast("string").alias("body"), "fetched_at", "key"
+    )
+    latest = files.where(is_json_object("body")).orderBy(F.desc("fetched_at"), "key").limit(1)
+    return latest.select(F.lit(NATIONAL_DOC_ID).cast("bigint").alias("doc_id"), "body")
+
+
 def explode_records(documents: DataFrame, field: str = "data", keep=("doc_id",)) -> DataFrame:
     """One row per element of the array ``field`` (as ``pos, rec``); none for a null or empty array."""
     return documents.select(*keep, F.posexplode(F.col(field)).alias("pos", "rec"))

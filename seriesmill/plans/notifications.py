@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ FROM ({_RESOLVE_SQL.format(source='notifications')})
 def consume(
     spark: SparkSession,
     messages: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | Callable[[], DataFrame],
     log_path: str,
     dead_letter_path: str,
     max_attempts: int = note.MAX_ATTEMPTS,
@@ -106,7 +108,7 @@ def consume(
 
 def consume_report_notifications(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "consumer")
-    return consume(spark, _messages(spark, root), _objects(spark, root), f"{work}/log", f"{work}/dead_letters")
+    return consume(spark, _messages(spark, root), lambda: _objects(spark, root), f"{work}/log", f"{work}/dead_letters")
 
 
 CONSUME_SQL = f"""
@@ -120,7 +122,7 @@ def route_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Attempts per message; dead-lettered messages are written with their bodies."""
     work = run_dir(spark, "dead-letters")
     attempted_path = f"{work}/attempts"
-    note.attempt_deliveries(_messages(spark, root), _objects(spark, root)).write.mode("overwrite").parquet(attempted_path)
+    note.attempt_deliveries(_messages(spark, root), lambda: _objects(spark, root)).write.mode("overwrite").parquet(attempted_path)
     attempted = spark.read.parquet(attempted_path)
     attempted.where("dead_letter").select("message_id", "body", "error", "attempts").write.mode(
         "overwrite"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill import tables
+from seriesmill.operators.population import staged_document
 from seriesmill.plans.landing import land_staged_files
 from seriesmill.plans.report_job import publish
 from seriesmill.plans.sync_job import mirror
@@ -31,7 +32,11 @@ def refresh(
     target_root: str,
     work: str,
 ) -> DataFrame:
-    """Mirror, land and report; ``step, name, metric, value`` rows describe the run."""
+    """Mirror, land and report; ``step, name, metric, value`` rows describe the run.
+
+    The reports take the population file staged with the datasets; ``population_docs``
+    serves only where none was staged.
+    """
     run = mirror(spark, staged, listing, target_root, f"{work}/mirror")
     failures = run.outcomes.where(F.col("action").isin("failed", "rejected")).count()
     if failures:
@@ -40,7 +45,8 @@ def refresh(
     landed = land_staged_files(spark, staged, observations, landed_path)
     new_rows = read_if_exists(spark, landed_path)  # nothing is written when every file version was landed before
     refreshed = observations if new_rows is None else observations.unionByName(new_rows.drop("load_id"))
-    reports = publish(spark, refreshed, population_docs, f"{work}/reports")
+    population = staged_document(staged)
+    reports = publish(spark, refreshed, population_docs if population.isEmpty() else population, f"{work}/reports")
     sync_rows = run.report.select(
         F.lit("sync").alias("step"),
         "dataset",

@@ -8,6 +8,8 @@ static result-file table with bounded retries and written to two tables under a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def start_report_consumer(
     messages_stream: DataFrame,
-    objects: DataFrame,
+    objects: DataFrame | Callable[[], DataFrame],
     log_path: str,
     dead_letter_path: str,
     checkpoint: str,

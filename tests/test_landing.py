@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmill.plans import landing, refresh_job
+from seriesmill.plans.report_job import read_published
 from seriesmill.sources.tsv import parse_staged_series
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck_rows, spark_rows
@@ -82,3 +84,19 @@ def test_refresh_stops_when_mirror_fails(spark, scratch_dir):
             spark.read.parquet(f"{root}/population_docs.parquet"), blocker, os.path.join(scratch_dir, "work"),
         )
     assert not os.path.exists(os.path.join(scratch_dir, "work", "reports"))
+
+
+def test_refresh_reports_the_staged_population(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.01")
+    read = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
+    # Made-up figures, so that they differ from those in the documents table.
+    body = '{"data": [{"Year": 2013, "Population": 10}, {"Year": 2014, "Population": 30}]}'
+    staged = read("fetched_files").where("dataset = 'population' OR dataset = 'qx'").withColumn(
+        "content", F.when(F.col("dataset") == "population", F.lit(body).cast("binary")).otherwise(F.col("content"))
+    )
+    work = os.path.join(scratch_dir, "staged-population")
+    refresh_job.refresh(
+        spark, staged, read("bucket_listing").limit(0), read("observations").limit(100), read("population_docs"), f"{work}/bucket", work
+    )
+    stats = read_published(spark, f"{work}/reports", "population_mean_and_std").first()
+    assert 20.0 in stats.asDict().values()

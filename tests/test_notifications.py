@@ -92,6 +92,20 @@ def test_consumer_cases(spark):
     assert len(deliveries) == 14
 
 
+def test_object_written_between_attempts_is_delivered(spark):
+    # Made-up messages; the object of the first is written before the third attempt.
+    messages = spark.createDataFrame([("late", T0, 1, _body("out/late.json")), ("never", T0, 1, _body("out/never.json"))], MESSAGES)
+    looks = []
+
+    def objects():
+        looks.append(1)
+        return spark.createDataFrame([("out/late.json", bytearray(b"{}"), T0, 2)] if len(looks) > 2 else [], OBJECTS)
+
+    got = {r.message_id: (r.attempts, r.dead_letter, r.content) for r in note.attempt_deliveries(messages, objects).collect()}
+    assert got == {"late": (3, False, "{}"), "never": (5, True, None)}
+    assert len(looks) == 5
+
+
 def test_result_file_checks(spark):
     # Made-up report files; the bytes of part-1 are deliberately invalid UTF-8.
     objects = spark.createDataFrame(
