@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal-token blocks.
 
-The wanted mix is cut into blocks of equally many tokens.  Blocks go to sources by
+The wanted mix is cut into blocks of equally many tokens, small enough for the smallest
+target to be met closely.  Blocks go to sources by
 highest quotients of their targets, then to each source's shards by highest
 quotients of the shards' sizes.  Inside a shard the documents stand in a seeded
 order and the shard's quota of blocks is taken from its start, going round again
@@ -19,6 +20,7 @@ from seriesmill.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCKS = 100_000
+LEAST_BLOCKS = 100
 SHARD_DOCS = 4096
 
 
@@ -99,10 +101,12 @@ def plan_mix(
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), blank_word_count(F.col("text")).alias("size")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
-    block = max(1, total // blocks)
-
     targets = source_targets(sources.select("source", "source_size"), weights, most_repeats)
+    sums = targets.agg(F.sum("source_size").alias("total"), F.min(F.when(F.col("target") > 0, F.col("target"))).alias("least")).first()
+    total = sums["total"] or 0
+    # Every source wants many blocks, however small its target is beside the others.
+    block = max(1, min(total // blocks, int((sums["least"] or 0) // LEAST_BLOCKS)))
+
     quotas = apportion(targets, "target", F.lit(total / block), [], ["source"]).select(
         F.col("source").alias("name"), "source_size", "target", F.col("quota").alias("source_quota")
     )

@@ -130,6 +130,13 @@ def test_mix_meets_targets(spark):
     assert math.isclose(by_source["target"].sum(), plan["size"].sum()) and (by_source["target"] <= 3 * by_source["source_size"]).all()
 
 
+def test_mix_meets_the_target_of_a_tiny_source(spark):
+    rows = [(i, "w " * 1000, f"large{i % 4}") for i in range(400)] + [(1000 + i, "w " * 100, "tiny") for i in range(8)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), blocks=50).toPandas()
+    sources = plan.assign(source=["tiny" if i >= 1000 else f"large{i % 4}" for i in plan["doc_id"]]).groupby("source")
+    assert (abs(sources["taken"].sum() - sources["target"].first()) <= 0.02 * sources["target"].first()).all()
+
+
 def test_apportionment_by_highest_quotients(spark):
     values = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
     got = mixing.apportion(spark.createDataFrame(list(values.items()), "name string, v double"), "v", F.lit(7), [], ["name"])
