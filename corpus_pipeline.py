@@ -1,7 +1,7 @@
 """The corpus pipeline: documents in, a clean and weighted training corpus out.
 
 Each stage takes the documents its predecessor kept and returns documents with the same
-columns; the last one adds how many words of each document the mix takes.
+columns; the last one drops what the mix leaves out and adds how many words it takes of the rest.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Adds to each document how many of its words the weighted mix takes."""
-    plan = plan_mix(docs).select(F.col("doc_id").alias("_doc"), "size", "source_size", "target", "taken")
+    """Keeps the documents the weighted mix takes words of, and adds how many (``taken``): fewer
+    than ``size`` for a document taken in part, more for a repeated one."""
+    plan = plan_mix(docs).where("taken > 0").select(F.col("doc_id").alias("_doc"), "size", "source_size", "target", "taken")
     return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seriesmill.llm import chat, language_model, licenses, mixing, near_documents, near_lines, near_vectors, toxicity, url_filter
 from seriesmill.llm.clusters import connected_components, exact_links, linked_sets
 from seriesmill.llm.decontamination import find_contamination, remove_contaminated
@@ -137,6 +138,14 @@ def test_mix_meets_the_target_of_a_tiny_source(spark):
     assert (abs(sources["taken"].sum() - sources["target"].first()) <= 0.02 * sources["target"].first()).all()
 
 
+def test_corpus_keeps_only_what_the_mix_takes(spark):
+    rows = [(i, "w " * 50, "a" if i < 20 else "b") for i in range(300)] + [(400, "", "a"), (401, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixing.plan_mix(docs).collect() if r.taken}
+    assert 0 < len(taken) < 300
+    assert {r.doc_id: r.taken for r in corpus_pipeline.mix_sources(spark, docs, "").collect()} == taken
+
+
 def test_apportionment_by_highest_quotients(spark):
     values = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
     got = mixing.apportion(spark.createDataFrame(list(values.items()), "name string, v double"), "v", F.lit(7), [], ["name"])
