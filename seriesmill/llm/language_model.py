@@ -1,12 +1,13 @@
 """Scoring documents with a Katz backoff bigram model of the corpus.
 
-Word counts cover every word.  The most frequent words have bigram statistics of their
-own; all others share one class there and are told apart by their own counts, which a join
-looks up.  Bigram counts are Good-Turing discounted, and what the discount frees goes to
-unseen successors in proportion to the lower-order model, so each context sums to one.
-
-The bigram tables are split by a hash of the bigram.  Documents send each part the bigrams
-they hold, in packed columns, and get back sums per document, so no task needs a whole table.
+Every word has its own count and its own bigrams.  Bigram counts are Good-Turing discounted,
+and what the discount frees goes to unseen successors in proportion to the word counts, so
+each context sums to one.  Words not seen in training share one class.
+
+Documents are read in batches.  A batch sends its different words, and then its different
+bigrams, to parts split by hash.  A part adds up what all batches counted and answers each of
+them, and the batch sums up its documents.  So no task needs a whole table, and a word or
+bigram costs a part one entry a batch however often it is repeated.
 """
 
 from __future__ import annotations
@@ -15,20 +16,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.llm.hashing import chunks, mix, word_hashes
-from seriesmill.session import ensure_checkpoint_dir
+from seriesmill.session import run_dir
 from seriesmill.tables import read_table
 
-FREQUENT_WORDS = 1 << 17
-PART_TOKENS = 2_000_000
+BATCH_CHARS = 16_000_000
+PART_BYTES = 12_000_000
+HOT_TIMES = 1_000_000
 DISCOUNTED = 5
 END = mix(np.array([0xE0D], np.uint64))[0]
-_BITS = 20
-_SPREAD = 0x9E3779B97F4A7C15 & ((1 << 2 * _BITS) - 1) | 1
-_MASK = np.uint64((1 << 2 * _BITS) - 1)
+START = 1
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+_BATCH = "part long, batch long, words binary, n binary, times binary, ids binary, learned binary, sizes binary, tokens binary"
+_WORDS = "part long, batch long, word_ids binary, n binary, stats array<long>"
+_BIGRAMS = "part long, batch long, contexts binary, runs binary, word_ids binary, word_n binary, n binary, known binary, logs binary, hot binary, stats array<long>"
+_ANSWERS = "part long, batch long, found binary, sums binary, runs binary, known binary, logs binary, hot binary, stats array<long>, few array<long>, shared array<array<long>>"
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,77 +50,203 @@ def _batch_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([t for t, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(``word`` hash, ``n``) over all texts, end marks included."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                words, n = np.unique(_batch_tokens(batch["text"].tolist())[0], return_counts=True)
-                yield pd.DataFrame({"word": words.view(np.int64), "n": n})
-
-    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as byte planes, which compress well when high bytes repeat."""
-    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers as byte planes, as many as the largest needs, after a byte that tells how many."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(numbers.astype(np.uint64)).view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + np.ascontiguousarray(planes).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def pack_sorted(numbers: np.ndarray) -> bytes:
-    return pack(np.diff(numbers, prepend=np.uint64(0)))
-
-
-def unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data), dtype=np.uint64)
-
-
-class Vocabulary:
-    """Frequent words in hash order with their counts; the places after them stand for the class
-    of all other words and for the start of a text."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, types: int, singles: int):
-        order = np.argsort(words)
-        self.words, self.counts, self.total, self.types = words[order], counts[order], total, types
-        self.rare, self.start = len(words), len(words) + 1
-        self.rare_total, self.rare_types = total - int(counts.sum()), types - len(words)
-        unseen = min(0.5, max(singles, 1) / (total + 1))
-        share = np.append(self.counts, self.rare_total) / max(total, 1) * (1 - unseen)
-        share[-1] += unseen if total else 1.0
-        self.share = share
-
-    def places(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        found = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[found] == words, found, self.rare)
-
-    def bigrams(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Each token with the one before it, as one number whose high bits are well spread."""
-        here = self.places(words).astype(np.uint64)
-        before = np.roll(here, 1)
-        before[begins[:-1]] = self.start
-        return ((before << np.uint64(_BITS)) | here) * np.uint64(_SPREAD) & _MASK
-
-
-def contexts_and_words(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = bigrams * np.uint64(pow(_SPREAD, -1, 1 << 2 * _BITS)) & _MASK
-    return (pairs >> np.uint64(_BITS)).astype(np.int64), (pairs & np.uint64((1 << _BITS) - 1)).astype(np.int64)
-
-
-def _vocabulary(counts: DataFrame, most: int) -> Vocabulary:
-    """All words counted at least as often as the lowest count that keeps them within ``most``."""
-    kinds = counts.groupBy("n").agg(F.count("*").alias("types")).toPandas().sort_values("n", ascending=False)
-    total, types = int((kinds["n"] * kinds["types"]).sum()), int(kinds["types"].sum())
-    fitting = kinds[kinds["types"].cumsum() <= most]
-    least = int(fitting["n"].min()) if len(fitting) else 1 << 62
-    table = counts.where(F.col("n") >= least).toArrow()
-    words = table.column("word").to_numpy().astype(np.int64).view(np.uint64)
-    return Vocabulary(words, table.column("n").to_numpy().astype(np.int64), total, types, int(kinds.loc[kinds["n"] == 1, "types"].sum()))
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view(np.uint64).ravel()
+
+
+def _joined(packed) -> np.ndarray:
+    return np.concatenate([unpack(x) for x in packed])
+
+
+def _slices(parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(part, first, end) of each run in ascending ``parts``."""
+    cuts = np.flatnonzero(np.diff(parts.astype(np.int64), prepend=-1, append=-1))
+    return ((int(parts[a]), a, b) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (hashes >> _HALF) * np.uint64(parts) >> _HALF
+
+
+def _batches(parts: int):
+    """A row for each batch of documents, and a row for each part with the batch's words there."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name = TaskContext.get().partitionId() << 32
+        for frame in frames:
+            texts, ids, train = frame["text"].tolist(), frame["doc_id"].to_numpy(np.int64), frame["train"].to_numpy(bool)
+            for a, b in chunks(texts, BATCH_CHARS):
+                found, begins = _batch_tokens(texts[a:b])
+                words, places = np.unique(found, return_inverse=True)
+                times, sizes = np.bincount(places), np.diff(begins)
+                n = np.bincount(places, np.repeat(train[a:b], sizes))
+                own = {"words": words.tobytes(), "ids": ids[a:b].tobytes(), "learned": pack(train[a:b]), "sizes": pack(sizes), "tokens": pack(places)}
+                rows = [{"part": p, "words": words[i:j].tobytes(), "n": pack(n[i:j]), "times": pack(times[i:j])} for p, i, j in _slices(_part(words, parts))]
+                yield _frame([{"batch": name} | row for row in (own, *rows)], _BATCH)
+                name += 1
+
+    return run
+
+
+def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
+    """Rows that leave out columns, with null there."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return pd.DataFrame({c: pd.Series([row.get(c) for row in rows], dtype=object) for c in names})
+
+
+def _count_words(parts: int):
+    """Gives each batch the numbers and training counts of its words.  Odd numbers mark words so
+    frequent that their successors are spread over all parts."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        part = int(frame["part"].iloc[0])
+        words = [np.frombuffer(w, np.uint64) for w in frame["words"]]
+        _, place = np.unique(np.concatenate(words), return_inverse=True)
+        n, times = (np.bincount(place, _joined(frame[c])).astype(np.int64) for c in ("n", "times"))
+        number = ((np.arange(len(n)) + 1) * parts + part) * 2 + (times >= HOT_TIMES)
+        cuts = np.cumsum([len(w) for w in words])[:-1]
+        rows = [{"part": part, "batch": b, "word_ids": pack(number[x]), "n": pack(n[x])} for b, x in zip(frame["batch"], np.split(place, cuts))]
+        rows.append({"part": part, "batch": -1 - part, "stats": [int(n.sum()), int((n > 0).sum()), int((n == 1).sum())]})
+        return _frame(rows, _WORDS)
+
+    return run
+
+
+def _bigrams(own, hot: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a batch: its different bigrams as places of context and word, which of them each token
+    ends, the order that sorts them by part, and their parts in that order."""
+    words, places, sizes = np.frombuffer(own.words, np.uint64), unpack(own.tokens), unpack(own.sizes).astype(np.int64)
+    before = np.roll(places, 1)
+    before[np.cumsum(sizes) - sizes] = len(words)
+    pairs, which = np.unique((before << _HALF) | places, return_inverse=True)
+    context, word = (pairs >> _HALF).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    spread = np.append(np.zeros(len(words), bool), True)
+    spread[hot] = True
+    key = np.append(words, np.uint64(START))[context]
+    key = mix(np.where(spread[context], key * _SPREAD + words[word], key))
+    part = _part(key, parts)
+    order = np.argsort(part, kind="stable")
+    return pairs, which, order, part[order]
+
+
+def _ask_bigrams(parts: int):
+    """Sends the bigrams of a batch to their parts, and keeps what its words tell of each document."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        batch = int(frame["batch"].iloc[0])
+        if batch < 0:
+            return _frame([{"part": batch, "batch": batch, "stats": frame["stats"].iloc[0]}], _BIGRAMS)
+        own = next(frame[frame["part"].isna()].itertuples(index=False))
+        answers = frame[frame["part"].notna()].sort_values("part")
+        numbers, n = _joined(answers["word_ids"]), _joined(answers["n"])
+        places, sizes = unpack(own.tokens).astype(np.int64), unpack(own.sizes).astype(np.int64)
+        begins, hot = np.cumsum(sizes) - sizes, np.flatnonzero(numbers & np.uint64(1))
+        known, logs = np.add.reduceat((n > 0)[places], begins, dtype=np.int64), np.add.reduceat(np.log10(n + 0.5)[places], begins)
+        rows = [{"part": -1 - parts - batch, "known": pack(known), "logs": logs.tobytes(), "hot": pack(np.concatenate([hot, numbers[hot].astype(np.int64)]))}]
+        pairs, which, order, part = _bigrams(own, hot, parts)
+        learned = np.bincount(which, np.repeat(unpack(own.learned), sizes))[order]
+        context, word = (pairs[order] >> _HALF).astype(np.int64), (pairs[order] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        contexts = np.append(numbers, np.uint64(START))
+        for p, a, b in _slices(part):
+            first = np.flatnonzero(np.diff(context[a:b], prepend=-1))
+            rows.append({
+                "part": p, "contexts": pack(contexts[context[a:b][first]]), "runs": pack(np.diff(first, append=b - a)),
+                "word_ids": pack(numbers[word[a:b]]), "word_n": pack(n[word[a:b]]), "n": pack(learned[a:b]),
+            })
+        return _frame([{"batch": batch} | row for row in rows], _BIGRAMS)
+
+    return run
+
+
+def _count_bigrams(frame: pd.DataFrame) -> pd.DataFrame:
+    """Answers each batch with the training count of each bigram, or its word's count where there
+    is none, and for each context with its count, its successors' word counts and how many
+    successors were seen once, twice and so on."""
+    if frame["part"].iloc[0] < 0:
+        return _frame(frame.to_dict("records"), _ANSWERS)
+    runs = [unpack(x).astype(np.int64) for x in frame["runs"]]
+    contexts, word_n = _joined(frame["contexts"]), _joined(frame["word_n"])
+    names, context = np.unique(contexts, return_inverse=True)
+    each = np.repeat(context, np.concatenate(runs))
+    _, first, place = np.unique(names[each] * _SPREAD + _joined(frame["word_ids"]), return_index=True, return_inverse=True)
+    n = np.bincount(place, _joined(frame["n"])).astype(np.int64)
+    seen, of = n > 0, each[first]
+    columns = [n, np.where(seen, word_n[first].astype(np.int64), 0), *(n == r for r in range(1, DISCOUNTED + 1))]
+    sums = np.stack([np.bincount(of, c, len(names)).astype(np.int64) for c in columns])
+    found = np.where(seen[place], 2 * n[place] + 1, 2 * word_n.astype(np.int64))
+    ends, run_ends = np.cumsum([r.sum() for r in runs])[:-1], np.cumsum([len(r) for r in runs])[:-1]
+    rows = [
+        {"part": p, "batch": b, "found": pack(f), "sums": pack(sums[:, c].ravel()), "runs": r}
+        for p, b, r, f, c in zip(frame["part"], frame["batch"], frame["runs"], np.split(found, ends), np.split(context, run_ends))
+    ]
+    spread = np.flatnonzero(names & np.uint64(1))
+    rows[0]["few"] = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    rows[0]["shared"] = [[int(names[i]), *sums[:, i].tolist()] for i in spread]
+    return _frame(rows, _ANSWERS)
+
+
+class Model:
+    """What all documents need: totals, discounts and the sums of contexts spread over all parts."""
+
+    def __init__(self, total: int, types: int, singles: int, discounts: np.ndarray, shared: dict[int, list[int]]):
+        self.total, self.types, self.discounts, self.shared = total, types, discounts, shared
+        self.unseen = min(0.5, max(singles, 1) / (total + 1)) if total else 1.0
+
+    def share(self, n: np.ndarray) -> np.ndarray:
+        """Probability of words by their counts; those without one share a class."""
+        return np.where(n > 0, n / max(self.total, 1) * (1 - self.unseen), self.unseen)
+
+    def weights(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per context: the scale of its seen successors' counts and the weight of unseen ones."""
+        count, successors, few = np.maximum(sums[0], 1), sums[1], sums[2:]
+        r = np.arange(1, DISCOUNTED + 1)
+        kept = count - (r * (1 - self.discounts[r])) @ few
+        # A context without discounted successors still leaves one count's share to unseen ones.
+        factor = np.where(kept < count * (1 - 1e-9), 1.0, count / (count + 1))
+        left = 1 - successors / max(self.total, 1) * (1 - self.unseen)
+        return factor / count, np.where(sums[0] > 0, (1 - factor * kept / count) / left, 1.0)
+
+    def chances(self, found: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Probabilities of bigrams by what was found of them and the sums of their contexts."""
+        scale, backoff = self.weights(sums)
+        n = found // 2
+        return np.where(found % 2 == 1, n * self.discounts[np.minimum(n, DISCOUNTED + 1)] * scale, backoff * self.share(n))
+
+
+def _sum_documents(model, parts: int):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        own = next(frame[frame["ids"].notna()].itertuples(index=False))
+        kept = next(frame[frame["logs"].notna()].itertuples(index=False))
+        answers, known = frame[frame["found"].notna()].sort_values("part"), model.value
+        hot, numbers = unpack(kept.hot).astype(np.int64).reshape(2, -1)
+        pairs, which, order, _ = _bigrams(own, hot, parts)
+        runs = np.concatenate([unpack(r) for r in answers["runs"]]).astype(np.int64)
+        sums = np.concatenate([unpack(s).astype(np.int64).reshape(DISCOUNTED + 2, -1) for s in answers["sums"]], axis=1)
+        context = (pairs[order] >> _HALF).astype(np.int64)[np.cumsum(runs) - runs]
+        size = len(own.words) // 8
+        for place, number in zip([*hot.tolist(), size], [*numbers.tolist(), START]):
+            if (at := context == place).any():
+                sums[:, at] = np.array(known.shared[number])[:, None]
+        chance = np.empty(len(pairs))
+        chance[order] = known.chances(_joined(answers["found"]).astype(np.int64), np.repeat(sums, runs, axis=1))
+        sizes = unpack(own.sizes).astype(np.int64)
+        return pd.DataFrame({
+            "doc_id": np.frombuffer(own.ids, np.int64), "n_tokens": sizes, "n_known": unpack(kept.known).astype(np.int64),
+            "base": np.frombuffer(kept.logs) - sizes * np.log10(known.total + 0.5 * (known.types + 1)),
+            "score": np.add.reduceat(np.log10(chance)[which], np.cumsum(sizes) - sizes),
+        })
+
+    return run
 
 
 def good_turing_discounts(of_count: list[int]) -> np.ndarray:
@@ -133,141 +266,7 @@ def good_turing_discounts(of_count: list[int]) -> np.ndarray:
     return out
 
 
-def _bigram_counts(texts: DataFrame, vocabulary, shift: int) -> DataFrame:
-    """The partitioned count table: a row per part with its sorted bigrams and their counts."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                keys, n = np.unique(vocabulary.value.bigrams(*_batch_tokens(batch["text"].tolist())), return_counts=True)
-                parts = (keys >> np.uint64(shift)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-                rows = [(int(parts[a]), pack_sorted(keys[a:b]), pack(n[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pd.DataFrame(rows, columns=["part", "keys", "n"])
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        keys, place = np.unique(np.concatenate([unpack_sorted(k) for k in frame["keys"]]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([unpack(x) for x in frame["n"]])).astype(np.int64)
-        few = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        return pd.DataFrame({"part": [frame["part"].iloc[0]], "keys": [pack_sorted(keys)], "n": [pack(n)], "few": [few]})
-
-    return texts.mapInPandas(count, "part long, keys binary, n binary").groupBy("part").applyInPandas(merge, "part long, keys binary, n binary, few array<long>")
-
-
-def _contexts(table: DataFrame, vocabulary, discounts: np.ndarray) -> dict[str, np.ndarray]:
-    """Per context: its count, the scale of its seen successors and the weight of unseen ones."""
-
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for keys, n in zip(batch["keys"], batch["n"]):
-                context, word = contexts_and_words(unpack_sorted(keys))
-                n = unpack(n).astype(np.float64)
-                found, place = np.unique(context, return_inverse=True)
-                kept = n * discounts[np.minimum(n, DISCOUNTED + 1).astype(int)]
-                columns = {"n": n, "kept": kept, "seen": vocabulary.value.share[word]}
-                yield pd.DataFrame({"context": found} | {k: np.bincount(place, v) for k, v in columns.items()})
-
-    rows = table.select("keys", "n").mapInPandas(sums, "context long, n double, kept double, seen double")
-    found = rows.groupBy("context").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "seen")]).toArrow().to_pandas()
-    size = vocabulary.value.start + 1
-    n, scale, backoff = np.zeros(size), np.ones(size), np.ones(size)
-    at, count, kept, unseen = found["context"], found["n"].to_numpy(), found["kept"].to_numpy(), 1 - found["seen"].to_numpy()
-    # A context without discounted successors still leaves one count's share to unseen ones.
-    factor = np.where(kept < count * (1 - 1e-9), 1.0, count / (count + 1))
-    factor = np.where(unseen > 1e-9, factor, count / kept)
-    n[at], scale[at] = count, factor
-    backoff[at] = np.where(unseen > 1e-9, np.maximum(1 - factor * kept / count, 0) / np.maximum(unseen, 1e-300), 0)
-    return {"n": n, "scale": scale, "backoff": backoff}
-
-
-def _bigram_scores(docs: DataFrame, table: DataFrame, vocabulary, contexts, discounts: np.ndarray, shift: int) -> DataFrame:
-    """(``doc_id``, ``score``): log10 probabilities of all tokens up to the class of rare words."""
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            words, begins = _batch_tokens(batch["text"].tolist())
-            bigrams = vocabulary.value.bigrams(words, begins)
-            order = np.argsort(bigrams, kind="stable")
-            bigrams, doc = bigrams[order], np.repeat(np.arange(len(batch)), np.diff(begins))[order]
-            ids, rows = batch["doc_id"].to_numpy(np.int64), []
-            name = int(mix(np.array([ids[0], ids[-1], len(ids), len(words)]).astype(np.uint64).cumsum(dtype=np.uint64))[-1].astype(np.int64))
-            cuts = np.flatnonzero(np.diff((bigrams >> np.uint64(shift)).astype(np.int64), prepend=-1, append=-1))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                first = np.flatnonzero(np.diff(bigrams[a:b], prepend=_MASK + np.uint64(1)))
-                times = np.diff(first, append=b - a)
-                rows.append((int(bigrams[a] >> np.uint64(shift)), name, pack_sorted(bigrams[a:b][first]), pack(times), pack(doc[a:b]), None if a else ids.tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "batch", "keys", "n", "doc", "ids"])
-
-    def answer(frame: pd.DataFrame) -> pd.DataFrame:
-        model, known = contexts.value, vocabulary.value
-        own = frame["batch"].isna()
-        keys, n = np.zeros(1, np.uint64), np.zeros(1)
-        if own.any():
-            keys, n = unpack_sorted(frame.loc[own, "keys"].iloc[0]), unpack(frame.loc[own, "n"].iloc[0]).astype(np.float64)
-        out = []
-        for row in frame[~own].itertuples(index=False):
-            asked, times, doc = unpack_sorted(row.keys), unpack(row.n).astype(np.int64), unpack(row.doc).astype(np.int64)
-            context, word = contexts_and_words(asked)
-            place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-            count = np.where(keys[place] == asked, n[place], 0)
-            seen = count * discounts[np.minimum(count, DISCOUNTED + 1).astype(int)] * model["scale"][context] / np.maximum(model["n"][context], 1)
-            chance = np.where(count > 0, seen, model["backoff"][context] * known.share[word])
-            sums = np.bincount(doc, np.repeat(np.log10(np.maximum(chance, 1e-300)), times))
-            there = np.flatnonzero(sums)
-            out.append((int(row.batch), row.ids, pack(there), sums[there].tobytes()))
-        return pd.DataFrame(out, columns=["batch", "ids", "doc", "sums"])
-
-    def total(frame: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(frame["ids"].dropna().iloc[0], np.int64)
-        sums = np.zeros(len(ids))
-        for doc, part in zip(frame["doc"], frame["sums"]):
-            sums[unpack(doc).astype(np.int64)] += np.frombuffer(part, np.float64)
-        return pd.DataFrame({"doc_id": ids, "score": sums})
-
-    asked = docs.select("doc_id", "text").mapInPandas(ask, "part long, batch long, keys binary, n binary, doc binary, ids binary")
-    empty = F.lit(None).cast("binary")
-    counted = table.select("part", F.lit(None).cast("long").alias("batch"), "keys", "n", empty.alias("doc"), empty.alias("ids"))
-    answers = asked.unionByName(counted).groupBy("part").applyInPandas(answer, "batch long, ids binary, doc binary, sums binary")
-    return answers.groupBy("batch").applyInPandas(total, "doc_id long, score double")
-
-
-def _word_scores(docs: DataFrame, counts: DataFrame, vocabulary) -> DataFrame:
-    """Per document: its tokens, those known from training, their smoothed unigram score, and the
-    log10 probability of each rare word within its class."""
-    v = vocabulary.value
-    least = int(v.counts.min()) if len(v.counts) else 1 << 62
-    base, rare_base = v.total + 0.5 * (v.types + 1), v.rare_total + 0.5 * (v.rare_types + 1)
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = vocabulary.value
-        logs = np.append(np.log10((known.counts + 0.5) / base), 0.0)
-        for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64)
-            for a, b in chunks(texts):
-                words, begins = tokens(texts[a:b])
-                place = known.places(words)
-                rare = place == known.rare
-                doc = np.repeat(ids[a:b], np.diff(begins))
-                n = np.diff(begins)
-                sums = {"n_known": np.add.reduceat(~rare, begins[:-1], dtype=np.int64), "base": np.add.reduceat(logs[place], begins[:-1])}
-                yield pd.DataFrame({"doc_id": ids[a:b], "word": pd.array([None] * (b - a), "Int64"), "n_tokens": n} | sums)
-                yield pd.DataFrame({"doc_id": doc[rare], "word": words[rare].view(np.int64), "n_tokens": 0, "n_known": 0, "base": 0.0})
-
-    found = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, word long, n_tokens long, n_known long, base double")
-    rare = counts.where(F.col("n") < least)
-    each = found.where("word IS NOT NULL").groupBy("doc_id", "word").agg(F.count("*").alias("times")).join(rare, "word", "left")
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    zero = F.lit(0).cast("long")
-    rare_rows = each.select(
-        "doc_id", zero.alias("n_tokens"), F.when(n > 0, times).otherwise(zero).alias("n_known"),
-        (times * F.log10((n + 0.5) / base)).alias("base"), (times * F.log10((n + 0.5) / rare_base)).alias("score"),
-    )
-    return found.where("word IS NULL").select("doc_id", "n_tokens", "n_known", "base", F.lit(0.0).alias("score")).unionByName(rare_rows)
-
-
-def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """Scores every text with a model learned from the rows where ``train`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end mark), ``n_known`` (tokens seen in
@@ -275,30 +274,35 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     both log10 probabilities of the whole text.  Null texts are empty.  Rows that share an id
     are scored as parts of one document; rows with a null id are left out.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), train.alias("train")
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train")
+    )
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    batches = stored(texts.mapInPandas(_batches(parts), _BATCH), "batches")
+    own = batches.where("part IS NULL").drop("n", "times")
+    words = batches.where("part IS NOT NULL").select("part", "batch", "words", "n", "times").groupBy("part").applyInPandas(_count_words(parts), _WORDS)
+    asked = words.unionByName(own, allowMissingColumns=True).groupBy("batch").applyInPandas(_ask_bigrams(parts), _BIGRAMS)
+    answers = stored(asked.groupBy("part").applyInPandas(_count_bigrams, _ANSWERS), "answers")
+
+    total, types, singles = answers.agg(*[F.coalesce(F.sum(F.col("stats")[i]), F.lit(0)) for i in range(3)]).first()
+    few = answers.agg(*[F.coalesce(F.sum(F.col("few")[i]), F.lit(0)) for i in range(DISCOUNTED + 1)]).first()
+    shared = answers.select(F.explode("shared").alias("s")).groupBy(F.col("s")[0]).agg(*[F.sum(F.col("s")[i]) for i in range(1, DISCOUNTED + 3)]).collect()
+    model = spark.sparkContext.broadcast(Model(total, types, singles, good_turing_discounts(list(few)), {r[0]: list(r[1:]) for r in shared}))
+
+    told = answers.where("batch >= 0").select("part", "batch", "found", "sums", "runs", "known", "logs", "hot")
+    scored = told.unionByName(own.drop("learned"), allowMissingColumns=True).groupBy("batch").applyInPandas(
+        _sum_documents(model, parts), "doc_id long, n_tokens long, n_known long, base double, score double"
     )
-    learned = texts.where("train")
-    counts = word_counts(learned).checkpoint()
-    vocabulary = spark.sparkContext.broadcast(_vocabulary(counts, frequent_words))
-    v = vocabulary.value
-    shift = 2 * _BITS - (v.total // PART_TOKENS).bit_length()
-    table = _bigram_counts(learned.select("text"), vocabulary, shift).checkpoint()
-    few = table.select(F.posexplode("few")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").collect()
-    discounts = good_turing_discounts([r["n"] for r in few] or [0] * (DISCOUNTED + 1))
-    contexts = spark.sparkContext.broadcast(_contexts(table, vocabulary, discounts))
-
-    words = _word_scores(texts, counts, vocabulary)
-    pairs = _bigram_scores(texts, table, vocabulary, contexts, discounts, shift)
-    zero = F.lit(0).cast("long")
-    pairs = pairs.select("doc_id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score")
     return (
-        words.unionByName(pairs)
-        .groupBy("doc_id")
+        scored.groupBy("doc_id")
         .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
-        .select("doc_id", "n_tokens", "n_known", F.lit(v.total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
+        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
     )
 
 

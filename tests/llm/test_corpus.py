@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -213,7 +214,7 @@ def test_severity_on_held_out_texts(spark):
 def test_language_model_counts_are_exact(spark, odd_documents):
     docs = odd_documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     train = ~language_model.held_out(F.col("doc_id"))
-    got = {r.doc_id: r for r in language_model.score_texts(docs, train, frequent_words=30).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(docs, train).collect()}
     texts = {r.doc_id: [*(r.text or "").lower().split(), None] for r in docs.collect()}
     learned = [w for r in docs.where(train).collect() for w in texts[r.doc_id]]
     count, total, kinds = pd.Series([str(w) for w in learned]).value_counts(), len(learned), len(set(learned))
@@ -223,21 +224,41 @@ def test_language_model_counts_are_exact(spark, odd_documents):
         assert got[i].base_score == pytest.approx(sum(math.log10((x + 0.5) / (total + 0.5 * (kinds + 1))) for x in n))
 
 
-def test_contexts_sum_to_one(spark, odd_documents):
-    texts = odd_documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = language_model.word_counts(texts)
-    for most in (30, 10_000):
-        v = language_model._vocabulary(counts, most)
-        shared = spark.sparkContext.broadcast(v)
-        table = language_model._bigram_counts(texts, shared, 38)
-        discounts = language_model.good_turing_discounts([40, 20, 10, 6, 4, 3])
-        contexts = language_model._contexts(table, shared, discounts)
-        chance = np.outer(contexts["backoff"], v.share)
-        for row in table.collect():
-            before, word = language_model.contexts_and_words(language_model.unpack_sorted(row["keys"]))
-            n = language_model.unpack(row["n"]).astype(float)
-            chance[before, word] = n * discounts[np.minimum(n, 6).astype(int)] * contexts["scale"][before] / contexts["n"][before]
-        assert np.allclose(chance.sum(axis=1), 1)
+def katz(texts: list[list], train: list[list]) -> tuple[list[float], list[float]]:
+    """Scores of ``texts`` by a plain bigram model, and what each context's probabilities sum to."""
+    words = Counter(w for t in train for w in t)
+    pairs = Counter(p for t in train for p in zip(["<start>", *t], t))
+    total, d = sum(words.values()), language_model.good_turing_discounts([sum(n == r for n in pairs.values()) for r in range(1, 7)])
+    unseen = min(0.5, max(sum(n == 1 for n in words.values()), 1) / (total + 1))
+    share = {w: n / total * (1 - unseen) for w, n in words.items()}
+    after = defaultdict(dict)
+    for (c, w), n in pairs.items():
+        after[c][w] = n
+    backoff, chance = {}, {}
+    for c, found in after.items():
+        count, kept = sum(found.values()), sum(n * d[min(n, 6)] for n in found.values())
+        factor = 1 if kept < count * (1 - 1e-9) else count / (count + 1)
+        chance |= {(c, w): n * d[min(n, 6)] * factor / count for w, n in found.items()}
+        backoff[c] = (1 - factor * kept / count) / (1 - sum(share[w] for w in found))
+    sums = [sum(chance.get((c, w), backoff[c] * share[w]) for w in words) + backoff[c] * unseen for c in after]
+    scores = [sum(math.log10(chance.get((c, w)) or backoff.get(c, 1) * share.get(w, unseen)) for c, w in zip(["<start>", *t], t)) for t in texts]
+    return scores, sums
+
+
+@pytest.mark.parametrize("hot", [10**6, 50])
+def test_every_word_has_its_own_bigrams(spark, odd_documents, monkeypatch, hot):
+    monkeypatch.setattr(language_model, "HOT_TIMES", hot)
+    monkeypatch.setattr(language_model, "BATCH_CHARS", 3000)
+    monkeypatch.setattr(language_model, "PART_BYTES", 50_000)
+    rare = spark.createDataFrame([(1000 + i, f"rare{i % 50} follows{i % 50} " * 3 + f"once{i}") for i in range(200)], "doc_id long, text string")
+    docs = odd_documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "text").unionByName(rare)
+    held = language_model.held_out(F.col("doc_id"))
+    rows = docs.withColumn("held", held).collect()
+    texts = [[*(r.text or "").lower().split(), None] for r in rows]
+    want, sums = katz(texts, [t for t, r in zip(texts, rows) if not r.held])
+    assert np.allclose(sums, 1)
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, ~held).collect()}
+    assert [got[r.doc_id] for r in rows] == pytest.approx(want)
 
 
 def test_linked_sets_like_all_pairs():
