@@ -129,41 +129,52 @@ def _join_node(ids: np.ndarray, sketches: np.ndarray, node: int, least: int, dep
 
 
 def _node_links(least: int):
-    def links_of(node, ids, sketches) -> tuple[list, list]:
+    def links_of(node, ids, sketches) -> list[tuple[int, int]]:
         matrix = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), POSITIONS)
         return _join_node(np.asarray(ids), matrix, np.int64(node).astype(np.uint64), least)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, ids, sketches, limit = None, [], [], NODE_ROWS
+        key, ids, sketches = None, [], []
         for batch in batches:
-            out, nodes = [], batch["node"].to_numpy()
+            out, keys = [], batch[["node", "p", "q"]].to_numpy()
             all_ids, all_sketches = batch["id"].to_numpy(), batch["sketch"].to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(nodes)) + 1, [len(nodes)]])
+            cuts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]])
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 if a == b:
                     continue
-                if nodes[a] != key:
+                if (here := tuple(keys[a].tolist())) != key:
                     if len(ids) > 1:
-                        out += links_of(key, ids, sketches)
-                    key, ids, sketches, limit = nodes[a], [], [], NODE_ROWS
+                        out += links_of(key[0], ids, sketches)
+                    key, ids, sketches = here, [], []
                 ids.extend(all_ids[a:b])
                 sketches.extend(all_sketches[a:b])
-                if len(ids) >= limit:
-                    # A huge node is joined part by part; members not linked away carry on.
-                    found = links_of(key, ids, sketches)
-                    out += found
-                    gone = {j for _, j in found}
-                    kept = [(i, s) for i, s in zip(ids, sketches) if i not in gone]
-                    ids, sketches = [i for i, _ in kept], [s for _, s in kept]
-                    limit = max(NODE_ROWS, 2 * len(ids))
             if out:
                 yield pd.DataFrame(out, columns=["a", "b"]).drop_duplicates()
-        if len(ids) > 1 and (out := links_of(key, ids, sketches)):
+        if len(ids) > 1 and (out := links_of(key[0], ids, sketches)):
             yield pd.DataFrame(out, columns=["a", "b"]).drop_duplicates()
 
     return run
 
 
+def _candidate_links(nodes: DataFrame, least: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all rows of a node whose sketches are near.
+
+    A node of more than ``NODE_ROWS`` rows is cut into parts by its ids, and every two parts are
+    compared in a task of their own: memory stays bounded and no member is left out.
+    """
+    large = nodes.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > NODE_ROWS)
+    parts = large.select("node", F.ceil(2 * F.col("n") / NODE_ROWS).alias("parts"))
+    dealt = (
+        nodes.join(F.broadcast(parts), "node", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")))
+        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select("node", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "id", "sketch")
+    )
+    keys = ["node", "p", "q"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_node_links(least), "a long, b long")
+
+
 def word_sets(size: int):
     """Gives the full shingle set of each text: runs of ``size`` blank-separated words, A-Z lower-cased, as 64-bit hashes."""
 
@@ -196,8 +207,7 @@ def group_near_documents(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     nodes = unique.select(F.explode("paths").alias("node"), F.col("doc_id").alias("id"), "sketch")
     deviation = (threshold * (1 - threshold) / POSITIONS) ** 0.5
-    near = nodes.repartition("node").sortWithinPartitions("node").mapInPandas(_node_links(int(POSITIONS * (threshold - 3 * deviation))), "a long, b long")
-    clusters = connected_components(near)
+    clusters = connected_components(_candidate_links(nodes, int(POSITIONS * (threshold - 3 * deviation))))
     members = known.join(clusters, F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).select(F.col("component").alias("cluster"), "id", "text")
     components = connected_components(exact_links(members, word_sets(shingle_words), threshold))
 

@@ -65,6 +65,13 @@ def test_near_documents_equal_all_pairs(odd_documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, c in want.items() if i == c} | {None}
 
 
+def test_large_nodes_link_gradually_changing_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_documents, "NODE_ROWS", 4)
+    rows = [(1, i, bytearray([1] * 8 * i + [0] * (64 - 8 * i))) for i in range(9)]
+    links = near_documents._candidate_links(spark.createDataFrame(rows, "node long, id long, sketch binary"), 50)
+    assert {r.id: r.component for r in connected_components(links).collect()} == dict.fromkeys(range(9), 0)
+
+
 def test_repeated_lines_equal_all_pairs(odd_documents):
     docs = odd_documents.where("doc_id < 300").dropDuplicates(["doc_id"])
     lines = {(r.doc_id, i): x for r in docs.collect() for i, x in enumerate(r.text.split("\n"))}
