@@ -26,7 +26,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one line of each group of near-equal lines; documents left without any text by that go."""
-    left = drop_repeated_lines(docs).where("lines_dropped = 0 OR trim(text) != ''")
+    left = drop_repeated_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
 
 

@@ -146,6 +146,12 @@ def test_mix_meets_the_target_of_a_tiny_source(spark):
     assert (abs(sources["taken"].sum() - sources["target"].first()) <= 0.02 * sources["target"].first()).all()
 
 
+def test_copied_paragraphs_leave_no_blank_document(spark):
+    text = "\n\n".join(f"paragraph {w} has words of its own about {w}" for w in ("rivers", "engines", "orchards", "glaciers"))
+    docs = spark.createDataFrame([(1, text, 1), (2, text, 1)], "doc_id long, text string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.drop_lines(spark, docs, "").collect()] == [1]
+
+
 def test_corpus_keeps_only_what_the_mix_takes(spark):
     rows = [(i, "w " * 50, "a" if i < 20 else "b") for i in range(300)] + [(400, "", "a"), (401, None, "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
