@@ -274,6 +274,17 @@ def test_every_word_has_its_own_bigrams(spark, odd_documents, monkeypatch, hot):
     assert [got[r.doc_id] for r in rows] == pytest.approx(want)
 
 
+def test_batches_with_equal_sums_stay_apart(spark):
+    docs = spark.createDataFrame([(i, f"a b c{i}") for i in (1, 4, 2, 3)], "doc_id long, text string").coalesce(1)
+    want, _ = katz(texts := [["a", "b", f"c{i}", None] for i in range(1, 5)], texts)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(True)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [got[i] for i in range(1, 5)] == pytest.approx(want)
+
+
 def test_linked_sets_like_all_pairs():
     draw = random.Random(3)
     for _ in range(60):
