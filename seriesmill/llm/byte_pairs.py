@@ -31,6 +31,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 NO_PAIR = np.int64(1 << 40)
 LONGEST_ROW = 256
 CHUNK_CHARS = 2_000_000
+CHUNK_IDS = 500_000
 REMEMBERED = 400_000
 
 
@@ -259,11 +260,14 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs.from_ranks(shared.value)
         for batch in batches:
-            lists = batch.column(1)
-            ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            packed = np.ascontiguousarray(ids.astype("<u4")).view(np.uint8)
-            yield pa.RecordBatch.from_arrays([*batch.columns, binary(*pairs.decode(ids, cuts)), binary(packed, 4 * cuts)], ["doc_id", "ids", "decoded", "packed"])
+            sizes = batch.column(1).value_lengths().fill_null(0).to_pylist()
+            for start, end in chunks(list(map(range, sizes)), CHUNK_IDS):
+                part = batch.slice(start, end - start)
+                ids = part.column(1).flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+                cuts = np.cumsum([0, *sizes[start:end]])
+                packed = np.ascontiguousarray(ids.astype("<u4")).view(np.uint8)
+                columns = [*part.columns, binary(*pairs.decode(ids, cuts)), binary(packed, 4 * cuts)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded", "packed"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary, packed binary")
