@@ -1,110 +1,39 @@
 """A persisted current-observations table with merge (upsert) semantics.
 
-The table keeps the latest loaded version of every ``(file_key, line_no)``.  It is
-stored as Parquet partitioned by a hash bucket of the file and stretch of lines.  A merge reads only the
-buckets the incoming rows touch (their ids, at most the bucket count, become a
-partition filter), reduces old and new rows together with
-:func:`seriesmill.operators.observations.latest_per_line`, stages the result and then
-overwrites just those bucket partitions.  Because the reduction keeps the greatest
-``loaded_at`` per key, merging is idempotent and order-free: replaying a batch after
-a failure, or merging batches in any order, yields the same table.
-
-A bucket holds whole stretches of a file's lines, so loading or revising a few files
-touches a few buckets and leaves all other files of the table as they are.  The bucket
-count is set when the table is created and recorded in the partition column's name
-(``bucket_of_<n>``); choose it so that a bucket stays cheap to rewrite.  How many files a
-bucket has follows from its size at each write.
+The table keeps the latest loaded version of every ``(file_key, line_no)`` as a
+:class:`~seriesmill.operators.change_log.ChangeLog`: a merge adds only the rows it brings.
+Because the greatest ``loaded_at`` per line counts, merging is idempotent and order-free:
+replaying a batch after a failure, or merging batches in any order, yields the same table.
 """
 
 from __future__ import annotations
 
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from seriesmill.operators.change_log import BATCH, ChangeLog
 from seriesmill.operators.observations import OBSERVATION_COLUMNS, latest_per_line
-from seriesmill.session import remove_own_folder, run_dir
 
-BUCKET_PREFIX = "bucket_of_"
-DEFAULT_BUCKETS = 64
-STRETCH_LINES = 1 << 16
+OBSERVATION_SCHEMA = (
+    "file_key string, line_no bigint, series_id string, year int, period string, "
+    "value double, footnote_codes string, loaded_at timestamp"
+)
 
 
 class CurrentTable:
-    """Current version of each file line, persisted under ``path``.
-
-    ``buckets`` may fix the partitioning of a new table; an existing table keeps the
-    count it was created with.
-    """
+    """Current version of each file line, persisted under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.requested_buckets = buckets
-
-    @staticmethod
-    def _bucket_column(stored: DataFrame) -> str:
-        return next(c for c in stored.columns if c.startswith(BUCKET_PREFIX))
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = ChangeLog(spark, path, OBSERVATION_SCHEMA, latest_version)
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema())
-        return stored.select(*OBSERVATION_COLUMNS)
-
-    def schema(self) -> str:
-        return (
-            "file_key string, line_no bigint, series_id string, year int, period string, "
-            "value double, footnote_codes string, loaded_at timestamp"
-        )
-
-    @staticmethod
-    def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
-        stretch = F.floor(F.col("line_no") / STRETCH_LINES)
-        return rows.withColumn(f"{BUCKET_PREFIX}{buckets}", F.pmod(F.xxhash64("file_key", stretch), F.lit(buckets)).cast("int"))
-
-    def _reduce(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Latest version per line, laid out by bucket.
-
-        Rebalancing writes a small bucket as one file and splits a large one over tasks.
-        """
-        bucket = f"{BUCKET_PREFIX}{buckets}"
-        bucketed = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets)
-        return latest_per_line(bucketed, placement=(bucket,)).hint("rebalance", bucket)
+        return self.log.read().select(*OBSERVATION_COLUMNS)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert rows: a later ``loaded_at`` replaces, an older one is ignored; no rows, no change."""
-        stored = self._stored()
-        if stored is None:
-            buckets = self.requested_buckets or DEFAULT_BUCKETS
-            out = self._reduce(rows, buckets)
-            out.write.mode("overwrite").partitionBy(f"{BUCKET_PREFIX}{buckets}").parquet(self.path)
-            return
-        bucket = self._bucket_column(stored)
-        buckets = int(bucket[len(BUCKET_PREFIX):])
-        if self.requested_buckets and self.requested_buckets != buckets:
-            raise ValueError(f"{self.path} has {buckets} buckets, not {self.requested_buckets}")
-        incoming = self._bucketed(rows.select(*OBSERVATION_COLUMNS), buckets)
-        # At most `buckets` small ints: a literal filter prunes the stored partitions.
-        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-        if not touched:
-            return
-        previous = stored.where(F.col(bucket).isin(touched)).select(*OBSERVATION_COLUMNS)
-        merged = self._reduce(previous.unionByName(rows.select(*OBSERVATION_COLUMNS)), buckets)
-        staging = run_dir(self.spark, "current-merge")
-        merged.write.mode("overwrite").partitionBy(bucket).parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(bucket)
-            .parquet(self.path)
-        )
-        remove_own_folder(staging)
+        if not rows.isEmpty():
+            self.log.append(latest_per_line(rows))
+
+
+def latest_version(rows: DataFrame) -> DataFrame:
+    """The latest loaded version of each line; the batch plays no part."""
+    return latest_per_line(rows).selectExpr("*", f"CAST(NULL AS BIGINT) AS {BATCH}")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill import tables
-from seriesmill.operators import catalogue, observations, series
+from seriesmill.operators import catalogue, history, observations, series
+from seriesmill.operators.current_table import CurrentTable
+from seriesmill.operators.history import ObservationHistory
+from seriesmill.session import run_dir
 
 
 def current_observations(spark: SparkSession, root: str) -> DataFrame:
     """The current table, built by merging the landed rows into an empty table."""
-    from seriesmill.operators.current_table import CurrentTable
-    from seriesmill.session import run_dir
-
     table = CurrentTable(spark, run_dir(spark, "current-observations"))
     table.merge(tables.observations(spark, root))
     return table.read()
@@ -25,6 +25,46 @@ SELECT file_key, line_no, series_id, year, period, value, footnote_codes, loaded
 """
 
 
+def observation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each file line with the time it was valid, from a persisted history table."""
+    table = ObservationHistory(spark, run_dir(spark, "observation-history"))
+    table.merge(tables.observations(spark, root))
+    return table.read()
+
+
+OBSERVATION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT file_key, line_no, loaded_at, series_id, year, period, value, footnote_codes FROM observations),
+o AS (SELECT *, lag(loaded_at) OVER w IS NULL OR lag(series_id) OVER w IS DISTINCT FROM series_id
+             OR lag(year) OVER w IS DISTINCT FROM year OR lag(period) OVER w IS DISTINCT FROM period
+             OR lag(value) OVER w IS DISTINCT FROM value OR lag(footnote_codes) OVER w IS DISTINCT FROM footnote_codes AS opens
+      FROM v WINDOW w AS (PARTITION BY file_key, line_no ORDER BY loaded_at))
+SELECT file_key, line_no, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY file_key, line_no ORDER BY loaded_at) AS valid_to,
+       series_id, year, period, value, footnote_codes
+FROM o WHERE opens
+"""
+
+
+def best_year_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each time a load changed a series' best year or its total, with the old and new figures."""
+    return history.best_year_restatements(observation_history(spark, root))
+
+
+# The report is computed anew at every load time and compared with the one before.
+BEST_YEAR_RESTATEMENTS_SQL = """
+WITH t AS (SELECT load, lag(load) OVER (ORDER BY load) AS before FROM (SELECT DISTINCT loaded_at AS load FROM observations)),
+v AS (SELECT DISTINCT file_key, line_no, loaded_at, trim(series_id, ' ') AS series_id, year, value FROM observations),
+h AS (SELECT *, lead(loaded_at) OVER (PARTITION BY file_key, line_no ORDER BY loaded_at) AS until FROM v),
+k AS (SELECT load, before, series_id, year, round(sum(value), 6) AS total
+      FROM t JOIN h ON loaded_at <= load AND (until IS NULL OR until > load) GROUP BY ALL),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY load, series_id
+        ORDER BY total DESC NULLS LAST, year DESC NULLS LAST) AS rn FROM k) WHERE rn = 1)
+SELECT n.series_id, n.load AS changed_at, o.year AS old_year, o.total AS old_value, n.year AS new_year, n.total AS new_value
+FROM r n JOIN r o ON o.series_id = n.series_id AND o.load = n.before
+WHERE o.year IS DISTINCT FROM n.year OR o.total IS DISTINCT FROM n.total
+"""
+
+
 def series_current_values(spark: SparkSession, root: str) -> DataFrame:
     return observations.series_current_values(tables.observations(spark, root))
 
@@ -96,8 +136,6 @@ FROM observations o GROUP BY file_key
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the rows that break the source format; return the quarantined rows."""
-    from seriesmill.session import run_dir
-
     path = f"{run_dir(spark, 'quarantine')}/observations"
     observations.quarantine(tables.observations(spark, root), path)
     return spark.read.parquet(path).select(*observations.ROW_KEY, "reasons")

@@ -16,7 +16,7 @@ from seriesmill.plans.landing import land_staged_files
 from seriesmill.plans.report_job import publish
 from seriesmill.plans.sync_job import mirror
 from seriesmill.session import run_dir
-from seriesmill.streaming.tables import read_if_exists
+from seriesmill.tables import read_if_exists
 
 
 class RefreshFailed(RuntimeError):

@@ -108,17 +108,21 @@ def delete_objects(deletes: DataFrame, target_root: str, batch_size: int = MAX_D
     return deletes.select("key").mapInPandas(run, OUTCOME_SCHEMA)
 
 
-def list_objects(target_root: str) -> list[str]:
-    """Keys under a target root (for checks on small targets)."""
+def folder_files(root: str) -> list[tuple[str, int]]:
+    """Key and size of every file under a folder, listed by the caller; none when it is absent."""
     from pyarrow import fs as pafs
 
-    filesystem, base = _open(target_root)
+    filesystem, base = _open(root)
     try:
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
     except FileNotFoundError:
         return []
-    return sorted(i.path[len(base) + 1 :] for i in infos if i.type == pafs.FileType.File)
+    return sorted((i.path[len(base) + 1 :], i.size) for i in infos if i.type == pafs.FileType.File)
+
 
+def list_objects(target_root: str) -> list[str]:
+    """Keys under a target root (for checks on small targets)."""
+    return [key for key, _ in folder_files(target_root)]
 
 
 def _walk(filesystem, base: str) -> list[str]:

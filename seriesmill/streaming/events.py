@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.operators.change_log import ChangeLog, newest_batch
 from seriesmill.operators.notifications import filter_object_events, records_of
-from seriesmill.session import remove_own_folder
-from seriesmill.streaming.tables import overwrite_partitions, upsert_partitions
 
 
 def _trigger(writer, available_now: bool):
@@ -26,51 +25,43 @@ def start_object_events(messages_stream: DataFrame, events_path: str, checkpoint
     return _trigger(writer, available_now).start()
 
 
-def start_unique_deliveries(
-    messages_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, buckets: int = 16
-):
+def _deliveries_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, "message_id string, sent_at timestamp, body string", newest_batch(["message_id"]))
+
+
+def start_unique_deliveries(messages_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Keep one row per message id: ``sent_at`` and ``body`` of its smallest ``receive_count``.
 
-    A later delivery may arrive first, so the earliest one seen is kept as state and replaces
-    the stored row when it changes.  Read the table with :func:`read_unique_deliveries`.
+    A later delivery may arrive first, so the earliest one seen is kept as state and added to
+    the table's change log when it changes.  Read the table with :func:`read_unique_deliveries`.
     """
+    log = _deliveries_log(messages_stream.sparkSession, out_path)
     first = messages_stream.groupBy("message_id").agg(F.min(F.struct("receive_count", "sent_at", "body")).alias("first"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("message_id"), F.lit(buckets)).cast("int")
-        changed = batch.select("message_id", "first.sent_at", "first.body", bucket.alias("_bucket")).persist()
-        try:
-            if not changed.isEmpty():
-                upsert_partitions(changed, out_path, ["message_id"], "_bucket", batch_id)
-        finally:
-            changed.unpersist()
+        log.append(batch.select("message_id", "first.sent_at", "first.body"), batch_id)
 
     writer = first.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def read_unique_deliveries(spark, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("message_id", "sent_at", "body")
+def read_unique_deliveries(spark: SparkSession, out_path: str) -> DataFrame:
+    return _deliveries_log(spark, out_path).read()
+
+
+def _hourly_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, "window_start timestamp, key string, n long", newest_batch(["window_start", "key"]))
 
 
-def start_hourly_event_counts(
-    messages_stream: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    buckets: int = 16,
-    keys_path: str | None = None,
-):
+def start_hourly_event_counts(messages_stream: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True):
     """Running count of created ``.json`` events and distinct keys per UTC hour of event time.
 
     A tumbling one-hour window per (window, key) count is streaming aggregation
     state with no watermark, so events arriving hours late still count.  Each
-    micro-batch's changed (window, key) counts replace their earlier values in the
-    ``keys_path`` table (partitioned by a hash bucket of the window start); every
-    touched bucket is then rolled up into ``window_start, events, keys`` rows that
-    replace the same bucket of the ``result_path`` table.
+    micro-batch adds its changed counts to a change log; :func:`read_hourly_counts`
+    rolls them up into hours.
     """
-    keys_path = keys_path or f"{result_path.rstrip('/')}_by_key"
+    log = _hourly_log(messages_stream.sparkSession, counts_path)
     events = filter_object_events(records_of(messages_stream.dropDuplicates(["message_id"]))).where(
         F.col("event_time").isNotNull()
     )
@@ -79,26 +70,7 @@ def start_hourly_event_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch is the output of a stateful aggregation: compute it once.
-        changed = batch.select(F.col("w.start").alias("window_start"), "key", "n").withColumn(
-            "_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")
-        ).persist()
-        try:
-            if changed.isEmpty():
-                return
-            staged = upsert_partitions(
-                changed, keys_path, ["window_start", "key"], "_bucket", batch_id, keep_staging=True
-            )
-            # A window lives in one bucket, so each touched bucket rolls up whole.
-            rolled = hourly_counts(batch.sparkSession.read.parquet(staged).drop("_bucket"))
-            overwrite_partitions(
-                rolled.withColumn("_bucket", F.pmod(F.xxhash64("window_start"), F.lit(buckets)).cast("int")),
-                result_path,
-                "_bucket",
-            )
-            remove_own_folder(staged)
-        finally:
-            changed.unpersist()
+        log.append(batch.select(F.col("w.start").alias("window_start"), "key", "n"), batch_id)
 
     writer = per_key.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -111,5 +83,5 @@ def hourly_counts(per_key_counts: DataFrame) -> DataFrame:
     )
 
 
-def read_hourly_counts(spark, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("window_start", "events", "keys")
+def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    return hourly_counts(_hourly_log(spark, counts_path).read())

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from seriesmill.operators.change_log import ChangeLog, newest_batch
 from seriesmill.operators.current_table import CurrentTable
 from seriesmill.operators.reports import best_of_totals
-from seriesmill.session import remove_own_folder
-from seriesmill.streaming.tables import overwrite_partitions, upsert_partitions
 
-DEFAULT_BUCKETS = 16
+REPORT_SCHEMA = "series_id string, year int, value double"
+NO_YEAR = 1 << 40
+PARTS = ("amount", "numbers", "nans")
+STATE = "years array<long>, amount array<double>, numbers array<long>, nans array<long>"
 
 
 def _trigger(writer, available_now: bool):
@@ -29,49 +36,58 @@ def start_current_observations(
     return _trigger(writer, available_now).start()
 
 
-def _series_bucket(buckets: int, col: str = "series_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per series and year of each Arrow batch, so that a large series travels as few rows."""
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by(["series_id", "year"], use_threads=False).aggregate([(p, "sum") for p in PARTS])
+        yield from sums.select(["series_id", "year", *[f"{p}_sum" for p in PARTS]]).rename_columns(["series_id", "year", *PARTS]).to_batches()
 
 
-def start_best_years(
-    rows_stream: DataFrame,
-    totals_path: str,
-    report_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
-):
+def _running_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds new sums to a series' yearly totals and returns all of its years."""
+    totals = {year: list(parts) for year, *parts in zip(*state.get)} if state.exists else {}
+    for batch in batches:
+        for year, *parts in zip(*(batch[c].tolist() for c in ("year", *PARTS))):
+            known = totals.setdefault(year, [0.0, 0, 0])
+            known[:] = [a + b for a, b in zip(known, parts)]
+    columns = [list(totals), *map(list, zip(*totals.values()))]
+    state.update(tuple(columns))
+    yield pd.DataFrame({"series_id": key[0], **dict(zip(("year", *PARTS), columns))})
+
+
+def best_years_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, REPORT_SCHEMA, newest_batch(["series_id"]))
+
+
+def start_best_years(rows_stream: DataFrame, report_path: str, checkpoint: str, available_now: bool = True):
     """Keep the best-years report current as observation rows stream in.
 
-    Running yearly totals per (series_id, year) are streaming aggregation state.
-    Each micro-batch's changed totals replace their earlier values in the totals
-    table; the report buckets holding a changed series are then recomputed from the
-    merged totals of those buckets and replace their earlier contents.  Both tables are partitioned by a hash
-    bucket of the series id, so a batch rewrites only the buckets it touches;
-    ``buckets`` is fixed for the life of the tables (size it so a bucket holds a few
-    hundred megabytes).
+    The running yearly totals of a series are keyed stream state.  A micro-batch appends the
+    best year of the series it touched to the report, a change log; see :func:`read_best_years`.
     """
-    totals = rows_stream.groupBy("series_id", "year").agg(F.sum("value").alias("total_value"))
+    log = best_years_log(rows_stream.sparkSession, report_path)
+    nan = F.coalesce(F.isnan("value"), F.lit(False))
+    rows = rows_stream.select(
+        "series_id",
+        F.coalesce(F.col("year").cast("long"), F.lit(NO_YEAR)).alias("year"),
+        F.when(F.col("value").isNull() | nan, 0.0).otherwise(F.col("value")).alias("amount"),
+        F.col("value").isNotNull().cast("long").alias("numbers"),
+        nan.cast("long").alias("nans"),
+    )
+    schema = "series_id string, year long, amount double, numbers long, nans long"
+    totals = rows.mapInArrow(_partial_sums, schema).groupBy("series_id").applyInPandasWithState(
+        _running_totals, schema, STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    total = F.when(F.col("nans") > 0, F.lit(float("nan"))).when(F.col("numbers") > 0, F.col("amount"))
+    year = F.when(F.col("year") != NO_YEAR, F.col("year").cast("int"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch is the output of a stateful aggregation: compute it once.
-        changed = batch.select("series_id", "year", "total_value").withColumn("_bucket", _series_bucket(buckets)).persist()
-        try:
-            if changed.isEmpty():
-                return
-            staged = upsert_partitions(
-                changed, totals_path, ["series_id", "year"], "_bucket", batch_id, keep_staging=True
-            )
-            # A series lives in one bucket, so the staged buckets hold every year of
-            # every touched series: their report buckets are recomputed whole.
-            touched = spark.read.parquet(staged)
-            best = best_of_totals(touched.drop("_bucket")).withColumn("_bucket", _series_bucket(buckets))
-            overwrite_partitions(best, report_path, "_bucket")
-            remove_own_folder(staged)
-        finally:
-            changed.unpersist()
+        log.append(best_of_totals(batch.select("series_id", year.alias("year"), total.alias("total_value"))), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
+
+def read_best_years(spark: SparkSession, report_path: str) -> DataFrame:
+    """``series_id, year, value`` of every series seen so far."""
+    return best_years_log(spark, report_path).read()

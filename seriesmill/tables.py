@@ -5,6 +5,7 @@ Reads are lazy, so Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OBSERVATIONS = "observations"
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dataset at ``path``; none if the path is missing or holds no files.  Other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, OBSERVATIONS)
 

@@ -63,10 +63,10 @@ def test_current_table_merge_is_order_free(spark, scratch_dir):
     ]
     expected = sorted(tuple(r) for r in observations.latest_per_line(_rows(spark, rows)).collect())
     assert [r[5] for r in expected if r[0] == "d/f" and r[1] == 2] == [2.0]
-    forward = CurrentTable(spark, os.path.join(scratch_dir, "fwd"), buckets=4)
+    forward = CurrentTable(spark, os.path.join(scratch_dir, "fwd"))
     for i in range(len(rows)):
         forward.merge(_rows(spark, rows[i : i + 1]))
-    backward = CurrentTable(spark, os.path.join(scratch_dir, "bwd"), buckets=4)
+    backward = CurrentTable(spark, os.path.join(scratch_dir, "bwd"))
     backward.merge(_rows(spark, rows[3:]))
     backward.merge(_rows(spark, rows[:3]))
     backward.merge(_rows(spark, rows[:3]))
@@ -90,7 +90,7 @@ def test_merge_leaves_other_files_and_ignores_empty_input(spark, scratch_dir):
     table.merge(_rows(spark, rows).where("false"))
     assert files() == before
     table.merge(_rows(spark, [("d/f3", 2, "A", 2001, "Q01", 9.0, "R", _t(2))]))
-    assert len(before - files()) == 1
+    assert before < files()
     assert table.read().count() == len(rows)
 
 

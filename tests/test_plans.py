@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from seriesmill.operators import reports
-from seriesmill.operators.current_table import CurrentTable
+from seriesmill.operators.current_table import latest_version
 from tests.conftest import data_root
 
 
@@ -35,9 +35,8 @@ def test_best_years_combines_before_each_exchange(spark, capsys):
     assert "ReadSchema: struct<series_id:string,year:int,value:double>" in plan
 
 
-def test_current_table_collapses_copies_before_shuffling(spark, capsys, scratch_dir):
-    table = CurrentTable(spark, os.path.join(scratch_dir, "t"), buckets=16)
-    plan = _plan(table._reduce(_observations(spark), 16), capsys)
+def test_current_table_collapses_copies_before_shuffling(spark, capsys):
+    plan = _plan(latest_version(_observations(spark)), capsys)
     lines = [line.strip() for line in plan.splitlines()]
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("partial_max" in line for line in lines[first_exchange + 1 :])

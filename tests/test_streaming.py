@@ -84,7 +84,7 @@ def test_result_log_once_per_key(spark, scratch_dir):
 def test_best_years_stream_equals_batch(spark, scratch_dir):
     schema = "series_id string, year int, period string, value double, footnote_codes string"
     inbox, ck = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "ck")
-    totals, report = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "report")
+    report = os.path.join(scratch_dir, "report")
     parts = [
         [("A", 2001, "Q01", 1.0, None), ("A", 2002, "Q01", 2.0, None), ("B", None, "Q01", 5.0, None)],
         [("A", 2001, "Q02", 1.0, None), ("B", 2003, "Q01", None, None), ("C ", 2000, "Q01", None, None)],
@@ -92,8 +92,8 @@ def test_best_years_stream_equals_batch(spark, scratch_dir):
     ]
     for part in parts:
         _append(spark, part, schema, inbox)
-        run_until_idle(observations.start_best_years(table_stream(spark, inbox, schema, 1), totals, report, ck, buckets=4))
-    got = sorted(tuple(r) for r in spark.read.parquet(report).select("series_id", "year", "value").collect())
+        run_until_idle(observations.start_best_years(table_stream(spark, inbox, schema, 1), report, ck))
+    got = sorted(tuple(r) for r in observations.read_best_years(spark, report).collect())
     everything = spark.createDataFrame([r for p in parts for r in p], schema)
     want = sorted(tuple(r) for r in reports.best_years(everything).collect())
     assert got == want == [("A", 2001, 2.5), ("B", 2003, 5.0), ("C ", 2000, None)]
@@ -104,9 +104,9 @@ def test_hourly_counts_keep_late_events(spark, scratch_dir):
     early = [("m1", T0, 1, _body("a.json")), ("m2", T0, 1, _body("b.json")), ("m3", T0, 1, _body("a.json", name="ObjectRemoved:Delete"))]
     late = [("m4", T0 + dt.timedelta(hours=9), 1, _body("a.json")), ("m1", T0 + dt.timedelta(hours=9), 2, _body("a.json"))]
     _append(spark, early, MESSAGES, inbox)
-    run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck, buckets=2))
+    run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck))
     _append(spark, late, MESSAGES, inbox)
-    run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck, buckets=2))
+    run_until_idle(events.start_hourly_event_counts(table_stream(spark, inbox, MESSAGES, 1), counts, ck))
     got = [tuple(r) for r in events.read_hourly_counts(spark, counts).collect()]
     assert got == [(dt.datetime(2026, 1, 1, 0, 0), 3, 2)]
 
