@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 from seriesmill.operators import notifications as note
 from seriesmill.operators import reports
+from seriesmill.sources.object_store import folder_files
 from seriesmill.streaming import consumer, events, observations, result_log
 from seriesmill.streaming.sources import run_until_idle, table_stream
 
@@ -49,7 +51,7 @@ def test_consumer_restart_and_redelivery(spark, scratch_dir):
     run_until_idle(start())
     run_until_idle(start())
     _append(spark, later, MESSAGES, inbox)
-    run_until_idle(start())
+    consumer.consume_available(start)
     got = {r.message_id: (r.status, r.error, r.content) for r in consumer.read_consumer_tables(spark, log, dead).collect()}
     assert got == {
         "m1": ("delivered", None, '{"x":1}'),
@@ -62,6 +64,33 @@ def test_consumer_restart_and_redelivery(spark, scratch_dir):
     assert batch == {k: v[0] for k, v in got.items()}
 
 
+def test_object_that_arrives_while_its_message_waits_is_delivered(spark, scratch_dir):
+    # Made-up messages; the object of m1 is written after the first attempt failed.
+    inbox, log, dead, ck, bucket = (os.path.join(scratch_dir, n) for n in ("inbox", "log", "dead", "ck", "bucket"))
+    _append(spark, [], OBJECTS, bucket)
+    _append(spark, [("m1", T0, 1, _body("d/r/1/a.json")), ("m2", T0, 1, _body("d/r/1/b.json"))], MESSAGES, inbox)
+    query = consumer.start_report_consumer(
+        table_stream(spark, inbox, MESSAGES), lambda: spark.read.schema(OBJECTS).parquet(bucket), log, dead, ck,
+        max_attempts=3, retry_delay_ms=6000, available_now=False, interval="1 second",
+    )
+
+    def rows_when(path, found):
+        for _ in range(240):
+            time.sleep(0.5)
+            rows = spark.read.parquet(path).collect() if folder_files(path) else []
+            if found(rows):
+                return rows
+        raise AssertionError(f"nothing in {path}")
+
+    try:
+        rows_when(f"{dead}_retries", lambda rows: len(rows) == 2)
+        _append(spark, [("d/r/1/a.json", bytearray(b"late"), T0, 4)], OBJECTS, bucket)
+        assert [(r.message_id, r.content) for r in rows_when(log, len)] == [("m1", "late")]
+        assert [(r.message_id, r.attempts) for r in rows_when(dead, len)] == [("m2", 3)]
+    finally:
+        query.stop()
+
+
 def test_result_log_once_per_key(spark, scratch_dir):
     schema = "key string, content binary, last_modified timestamp"
     inbox, ck, log = (os.path.join(scratch_dir, n) for n in ("inbox", "ck", "log"))
