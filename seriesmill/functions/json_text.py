@@ -13,11 +13,13 @@ def _col(c) -> Column:
 def is_json_object(text) -> Column:
     """True when the whole text is one JSON object (trailing whitespace allowed).
 
-    Wrapped in brackets the text must count as one array element, which rejects a second
-    value or other text after the object; the strict parse rejects single-quoted strings.
+    Put into an array the text must count as one element, alone and before another one.  That
+    rejects a second value or other text after the object, also text that closes the array
+    itself; the strict parse rejects single-quoted strings.
     """
     col = _col(text)
-    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    elements = lambda end: F.json_array_length(F.concat(F.lit("["), col, F.lit(end)))
+    alone = (elements("]") == 1) & (elements(",0]") == 2)
     strict = F.from_json(col, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
     return F.coalesce(F.json_object_keys(col).isNotNull() & alone & strict, F.lit(False))
 

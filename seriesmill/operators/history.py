@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.text import strip_blanks
 from seriesmill.operators.change_log import BATCH, ChangeLog
 from seriesmill.operators.observations import LINE_KEY, distinct_rows
+from seriesmill.session import ensure_checkpoint_dir
 
 VERSION_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 HISTORY_SCHEMA = (
@@ -109,8 +110,9 @@ def best_year_restatements(history: DataFrame) -> DataFrame:
     first, and the best at a load time is the best of the few blocks around it.  No task needs all
     rows of a series.
     """
-    totals = standing_totals(history)
-    loads = history.select(F.explode(F.array("valid_from", "valid_to")).alias("at")).where("at IS NOT NULL").distinct()
+    ensure_checkpoint_dir(history.sparkSession)
+    totals = standing_totals(history).checkpoint()
+    loads = totals.select(F.explode(F.array("since", "until")).alias("at")).where("at IS NOT NULL").distinct()
     order = loads.select("at", (F.row_number().over(Window.orderBy("at")) - 1).cast("long").alias("place"))  # one row per load
     levels = max(1, loads.count()).bit_length() + 1
     starts, ends = (order.select(F.col("at").alias(c), F.col("place").alias(p)) for c, p in (("since", "first"), ("until", "end")))

@@ -3,9 +3,9 @@
 Messages are delivered at least once: a message keeps its id across deliveries and
 all deliveries share one body.  A message names one object through the first record
 of its body; later records are ignored and the key is used verbatim.  Resolution
-is a join of messages to the result-file listing on ``key`` - both sides are
-shuffled on the key only, and adaptive execution splits a key that many messages
-name.  Bytes are validated and decoded in the JVM.
+first picks the objects that messages name, then joins their bytes on ``key``;
+adaptive execution splits a key that many messages name.  Bytes are validated and
+decoded in the JVM.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from seriesmill.session import ensure_checkpoint_dir
 # count before a failing message moves to the dead-letter table.
 REPORT_BUCKET = "report-output-store"
 MAX_ATTEMPTS = 5
+BROADCAST_KEYS = 200_000
 BAD_BODY, MISSING_OBJECT, BAD_UTF8 = "bad_body", "missing_object", "bad_utf8"
 DELIVERED, DEAD_LETTER = "delivered", "dead_letter"
 
@@ -71,18 +72,29 @@ def filter_object_events(records: DataFrame, suffix: str = ".json") -> DataFrame
     return records.where(F.col("event_name").startswith("ObjectCreated:") & F.col("key").endswith(suffix))
 
 
+def named_objects(objects: DataFrame, keys: DataFrame) -> DataFrame:
+    """The objects whose ``key`` is in ``keys``.
+
+    Up to ``BROADCAST_KEYS`` keys are sent to the scan, so the bytes of other objects are never
+    shuffled; more keys are joined as usual.
+    """
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return objects.join(F.broadcast(keys) if few else keys, "key", "left_semi")
+
+
 def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
     """Resolve each message row to its object: adds ``bucket, key, content, error``.
 
     error is 'bad_body' (not JSON, no first record, or bucket/key missing),
     'missing_object' (other bucket or no such key), 'bad_utf8', or null on success.
     """
-    texts = objects.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
     first = F.get(parse_records("body"), 0)
     parsed = messages.withColumns(
         {"bucket": first.getField("s3").getField("bucket").getField("name"),
          "key": first.getField("s3").getField("object").getField("key")}
     )
+    named = named_objects(objects, parsed.where(F.col("bucket") == bucket).select("key").distinct())
+    texts = named.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))
     joined = parsed.join(
         texts,
         (parsed["bucket"] == F.lit(bucket)) & (parsed["key"] == F.col("_obj_key")),
@@ -100,6 +112,13 @@ def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET
     ).drop("_obj_key", "_content")
 
 
+def _state_of(objects: DataFrame, keys: DataFrame) -> tuple:
+    """A digest of the named objects that changes when one of them appears, goes or is written again."""
+    told = [c for c in objects.columns if c != "content"] if "last_modified" in objects.columns else objects.columns
+    row = named_objects(objects.select(*told), keys).select(F.xxhash64(*told).alias("h")).agg(F.count("*"), F.sum(F.col("h").cast("decimal(20,0)"))).first()
+    return tuple(row)
+
+
 def resolve_deliveries(messages: DataFrame, objects: DataFrame) -> DataFrame:
     """Every delivery resolved: ``message_id, receive_count, bucket, key, content, error``."""
     return resolve(messages, objects).select("message_id", "receive_count", "bucket", "key", "content", "error")
@@ -117,8 +136,8 @@ def attempt_deliveries(
     retried until ``max_attempts`` are used and then dead-lettered.  A malformed
     body cannot change between attempts, so it uses its attempts without lookups.
     ``objects`` is the bucket, or a function that reads it: it is called before each
-    attempt, so that an object written in the meantime is found.  Retries look up
-    only the objects that failing messages name.
+    attempt, so that an object written in the meantime is found.  Retries look only at
+    the objects that failing messages name, and read their bytes only after a change.
     ``one_row_per_message`` skips the first-delivery reduction for input that
     already holds one row per message id (such as a de-duplicated stream).
     Returns ``message_id, body, bucket, key, content, error, attempts, dead_letter``.
@@ -129,11 +148,14 @@ def attempt_deliveries(
     current = resolve(firsts.select("message_id", "body"), look()).withColumn("attempts", F.lit(1)).checkpoint()
     parts = [current.where(F.col("error").isNull() | (F.col("error") == BAD_BODY))]
     failing = current.where(F.col("error").isin(MISSING_OBJECT, BAD_UTF8))
+    keys, state = failing.select("key").distinct(), None
     for attempt in range(2, max_attempts + 1):
-        if failing.isEmpty():
-            break
-        named = look().join(failing.select("key").distinct(), "key", "left_semi")
-        current = resolve(failing.select("message_id", "body"), named).withColumn("attempts", F.lit(attempt)).checkpoint()
+        found = look()
+        now = _state_of(found, keys)
+        if now == state:
+            continue  # nothing was written since the last attempt, so this one fails in the same way
+        state = now
+        current = resolve(failing.select("message_id", "body"), found).withColumn("attempts", F.lit(attempt)).checkpoint()
         parts.append(current.where(F.col("error").isNull()))
         failing = current.where(F.col("error").isNotNull())
     parts.append(failing)

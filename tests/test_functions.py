@@ -26,6 +26,12 @@ def test_json_validity(spark):
     assert _one(spark, texts, parses_as_json) == [True, False, True, True, True, False, False, False, True, True, False]
 
 
+def test_text_that_closes_an_array_is_not_json(spark):
+    # Made-up bodies that end an array around them.
+    texts = ['{"a":1}]', '{"a":1}] junk', '{"a":1}] [{"b":2}', '{"a":1},0] junk', '{"a":1},', '{"a":"]"}', ' {"a":[1,{"b":2}]} ']
+    assert _one(spark, texts, is_json_object) == [False] * 5 + [True] * 2
+
+
 def test_lenient_numbers(spark):
     texts = ["2013", " 2013 ", "2013.0", "300.9", "-5.7", "n/a", "1,234", "1e3", None, "99999999999", "true"]
     assert _one(spark, texts, lenient_int) == [2013, 2013, 2013, 300, -5, None, None, 1000, None, None, None]

@@ -170,3 +170,11 @@ def test_result_file_queries_follow_python_rules(spark):
         got_bad = {r.key: (r.problem, r.bad_lines) for r in plans.invalid_result_files(spark, root).collect()}
         assert got_bad == want_bad
         assert {tuple(r) for r in plans.result_file_records(spark, root).collect()} == want_records
+
+
+def test_bytes_of_objects_that_nobody_names_are_not_shuffled(spark, sf001, capsys):
+    plans.resolve_notifications(spark, sf001).explain("simple")
+    lines = [line.strip() for line in capsys.readouterr().out.splitlines()]
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "content" in line)
+    joined = next(i for i in range(scan, -1, -1) if "BroadcastHashJoin" in lines[i] and "LeftSemi" in lines[i])
+    assert not any("Exchange hashpartitioning" in line for line in lines[joined:scan])
