@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.functions.html import anchor_hrefs_udf
+from seriesmill.functions.html import anchor_hrefs_udf, texts_before_anchors_udf
 from seriesmill.functions.urls import authority, last_nonempty_segment, last_path_segment, resolve_url
 
+# Date, time and size as a directory listing shows them: 3/14/2026 9:05 AM 12345
+LISTED_STAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (AM|PM) ([0-9]+)\z"
+
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """``page_id, pos, href`` for every anchor start tag, in document order."""
@@ -73,6 +76,36 @@ def rename_downloads(plan: DataFrame, names: DataFrame) -> DataFrame:
     return plan.join(chosen, "url", "left").withColumn("key", key).select(plan.columns)
 
 
+def listed_stamps(pages: DataFrame) -> DataFrame:
+    """``page_id, pos, modified, size`` of the anchors that follow a directory listing's date and size.
+
+    The text before the anchor must be exactly month/day/year, hour:minute, AM or PM, and bytes,
+    with a date and time that exist; times are UTC.
+    """
+    texts = pages.select("page_id", F.posexplode(texts_before_anchors_udf("html")).alias("pos", "text"))
+    part = lambda n: F.regexp_extract("text", LISTED_STAMP, n).try_cast("int")
+    hour = F.when(part(4).between(1, 12), part(4) % 12 + F.when(F.regexp_extract("text", LISTED_STAMP, 6) == "PM", 12).otherwise(0))
+    modified = F.try_make_timestamp(part(3), part(1), part(2), hour, part(5), F.lit(0).cast("decimal(16,6)"), F.lit("UTC"))
+    size = F.regexp_extract("text", LISTED_STAMP, 7).try_cast("bigint")
+    return texts.where(F.col("text").rlike(LISTED_STAMP)).select("page_id", "pos", modified.alias("modified"), size.alias("size")).dropna()
+
+
+def plan_incremental_fetch(pages: DataFrame, staged: DataFrame) -> DataFrame:
+    """The planned downloads that are needed, with the reason: ``key, url, reason, modified, size``.
+
+    A file is fetched when it is new, when its last fetch failed, when the listing does not date it,
+    or when it changed since.  Listings leave out seconds, so a file counts as changed until a
+    minute after its date.
+    """
+    last = staged.select("key", (F.col("error").isNotNull() | F.col("content").isNull()).alias("failed"), "fetched_at")
+    planned = plan_downloads(pages).join(listed_stamps(pages), ["page_id", "pos"], "left").join(last, "key", "left")
+    reason = (
+        F.when(F.col("failed").isNull(), "new").when(F.col("failed"), "failed").when(F.col("modified").isNull(), "undated")
+        .when(F.col("fetched_at") < F.col("modified") + F.expr("INTERVAL 1 MINUTE"), "changed")
+    )
+    return planned.select("key", "url", reason.alias("reason"), "modified", "size").where("reason IS NOT NULL")
+
+
 def colliding_download_names(pages: DataFrame) -> DataFrame:
     """Object keys that two or more distinct URLs would write."""
     latest = latest_pages(pages)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.notification_body import event_time, parse_records
@@ -82,16 +82,24 @@ def named_objects(objects: DataFrame, keys: DataFrame) -> DataFrame:
     return objects.join(F.broadcast(keys) if few else keys, "key", "left_semi")
 
 
-def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
+def decoded_key(key: Column) -> Column:
+    """A key as the store encodes it in notifications, in plain text: '+' is a blank and %XX a byte
+    of UTF-8; other '%' stay."""
+    return F.url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
+
+
+def resolve(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET, read_key: Callable[[Column], Column] = lambda key: key) -> DataFrame:
     """Resolve each message row to its object: adds ``bucket, key, content, error``.
 
+    ``read_key`` turns the key that a message carries into the object's; it is taken verbatim otherwise.
+
     error is 'bad_body' (not JSON, no first record, or bucket/key missing),
     'missing_object' (other bucket or no such key), 'bad_utf8', or null on success.
     """
     first = F.get(parse_records("body"), 0)
     parsed = messages.withColumns(
         {"bucket": first.getField("s3").getField("bucket").getField("name"),
-         "key": first.getField("s3").getField("object").getField("key")}
+         "key": read_key(first.getField("s3").getField("object").getField("key"))}
     )
     named = named_objects(objects, parsed.where(F.col("bucket") == bucket).select("key").distinct())
     texts = named.select(F.col("key").alias("_obj_key"), F.col("content").alias("_content"))

@@ -39,6 +39,10 @@ def listing_changes(spark: SparkSession, root: str) -> DataFrame:
     return links.listing_changes(_pages(spark, root))
 
 
+def plan_incremental_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return links.plan_incremental_fetch(_pages(spark, root), tables.fetched_files(spark, root))
+
+
 def planned_not_staged(spark: SparkSession, root: str) -> DataFrame:
     return links.planned_not_staged(links.plan_downloads(_pages(spark, root)), tables.fetched_files(spark, root))
 

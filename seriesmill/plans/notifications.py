@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill import tables
 from seriesmill.operators import notifications as note
 from seriesmill.operators import result_files as results
+from seriesmill.operators.change_log import ChangeLog, newest_batch
 from seriesmill.session import run_dir
 
 
@@ -118,6 +119,41 @@ FROM ({_RESOLVE_SQL.format(source='(' + _FIRSTS_SQL + ')')})
 """
 
 
+def delivery_tables(spark: SparkSession, folder: str) -> tuple[ChangeLog, ChangeLog]:
+    """The log of delivered messages and the dead letters; a dead letter leaves its table by ``moved``."""
+    rule = newest_batch(["message_id"])
+    log = ChangeLog(spark, f"{folder}/log", "message_id string, key string, content string", rule)
+    return log, ChangeLog(spark, f"{folder}/dead_letters", "message_id string, body string, error string, moved boolean", rule)
+
+
+def redrive(log: ChangeLog, dead_letters: ChangeLog, objects: DataFrame, work: str) -> DataFrame:
+    """Try the dead letters once more with decoded keys; those that resolve move to the log.
+
+    They are written to the log before they leave the dead letters.  A run that was stopped in
+    between finds them again and replaces its own rows, so after the next run each message is in
+    one table.  Returns ``message_id, key, recovered, error, content`` of the letters tried.
+    """
+    letters = dead_letters.read().where("NOT moved")
+    tried = note.resolve(letters.select("message_id", "body"), objects, read_key=note.decoded_key)
+    tried.withColumn("key", F.when(F.col("error").isNull() | (F.col("error") != note.BAD_BODY), F.col("key"))).write.parquet(work)
+    tried = letters.sparkSession.read.parquet(work)
+    recovered = tried.where("error IS NULL")
+    log.append(recovered.select("message_id", "key", "content"))
+    dead_letters.append(recovered.select("message_id", "body", "error", F.lit(True).alias("moved")))
+    return tried.select("message_id", "key", F.col("error").isNull().alias("recovered"), "error", "content")
+
+
+def redrive_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the queue, then recover the messages that failed only because their keys are encoded."""
+    work = run_dir(spark, "redrive")
+    log, dead_letters = delivery_tables(spark, work)
+    note.attempt_deliveries(_messages(spark, root), lambda: _objects(spark, root)).write.parquet(f"{work}/attempts")
+    attempted = spark.read.parquet(f"{work}/attempts")
+    log.append(attempted.where("NOT dead_letter").select("message_id", "key", "content"))
+    dead_letters.append(attempted.where("dead_letter").select("message_id", "body", "error", F.lit(False).alias("moved")))
+    return redrive(log, dead_letters, _objects(spark, root), f"{work}/tried")
+
+
 def route_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Attempts per message; dead-lettered messages are written with their bodies."""
     work = run_dir(spark, "dead-letters")

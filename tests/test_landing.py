@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -28,6 +29,31 @@ def test_land_summary_matches_sql(spark, folder):
     assert_same_rows(spark_rows(landing.land_staged_series_files(spark, root)), duck_rows(root, landing.LAND_STAGED_SQL))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layout_matches_sql(spark, folder):
+    root = os.path.join(data_root(), folder)
+    assert_same_rows(spark_rows(landing.check_staged_layout(spark, root)), duck_rows(root, landing.CHECK_STAGED_LAYOUT_SQL))
+
+
+def test_rejected_files_do_not_land(spark, scratch_dir):
+    # Made-up files: good ones, a swapped column, a short line, no content, and bytes that are not UTF-8.
+    head = b"series_id\tyear\tperiod\tvalue\tfootnote_codes"
+    files = {
+        "good": head + b"\r\nA\t2013\tQ01\t1\t\r\n\r\n", "padded": b" series_id \tyear\t period\tvalue\tfootnote_codes \nB\t2013\tQ01\t1\t", "header": head,
+        "swapped": head.replace(b"year\tperiod", b"period\tyear") + b"\nC\tQ01\t2013\t1\t", "short": head + b"\nD\t2013\n\nE\t2013\tQ01\t1\t\n", "empty": b"", "bytes": b"\xff\n",
+    }
+    rows = [(f"d/d.data.{name}", bytearray(content), dt.datetime(2026, 1, 1)) for name, content in files.items()]
+    staged = spark.createDataFrame(rows, "key string, content binary, fetched_at timestamp")
+    existing = spark.createDataFrame([], "file_key string, loaded_at timestamp")
+    path = os.path.join(scratch_dir, "landed")
+    got = {r.key[9:]: tuple(r)[1:] for r in landing.land_accepted_files(spark, staged, existing, path).collect()}
+    assert got == {
+        "good": (True, 1, 0, True), "padded": (True, 1, 0, True), "header": (True, 0, 0, True), "swapped": (False, 1, 0, False),
+        "short": (True, 2, 1, False), "empty": (False, 0, 0, False), "bytes": (None, None, None, False),
+    }
+    assert {r.series_id for r in spark.read.parquet(path).collect()} == {"A", "B"}
+
+
 def test_permissive_fields(spark):
     # A made-up series file with deliberately malformed lines.
     content = (

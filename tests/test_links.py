@@ -179,3 +179,21 @@ def test_plan_queries_follow_python_rules(spark):
                 want_changes |= {(url, after.page_id, u, "added") for u in b - a}
                 want_changes |= {(url, after.page_id, u, "removed") for u in a - b}
         assert {tuple(r) for r in plans.listing_changes(spark, root).collect()} == want_changes
+
+
+def test_incremental_fetch_reasons(spark):
+    # A made-up listing with good, odd and missing stamps.
+    stamps = {
+        "new": "3/14/2026 9:05 AM 12345", "failed": "3/14/2026 12:05 AM 1", "fresh": " 3/14/2026\n9:04   AM\t7 ", "changed": "3/14/2026 12:00 PM 8",
+        "no_day": "2/30/2026 9:05 AM 9", "no_hour": "3/14/2026 13:05 AM 9", "words": "on 3/14/2026 9:05 AM 9", "two": "3/14/2026 9:05 AM 9 3/14/2026 9:05 AM 9",
+    }
+    html = "<pre>" + "<br>".join(f'{text} <a href="{name}">{name}</a>' for name, text in stamps.items()) + '<br>3/14/2026 9:05 AM 9 <!-- x --> <a href="cut">cut</a>'
+    at = lambda h, m: dt.datetime(2026, 3, 14, h, m)
+    pages = spark.createDataFrame([(1, "https://h.example.org/s/ds/", at(0, 0), html)], "page_id long, url string, fetched_at timestamp, html string")
+    staged = [(f"ds/{name}", None, bytearray(b"x"), at(9, 5)) for name in [*stamps, "cut"] if name not in ("new", "failed")]
+    staged += [("ds/failed", "HTTP 500", None, at(23, 0)), ("other/new", None, bytearray(b"x"), at(9, 5))]
+    plan = links.plan_incremental_fetch(pages, spark.createDataFrame(staged, "key string, error string, content binary, fetched_at timestamp"))
+    assert {r.key[3:]: (r.reason, r.modified, r.size) for r in plan.collect()} == {
+        "new": ("new", at(9, 5), 12345), "failed": ("failed", at(0, 5), 1), "changed": ("changed", at(12, 0), 8),
+        **dict.fromkeys(["no_day", "no_hour", "words", "two", "cut"], ("undated", None, None)),
+    }

@@ -178,3 +178,29 @@ def test_bytes_of_objects_that_nobody_names_are_not_shuffled(spark, sf001, capsy
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "content" in line)
     joined = next(i for i in range(scan, -1, -1) if "BroadcastHashJoin" in lines[i] and "LeftSemi" in lines[i])
     assert not any("Exchange hashpartitioning" in line for line in lines[joined:scan])
+
+
+def test_redrive_moves_each_message_once(spark, scratch_dir):
+    # Made-up messages whose keys are encoded; the run is stopped between its two writes and repeated.
+    objects = spark.createDataFrame([("a b.json", bytearray(b"1"), T0, 1), ("50%.json", bytearray(b""), T0, 0), ("\u00e9.json", bytearray(b"\xff"), T0, 1)], OBJECTS)
+    bodies = {"m1": _body("a+b.json"), "m2": _body("50%.json"), "m3": _body("%C3%A9.json"), "m4": _body("none+x.json"), "m5": "not json"}
+    log, dead = plans.delivery_tables(spark, scratch_dir)
+    dead.append(spark.createDataFrame([(i, b, "missing_object", False) for i, b in bodies.items()], "message_id string, body string, error string, moved boolean"))
+    letters = lambda: {r.message_id for r in dead.read().where("NOT moved").collect()}
+    write, dead.append = dead.append, lambda *_: (_ for _ in ()).throw(OSError("stopped"))
+    with pytest.raises(OSError):
+        plans.redrive(log, dead, objects, os.path.join(scratch_dir, "w1"))
+    dead.append = write
+    got = {r.message_id: tuple(r)[1:] for r in plans.redrive(log, dead, objects, os.path.join(scratch_dir, "w2")).collect()}
+    assert got == {
+        "m1": ("a b.json", True, None, "1"), "m2": ("50%.json", True, None, ""), "m3": ("\u00e9.json", False, "bad_utf8", None),
+        "m4": ("none x.json", False, "missing_object", None), "m5": (None, False, "bad_body", None),
+    }
+    assert sorted(r.message_id for r in log.read().collect()) == ["m1", "m2"] and letters() == {"m3", "m4", "m5"}
+    assert not any(r.recovered for r in plans.redrive(log, dead, objects, os.path.join(scratch_dir, "w3")).collect())
+
+
+def test_redrive_takes_all_dead_letters(spark, sf001):
+    got = {r.message_id: r.recovered for r in plans.redrive_dead_letters(spark, sf001).collect()}
+    assert got.keys() == {r[0] for r in duck_rows(sf001, f"SELECT message_id FROM ({plans.CONSUME_SQL}) WHERE status = 'dead_letter'")}
+    assert any(got.values()) and not all(got.values())
