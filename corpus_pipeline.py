@@ -6,13 +6,14 @@ columns; the last one drops what the mix leaves out and adds how many words it t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.decontamination import remove_contaminated
 from seriesmill.llm.mixing import plan_mix
 from seriesmill.llm.near_documents import drop_near_documents
 from seriesmill.llm.near_lines import drop_repeated_lines
+from seriesmill.llm.text import blank_word_count
 from seriesmill.llm.toxicity import REJECTED_FROM, grade_severity, labelled_severity, train_severity
 from seriesmill.session import run_dir
 from seriesmill.tables import read_table
@@ -42,9 +43,17 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the documents the weighted mix takes words of, and adds how many (``taken``): fewer
-    than ``size`` for a document taken in part, more for a repeated one."""
-    plan = plan_mix(docs).where("taken > 0").select(F.col("doc_id").alias("_doc"), "size", "source_size", "target", "taken")
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("_doc")
+    than ``size`` for a document taken in part, more for a repeated one.
+
+    Rows that share an id and a size, or have no id, are told apart by a number.  The added columns
+    replace columns of the same name.
+    """
+    added = ["size", "source_size", "target", "taken"]
+    number = F.row_number().over(Window.partitionBy("_doc", "_size").orderBy(F.lit(0)))
+    plan = plan_mix(docs).select(F.col("doc_id").alias("_doc"), F.col("size").alias("_size"), *added).withColumn("_number", number)
+    sized = docs.drop(*added).withColumns({"_doc": F.col("doc_id"), "_size": blank_word_count(F.col("text"))}).withColumn("_number", number)
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("_doc", "_size", "_number")]
+    return sized.alias("d").join(plan.where("taken > 0").alias("p"), same).select(*[f"d.{c}" for c in docs.columns if c not in added], *[f"p.{c}" for c in added])
 
 
 STAGES = [

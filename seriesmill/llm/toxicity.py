@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.licenses import words_of
 from seriesmill.llm.text import word_line
+from seriesmill.session import ensure_checkpoint_dir
 from seriesmill.tables import read_table
 
 TRAINING_DOCS = 10_000
-TRAINING_WORDS = 2_000
 LEAST_DEVIATIONS = 4.0
 REJECTED_FROM = 0.5
 OPENINGS = (4, 6)
@@ -89,20 +89,21 @@ def fit_ordinal(docs: np.ndarray, words: np.ndarray, n_words: int, grades: np.nd
     return weights, cuts
 
 
-def train_severity(graded: DataFrame, training_docs: int = TRAINING_DOCS, training_words: int = TRAINING_WORDS) -> SeverityModel:
-    """Fits the model on rows of ``text`` and whole-number ``grade``, larger being more severe.
+def train_severity(graded: DataFrame) -> SeverityModel:
+    """Fits the model on all rows of ``text`` and whole-number ``grade``, larger being more severe.
 
-    At most ``training_docs`` rows take part (those with the smallest text hashes) and the
-    ``training_words`` features whose rows differ most from the mean grade, by at least four
-    standard errors, which chance alone rarely reaches.  Rows with a null grade are left out; with fewer than two grades every text gets the only grade, or 0.
+    The rows must be few enough for one machine; see ``labelled_severity``.  Features are those whose
+    rows differ from the mean grade by at least four standard errors, which chance alone rarely
+    reaches.  Equal rows count once and rows with a null grade are left out; with fewer than two
+    grades every text gets the only grade, or 0.
     """
 
     def opening(n: int):
         return F.transform(F.filter("words", lambda w: F.char_length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
 
+    ensure_checkpoint_dir(graded.sparkSession)
     sample = (
         graded.where("grade IS NOT NULL").select(F.col("grade").cast("int").alias("grade"), word_line(F.col("text")).alias("line"))
-        .orderBy(F.xxhash64("line"), "line", "grade").limit(training_docs)
         .select("grade", F.array_distinct(F.split(F.rtrim("line"), " ")).alias("words"), F.xxhash64("line", "grade").alias("row"))
         .withColumn("words", F.array_distinct(F.concat("words", *[opening(n) for n in OPENINGS])))
         .dropDuplicates(["row"]).checkpoint()
@@ -116,7 +117,7 @@ def train_severity(graded: DataFrame, training_docs: int = TRAINING_DOCS, traini
     errors = F.abs(F.col("m") - mean) / spread * F.sqrt("n")
     telling = (
         pairs.groupBy("word").agg(F.count("*").alias("n"), F.avg("grade").alias("m")).where(F.col("n") >= 5)
-        .where(errors >= LEAST_DEVIATIONS).orderBy(errors.desc(), "word").limit(training_words)
+        .where(errors >= LEAST_DEVIATIONS)
     )
     table = pairs.join(telling.select("word"), "word").select("row", "word").toArrow().to_pandas()
     names, word = np.unique(table["word"].to_numpy(str), return_inverse=True)
@@ -136,11 +137,17 @@ def grade_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return docs.withColumn("severity", expected(F.col("text").cast("string")))
 
 
-def labelled_severity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows from labels: 0 for clean texts, 1 for toxic ones, 2 for toxic ones of low quality."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, 1 + F.coalesce((F.col("quality") == 0).cast("int"), F.lit(0)))
-    marks = labels.select(F.col("doc_id").alias("_doc"), grade.alias("grade")).where("grade IS NOT NULL")
-    return docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_doc")).select("text", "grade")
+def labelled_severity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """Training rows from labels: grade 0 for clean texts and 1 for toxic ones.
+
+    At most ``training_docs`` labels take part, those with the smallest hashes of their ids.  They are
+    chosen before any text is read and sent to the documents, so only their texts travel.
+    """
+    chosen = (
+        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(F.col("doc_id").alias("_doc"), F.col("toxic").cast("int").alias("grade"))
+        .orderBy(F.xxhash64("_doc"), "_doc", "grade").limit(training_docs)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc")).select("text", "grade")
 
 
 def document_severity(spark: SparkSession, root: str) -> DataFrame:

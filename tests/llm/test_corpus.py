@@ -160,6 +160,14 @@ def test_corpus_keeps_only_what_the_mix_takes(spark):
     assert {r.doc_id: r.taken for r in corpus_pipeline.mix_sources(spark, docs, "").collect()} == taken
 
 
+def test_mix_keeps_repeated_rows_apart(spark):
+    rows = [(1, "a b c", "x", 9)] * 3 + [(None, "d e", "x", 9)] * 4 + [(2, "f", "y", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    want = sorted((r.doc_id or 0, r.taken) for r in mixing.plan_mix(docs).collect() if r.taken)
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.taken) for r in got) == want and all(r["size"] == len(r.text.split()) for r in got)
+
+
 def test_apportionment_by_highest_quotients(spark):
     values = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
     got = mixing.apportion(spark.createDataFrame(list(values.items()), "name string, v double"), "v", F.lit(7), [], ["name"])
@@ -224,6 +232,19 @@ def test_severity_on_held_out_texts(spark):
     assert toxicity.train_severity(docs.where("false")).expected("rude") == 0
 
 
+def test_severity_from_labels(spark):
+    # Made-up labels: repeated and null ids, unknown and missing marks.
+    draw = random.Random(5)
+    texts = [(i, " ".join(draw.choices([f"word{n}" for n in range(200)], k=30) + ["vile"] * (i % 4 == 0)), "x") for i in range(800)]
+    docs = spark.createDataFrame([*texts, (None, "vile", "x"), (3, texts[3][1], "x"), (900, None, "x")], "doc_id long, text string, grade string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)] + [(None, 1), (700, None), (701, 7), (5, 0)], "doc_id long, toxic int")
+    chosen = toxicity.labelled_severity(docs, labels, 500)
+    assert 490 <= chosen.count() <= 502
+    model = toxicity.train_severity(chosen)
+    found = toxicity.grade_severity(docs.where("doc_id >= 600"), model).collect()
+    assert all((r.severity >= toxicity.REJECTED_FROM) == ("vile" in (r.text or "")) for r in found)
+
+
 def test_language_model_counts_are_exact(spark, odd_documents):
     docs = odd_documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     train = ~language_model.held_out(F.col("doc_id"))
