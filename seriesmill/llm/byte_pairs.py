@@ -30,8 +30,8 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 NO_PAIR = np.int64(1 << 40)
 LONGEST_ROW = 256
-CHUNK_CHARS = 2_000_000
-CHUNK_IDS = 500_000
+CHUNK_CHARS = 1_000_000
+CHUNK_IDS = 250_000
 REMEMBERED = 400_000
 
 
@@ -69,8 +69,30 @@ class KnownPieces:
         return self.ids[ragged(self.starts[pieces], self.sizes[pieces])], ends[np.cumsum([0, *map(len, texts)])]
 
 
-class BytePairs:
-    """A byte-pair vocabulary: bytes of every token, and which pairs merge into which token."""
+class Tokens:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, tokens: dict[bytes, int]) -> None:
+        self.sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        for token, i in tokens.items():
+            self.sizes[i] = len(token)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(sorted(tokens, key=tokens.get)), np.uint8)
+
+    def decode(self, ids: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all id lists in one array, and where each list's bytes begin.  Ids without a token give none."""
+        known = np.where((ids >= 0) & (ids < len(self.sizes)), ids, 0)
+        sizes = np.where(known == ids, self.sizes[known], 0)
+        return self.bytes[ragged(self.starts[known], sizes)], np.concatenate([[0], np.cumsum(sizes)])[cuts]
+
+
+def read_ranks(data: bytes) -> dict[bytes, int]:
+    """Tokens and their ids from lines of a base64 token and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if rank}
+
+
+class BytePairs(Tokens):
+    """A byte-pair vocabulary: also which pairs merge into which token."""
 
     def __init__(self, tokens: dict[bytes, int], pairs: np.ndarray, merged: np.ndarray, whole: bool) -> None:
         """``pairs``: rows of left id, right id and rank; ``merged``: the token of each rank;
@@ -78,19 +100,15 @@ class BytePairs:
         self.whole = tokens if whole else {}
         self.merged = merged
         self.of_byte = np.array([tokens[bytes([b])] for b in range(256)])
-        self.sizes = np.zeros(max(tokens.values()) + 1, np.int64)
-        for token, i in tokens.items():
-            self.sizes[i] = len(token)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bytes = np.frombuffer(b"".join(sorted(tokens, key=tokens.get)), np.uint8)
+        super().__init__(tokens)
         self._index(pairs[:, 0] << 32 | pairs[:, 1], pairs[:, 2])
         self.known = KnownPieces(self.encode_pieces)
 
     @classmethod
     @lru_cache(maxsize=4)
     def from_ranks(cls, data: bytes) -> BytePairs:
-        """From lines of a base64 token and its rank.  Two tokens merge if together they are a token."""
-        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if rank}
+        """From the lines of ``read_ranks``.  Two tokens merge if together they are a token."""
+        tokens = read_ranks(data)
         pairs = [
             (tokens[t[:i]], tokens[t[i:]], rank)
             for t, rank in tokens.items() for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens
@@ -217,12 +235,6 @@ class BytePairs:
         """Ids of all texts in one array, and where each text's ids begin (one more entry than texts)."""
         return self.known.encode([PATTERN.findall(t) for t in texts])
 
-    def decode(self, ids: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all id lists in one array, and where each list's bytes begin.  Ids without a token give none."""
-        known = np.where((ids >= 0) & (ids < len(self.sizes)), ids, 0)
-        sizes = np.where(known == ids, self.sizes[known], 0)
-        return self.bytes[ragged(self.starts[known], sizes)], np.concatenate([[0], np.cumsum(sizes)])[cuts]
-
 
 def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """(``doc_id``, ``ids`` array<int>) of every row of ``docs`` (``doc_id``, ``text``).
@@ -258,7 +270,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
         return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.from_ranks(shared.value)
+        tokens = Tokens(read_ranks(shared.value))
         for batch in batches:
             sizes = batch.column(1).value_lengths().fill_null(0).to_pylist()
             for start, end in chunks(list(map(range, sizes)), CHUNK_IDS):
@@ -266,7 +278,7 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
                 ids = part.column(1).flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
                 cuts = np.cumsum([0, *sizes[start:end]])
                 packed = np.ascontiguousarray(ids.astype("<u4")).view(np.uint8)
-                columns = [*part.columns, binary(*pairs.decode(ids, cuts)), binary(packed, 4 * cuts)]
+                columns = [*part.columns, binary(*tokens.decode(ids, cuts)), binary(packed, 4 * cuts)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded", "packed"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
