@@ -10,6 +10,7 @@ Spark retries leaves the same state.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,18 +46,28 @@ def safe_key(key: str | None) -> bool:
     return all(part not in ("", ".", "..") for part in key.split("/"))
 
 
+def _stored_hash(filesystem, path: str, chunk_size: int = 1 << 20) -> tuple[str, int]:
+    """Lower-case MD5 and size of a stored object, read in chunks."""
+    digest, size = hashlib.md5(), 0
+    with filesystem.open_input_stream(path) as source:
+        while chunk := source.read(chunk_size):
+            size += len(chunk)
+            digest.update(chunk)
+    return digest.hexdigest(), size
+
+
 def copy_objects(uploads: DataFrame, target_root: str) -> DataFrame:
     """Write each row's ``content`` to ``target_root/key``; one outcome row per key.
 
-    ``uploads`` has ``key, hash, content``.  Keys that would leave the root are
-    rejected without touching the target.
+    The outcome's hash is that of the bytes read back from the target.  Keys that would
+    leave the root are rejected without touching the target.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _open(target_root)
         for pdf in batches:
             out = []
-            for key, digest, content in zip(pdf["key"], pdf["hash"], pdf["content"]):
+            for key, content in zip(pdf["key"], pdf["content"]):
                 if not safe_key(key):
                     out.append((key, "rejected", None, None, "key leaves the target root"))
                     continue
@@ -66,12 +77,12 @@ def copy_objects(uploads: DataFrame, target_root: str) -> DataFrame:
                     filesystem.create_dir(parent, recursive=True)
                     with filesystem.open_output_stream(path) as sink:
                         sink.write(bytes(content) if content is not None else b"")
-                    out.append((key, "copied", digest, None, None))
+                    out.append((key, "copied", _stored_hash(filesystem, path)[0], None, None))
                 except Exception as exc:  # one failed copy must not stop the rest
                     out.append((key, "failed", None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["key", "action", "hash", "batch", "error"])
 
-    return uploads.select("key", "hash", "content").mapInPandas(run, OUTCOME_SCHEMA)
+    return uploads.select("key", "content").mapInPandas(run, OUTCOME_SCHEMA)
 
 
 def delete_objects(deletes: DataFrame, target_root: str, batch_size: int = MAX_DELETE_BATCH) -> DataFrame:
@@ -153,24 +164,13 @@ def content_manifest(spark, source_root: str, chunk_size: int = 1 << 20) -> Data
     listing = spark.createDataFrame(entries, "path string, is_dir boolean")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import hashlib
-
         filesystem_, base_ = _open(source_root)
         for pdf in batches:
             out = []
             for path, is_dir in zip(pdf["path"], pdf["is_dir"]):
                 files = _walk(filesystem_, path) if is_dir else [path]
                 for file_path in files:
-                    digest = hashlib.md5()
-                    size = 0
-                    with filesystem_.open_input_stream(file_path) as src:
-                        while True:
-                            chunk = src.read(chunk_size)
-                            if not chunk:
-                                break
-                            size += len(chunk)
-                            digest.update(chunk)
-                    out.append((file_path[len(base_) + 1 :], digest.hexdigest().lower(), size))
+                    out.append((file_path[len(base_) + 1 :], *_stored_hash(filesystem_, file_path, chunk_size)))
             yield pd.DataFrame(out, columns=["key", "hash", "size"])
 
     parts = max(1, min(len(entries), spark.sparkContext.defaultParallelism))
