@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,18 @@ def _batch_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as byte planes, as many as the largest needs, after a byte that tells how many."""
+    """Whole numbers as compressed byte planes, as many as the largest needs, after their number and size.
+
+    Most numbers are small counts, which the shuffle's own compression leaves far larger.
+    """
     width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
     planes = np.ascontiguousarray(numbers.astype(np.uint64)).view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + np.ascontiguousarray(planes).tobytes()
+    return bytes([width]) + planes.size.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes), codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    plain = pa.decompress(data[9:], decompressed_size=int.from_bytes(data[1:9], "little"), codec="zstd")
+    planes = np.frombuffer(plain, np.uint8).reshape(data[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, : data[0]] = planes.T
     return out.view(np.uint64).ravel()
