@@ -36,7 +36,7 @@ _HALF = np.uint64(32)
 _BATCH = "part long, batch long, words binary, n binary, times binary, ids binary, learned binary, sizes binary, tokens binary"
 _WORDS = "part long, batch long, word_ids binary, n binary, stats array<long>"
 _BIGRAMS = "part long, batch long, contexts binary, runs binary, word_ids binary, word_n binary, n binary, known binary, logs binary, hot binary, stats array<long>"
-_ANSWERS = "part long, batch long, found binary, sums binary, runs binary, known binary, logs binary, hot binary, stats array<long>, few array<long>, shared array<array<long>>"
+_ANSWERS = "part long, batch long, found binary, sums binary, known binary, logs binary, hot binary, stats array<long>, few array<long>, shared array<array<long>>"
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +69,15 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Ascending numbers by their steps, which are smaller."""
+    return pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
 def _joined(packed) -> np.ndarray:
     return np.concatenate([unpack(x) for x in packed])
 
@@ -95,8 +104,8 @@ def _batches(parts: int):
                 words, places = np.unique(found, return_inverse=True)
                 times, sizes = np.bincount(places), np.diff(begins)
                 n = np.bincount(places, np.repeat(train[a:b], sizes))
-                own = {"words": words.tobytes(), "ids": ids[a:b].tobytes(), "learned": pack(train[a:b]), "sizes": pack(sizes), "tokens": pack(places)}
-                rows = [{"part": p, "words": words[i:j].tobytes(), "n": pack(n[i:j]), "times": pack(times[i:j])} for p, i, j in _slices(_part(words, parts))]
+                own = {"words": pack_sorted(words), "ids": ids[a:b].tobytes(), "learned": pack(train[a:b]), "sizes": pack(sizes), "tokens": pack(places)}
+                rows = [{"part": p, "words": pack_sorted(words[i:j]), "n": pack(n[i:j]), "times": pack(times[i:j])} for p, i, j in _slices(_part(words, parts))]
                 yield _frame([{"batch": name} | row for row in (own, *rows)], _BATCH)
                 name += 1
 
@@ -115,7 +124,7 @@ def _count_words(parts: int):
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         part = int(frame["part"].iloc[0])
-        words = [np.frombuffer(w, np.uint64) for w in frame["words"]]
+        words = [unpack_sorted(w) for w in frame["words"]]
         _, place = np.unique(np.concatenate(words), return_inverse=True)
         n, times = (np.bincount(place, _joined(frame[c])).astype(np.int64) for c in ("n", "times"))
         number = ((np.arange(len(n)) + 1) * parts + part) * 2 + (times >= HOT_TIMES)
@@ -128,9 +137,10 @@ def _count_words(parts: int):
 
 
 def _bigrams(own, hot: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a batch: its different bigrams as places of context and word, which of them each token
-    ends, the order that sorts them by part, and their parts in that order."""
-    words, places, sizes = np.frombuffer(own.words, np.uint64), unpack(own.tokens), unpack(own.sizes).astype(np.int64)
+    """Of a batch: its different bigrams as places of context and word, with the number of its words
+    as the place of a text's start, which of them each token ends, the order that sorts them by
+    part, and their parts in that order."""
+    words, places, sizes = unpack_sorted(own.words), unpack(own.tokens), unpack(own.sizes).astype(np.int64)
     before = np.roll(places, 1)
     before[np.cumsum(sizes) - sizes] = len(words)
     pairs, which = np.unique((before << _HALF) | places, return_inverse=True)
@@ -191,8 +201,8 @@ def _count_bigrams(frame: pd.DataFrame) -> pd.DataFrame:
     found = np.where(seen[place], 2 * n[place] + 1, 2 * word_n.astype(np.int64))
     ends, run_ends = np.cumsum([r.sum() for r in runs])[:-1], np.cumsum([len(r) for r in runs])[:-1]
     rows = [
-        {"part": p, "batch": b, "found": pack(f), "sums": pack(sums[:, c].ravel()), "runs": r}
-        for p, b, r, f, c in zip(frame["part"], frame["batch"], frame["runs"], np.split(found, ends), np.split(context, run_ends))
+        {"part": p, "batch": b, "found": pack(f), "sums": pack(sums[:, c].ravel())}
+        for p, b, f, c in zip(frame["part"], frame["batch"], np.split(found, ends), np.split(context, run_ends))
     ]
     spread = np.flatnonzero(names & np.uint64(1))
     rows[0]["few"] = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
@@ -234,16 +244,16 @@ def _sum_documents(model, parts: int):
         kept = next(frame[frame["logs"].notna()].itertuples(index=False))
         answers, known = frame[frame["found"].notna()].sort_values("part"), model.value
         hot, numbers = unpack(kept.hot).astype(np.int64).reshape(2, -1)
-        pairs, which, order, _ = _bigrams(own, hot, parts)
-        runs = np.concatenate([unpack(r) for r in answers["runs"]]).astype(np.int64)
+        pairs, which, order, part = _bigrams(own, hot, parts)
+        context = (pairs[order] >> _HALF).astype(np.int64)
+        first = np.flatnonzero((np.diff(context, prepend=-1) != 0) | (np.diff(part.astype(np.int64), prepend=-1) != 0))
         sums = np.concatenate([unpack(s).astype(np.int64).reshape(DISCOUNTED + 2, -1) for s in answers["sums"]], axis=1)
-        context = (pairs[order] >> _HALF).astype(np.int64)[np.cumsum(runs) - runs]
-        size = len(own.words) // 8
-        for place, number in zip([*hot.tolist(), size], [*numbers.tolist(), START]):
-            if (at := context == place).any():
+        start = len(unpack(own.words))
+        for place, number in zip([*hot.tolist(), start], [*numbers.tolist(), START]):
+            if (at := context[first] == place).any():
                 sums[:, at] = np.array(known.shared[number])[:, None]
         chance = np.empty(len(pairs))
-        chance[order] = known.chances(_joined(answers["found"]).astype(np.int64), np.repeat(sums, runs, axis=1))
+        chance[order] = known.chances(_joined(answers["found"]).astype(np.int64), np.repeat(sums, np.diff(first, append=len(context)), axis=1))
         sizes = unpack(own.sizes).astype(np.int64)
         return pd.DataFrame({
             "doc_id": np.frombuffer(own.ids, np.int64), "n_tokens": sizes, "n_known": unpack(kept.known).astype(np.int64),
@@ -300,7 +310,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     shared = answers.select(F.explode("shared").alias("s")).groupBy(F.col("s")[0]).agg(*[F.sum(F.col("s")[i]) for i in range(1, DISCOUNTED + 3)]).collect()
     model = spark.sparkContext.broadcast(Model(total, types, singles, good_turing_discounts(list(few)), {r[0]: list(r[1:]) for r in shared}))
 
-    told = answers.where("batch >= 0").select("part", "batch", "found", "sums", "runs", "known", "logs", "hot")
+    told = answers.where("batch >= 0").select("part", "batch", "found", "sums", "known", "logs", "hot")
     scored = told.unionByName(own.drop("learned"), allowMissingColumns=True).groupBy("batch").applyInPandas(
         _sum_documents(model, parts), "doc_id long, n_tokens long, n_known long, base double, score double"
     )
