@@ -14,7 +14,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seriesmill.session import run_dir
 
 OUTCOME_SCHEMA = "key string, action string, hash string, batch bigint, error string"
 MAX_DELETE_BATCH = 1000
@@ -39,11 +42,28 @@ def _open(target_root: str):
     return filesystem, path.rstrip("/")
 
 
-def safe_key(key: str | None) -> bool:
-    """A key that stays inside the target root: relative, no empty, '.' or '..' segments."""
-    if not key or key.startswith("/") or "\\" in key:
-        return False
-    return all(part not in ("", ".", "..") for part in key.split("/"))
+def object_name(key: str | None) -> str | None:
+    """The path under the target root that holds a key; null for a key that leads above the root.
+
+    Keys are plain text to an object store, but a file system would take ``a/../b`` and ``b`` for the
+    same file.  So empty, ``.`` and ``..`` segments are written with percent signs, and a segment that
+    starts with one gets another; all other keys are their own path.
+    """
+    if not key:
+        return None
+    depth, names = 0, []
+    for part in key.split("/"):
+        depth += -1 if part == ".." else part not in ("", ".")
+        if depth < 0:
+            return None
+        names.append(f"%{part.replace('.', '2E')}" if part in ("", ".", "..") else f"%{part}" if part.startswith("%") else part)
+    return "/".join(names)
+
+
+def key_of(name: str) -> str:
+    """The key that a path under the target root holds."""
+    plain = {"%": "", "%2E": ".", "%2E2E": ".."}
+    return "/".join(plain.get(part, part[1:] if part.startswith("%") else part) for part in name.split("/"))
 
 
 def _stored_hash(filesystem, path: str, chunk_size: int = 1 << 20) -> tuple[str, int]:
@@ -68,10 +88,10 @@ def copy_objects(uploads: DataFrame, target_root: str) -> DataFrame:
         for pdf in batches:
             out = []
             for key, content in zip(pdf["key"], pdf["content"]):
-                if not safe_key(key):
+                if (name := object_name(key)) is None:
                     out.append((key, "rejected", None, None, "key leaves the target root"))
                     continue
-                path = f"{base}/{key}"
+                path = f"{base}/{name}"
                 try:
                     parent = path.rsplit("/", 1)[0]
                     filesystem.create_dir(parent, recursive=True)
@@ -104,10 +124,10 @@ def delete_objects(deletes: DataFrame, target_root: str, batch_size: int = MAX_D
                 batch_no += 1
                 out = []
                 for key in keys[start : start + size]:
-                    if not safe_key(key):
+                    if (name := object_name(key)) is None:
                         out.append((key, "rejected", None, batch_no, "key leaves the target root"))
                         continue
-                    path = f"{base}/{key}"
+                    path = f"{base}/{name}"
                     try:
                         if filesystem.get_file_info(path).type != pafs.FileType.NotFound:
                             filesystem.delete_file(path)
@@ -133,45 +153,54 @@ def folder_files(root: str) -> list[tuple[str, int]]:
 
 def list_objects(target_root: str) -> list[str]:
     """Keys under a target root (for checks on small targets)."""
-    return [key for key, _ in folder_files(target_root)]
+    return [key_of(name) for name, _ in folder_files(target_root)]
 
 
-def _walk(filesystem, base: str) -> list[str]:
+LISTED = "path string, size bigint, is_dir boolean"
+TASK_BYTES = 256 << 20
+
+
+def list_tree(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """``path, size`` of every file under a folder, listed by rounds: each round lists the folders
+    that the one before found, spread over all tasks.
+
+    So neither a deep tree nor one top-level folder with most of the files is walked by one task.
+    Rounds are written under ``work``; an absent folder gives no rows.
+    """
     from pyarrow import fs as pafs
 
-    infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    return [i.path for i in infos if i.type == pafs.FileType.File]
+    def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = _open(root)
+        for pdf in batches:
+            for folder in pdf["path"]:
+                found = filesystem.get_file_info(pafs.FileSelector(folder, recursive=False, allow_not_found=True))
+                rows = [(i.path, max(i.size or 0, 0), i.type == pafs.FileType.Directory) for i in found]
+                yield pd.DataFrame(rows, columns=["path", "size", "is_dir"]).astype({"size": "int64", "is_dir": "bool"})
+
+    folders, level = spark.createDataFrame([(_open(root)[1],)], "path string"), 0
+    while level == 0 or not folders.isEmpty():
+        spread = folders.repartition(1 if level == 0 else spark.sparkContext.defaultParallelism)
+        spread.mapInPandas(children, LISTED).write.parquet(f"{work}/level={level}")
+        folders = spark.read.schema(LISTED).parquet(f"{work}/level={level}").where("is_dir").select("path")
+        level += 1
+    return spark.read.schema(LISTED).parquet(*[f"{work}/level={n}" for n in range(level)]).where("NOT is_dir").select("path", "size")
 
 
-def content_manifest(spark, source_root: str, chunk_size: int = 1 << 20) -> DataFrame:
+def content_manifest(spark: SparkSession, source_root: str, chunk_size: int = 1 << 20) -> DataFrame:
     """``key, hash, size`` of every file under ``source_root``; empty when it is absent.
 
-    Unlike the binary-file source, this sees zero-byte files and names starting
-    with '_' or '.'.  The driver lists only the top-level entries; each task walks
-    its share of sub-folders and hashes files in chunks, so no file is held whole
-    in memory and the listing itself is spread over the cluster.
+    Unlike the binary-file source, this sees zero-byte files and names starting with '_' or '.'.
+    Files are dealt to tasks of about ``TASK_BYTES`` each wherever they lie in the tree, and hashed
+    in chunks, so no file is held whole in memory.
     """
-    from pyarrow import fs as pafs
-
-    filesystem, base = _open(source_root)
-    try:
-        top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
-    except FileNotFoundError:
-        top = []
-    entries = [(i.path, i.type == pafs.FileType.Directory) for i in top if i.type != pafs.FileType.NotFound]
-    if not entries:
-        return spark.createDataFrame([], "key string, hash string, size bigint")
-    listing = spark.createDataFrame(entries, "path string, is_dir boolean")
+    files = list_tree(spark, source_root, run_dir(spark, "listing"))
+    total = files.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem_, base_ = _open(source_root)
+        filesystem, base = _open(source_root)
         for pdf in batches:
-            out = []
-            for path, is_dir in zip(pdf["path"], pdf["is_dir"]):
-                files = _walk(filesystem_, path) if is_dir else [path]
-                for file_path in files:
-                    out.append((file_path[len(base_) + 1 :], *_stored_hash(filesystem_, file_path, chunk_size)))
-            yield pd.DataFrame(out, columns=["key", "hash", "size"])
-
-    parts = max(1, min(len(entries), spark.sparkContext.defaultParallelism))
-    return listing.repartition(parts).mapInPandas(run, "key string, hash string, size bigint")
+            rows = [(path[len(base) + 1 :], *_stored_hash(filesystem, path, chunk_size)) for path in pdf["path"]]
+            yield pd.DataFrame(rows, columns=["key", "hash", "size"])
+
+    parts = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    return files.select("path").repartition(parts).mapInPandas(run, "key string, hash string, size bigint")
