@@ -56,17 +56,9 @@ def main(argv: list[str] | None = None) -> None:
             f"{out}/log", f"{out}/dead_letters",
         ).groupBy("status").count().show()
     elif args.command == "refresh":
-        from seriesmill.plans.refresh_job import refresh
-
-        refresh(
-            spark,
-            tables.fetched_files(spark, args.root),
-            tables.bucket_listing(spark, args.root),
-            tables.observations(spark, args.root),
-            tables.population_docs(spark, args.root),
-            args.target,
-            args.out,
-        ).show(truncate=False)
+        from seriesmill.plans.refresh_job import daily_refresh
+
+        daily_refresh(spark, args.root, args.target, args.out).show(truncate=False)
     else:
         module_name, _, func_name = args.name.rpartition(".")
         module = importlib.import_module(f"seriesmill.plans.{module_name}")

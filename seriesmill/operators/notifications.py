@@ -256,3 +256,32 @@ def missing_result_objects(messages: DataFrame, objects: DataFrame, bucket: str
         .groupBy("bucket", "key")
         .agg(F.countDistinct("message_id").alias("messages"))
     )
+
+
+def result_file_delivery(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
+    """Per published .json file how many messages announced it and how many the consumer logged.
+
+    Any record of a message announces the file it names once decoded; the consumer looks only at the
+    first record and takes its key verbatim, so files whose names the store encodes are lost.  Only
+    keys and ids are shuffled; the files' bytes are checked where they lie.
+    """
+    records = first_deliveries(messages).select("message_id", F.posexplode(parse_records("body")).alias("pos", "r"))
+    raw = F.col("r.s3.object.key")
+    told = F.array(
+        F.struct(F.when(F.col("r.eventName").startswith("ObjectCreated:"), decoded_key(raw)).alias("key"), F.lit(True).alias("announces")),
+        F.struct(F.when(F.col("pos") == 0, raw).alias("key"), F.lit(False).alias("announces")),
+    )
+    mentions = records.where(F.col("r.s3.bucket.name") == bucket).select("message_id", F.inline(told)).where("key IS NOT NULL").distinct()
+    counts = mentions.groupBy("key").agg(F.count_if("announces").alias("announced"), F.count_if(~F.col("announces")).alias("named"))
+    readable = F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(True))
+    files = objects.where(F.col("key").endswith(".json")).select("key", readable.alias("readable"))
+    counted = files.join(counts, "key", "left").select(
+        "key",
+        F.coalesce("announced", F.lit(0)).cast("bigint").alias("announced"),
+        F.when(F.col("readable"), F.coalesce("named", F.lit(0))).otherwise(0).cast("bigint").alias("logged"),
+    )
+    outcome = (
+        F.when(F.col("logged") > 1, "repeated").when(F.col("logged") == 1, "logged")
+        .when(F.col("announced") > 0, "lost").otherwise("unannounced")
+    )
+    return counted.withColumn("outcome", outcome)

@@ -240,3 +240,19 @@ SELECT seg[1] AS dataset, seg[2] AS report, seg[3] AS day,
        CAST(coalesce(sum(size) FILTER (WHERE ends_with(key, '.json')), 0) AS BIGINT) AS bytes
 FROM s WHERE len(seg) >= 4 GROUP BY 1, 2, 3
 """
+
+
+def result_file_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Which published report files reached the consumer's log, once, repeatedly or never."""
+    return note.result_file_delivery(_messages(spark, root), _objects(spark, root))
+
+
+RESULT_FILE_DELIVERY_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+a AS (SELECT url_decode(replace(key, '+', ' ')) AS key, count(DISTINCT message_id) AS n FROM r
+      WHERE starts_with(event_name, 'ObjectCreated:') AND bucket = 'report-output-store' GROUP BY 1),
+l AS (SELECT key, count(DISTINCT message_id) AS n FROM ({CONSUME_SQL}) WHERE status = 'delivered' GROUP BY 1),
+c AS (SELECT f.key, coalesce(a.n, 0) AS announced, coalesce(l.n, 0) AS logged
+      FROM result_files f LEFT JOIN a ON a.key = f.key LEFT JOIN l ON l.key = f.key WHERE ends_with(f.key, '.json'))
+SELECT *, CASE WHEN logged > 1 THEN 'repeated' WHEN logged = 1 THEN 'logged' WHEN announced > 0 THEN 'lost' ELSE 'unannounced' END AS outcome FROM c
+"""

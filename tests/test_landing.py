@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.plans import landing, refresh_job
+from seriesmill.plans.links import plan_incremental_fetch
 from seriesmill.plans.report_job import read_published
 from seriesmill.sources.tsv import parse_staged_series
 from tests.conftest import data_root
@@ -89,14 +90,42 @@ def test_landing_twice_lands_nothing(spark, scratch_dir):
     assert spark.read.parquet(path).count() == n
 
 
-def test_refresh_runs_reports_after_mirror(spark, scratch_dir):
+def test_refresh_fetches_then_mirrors_then_reports(spark, scratch_dir):
     root = os.path.join(data_root(), "sf0.01")
-    out = refresh_job.daily_refresh(spark, root).collect()
-    steps = {r.step for r in out}
-    assert steps == {"sync", "land", "report"}
+    # Made up: every address answers with the same small series file.
+    out = refresh_job.daily_refresh(spark, root, opener=lambda url, timeout, headers: b"series_id\tyear\tperiod\tvalue\tfootnote_codes\n").collect()
+    assert {r.step for r in out} == {"fetch", "sync", "land", "report"}
+    assert sum(r.value for r in out if r.step == "fetch") == plan_incremental_fetch(spark, root).count() > 0
     assert {r.name for r in out if r.step == "report"} == {"population_mean_and_std", "best_years", "population_report"}
 
 
+def test_fetch_follows_the_listing(spark, scratch_dir):
+    # A made-up listing of local files: one unchanged, one changed, one new; a fourth is no longer listed.
+    web = os.path.join(scratch_dir, "web", "ts")
+    os.makedirs(web)
+    for name in ("same", "edited", "new"):
+        with open(os.path.join(web, name), "w") as fh:
+            fh.write(f"{name} today")
+    line = '{} 9:05 AM 12 <A HREF="{}">{}</A><br>'
+    html = "<pre>" + "".join(line.format(day, n, n) for day, n in (("1/1/2026", "same"), ("3/1/2026", "edited"), ("1/1/2026", "new")))
+    pages = spark.createDataFrame([(1, f"file://{web}/", html, dt.datetime(2026, 3, 2))], "page_id long, url string, html string, fetched_at timestamp")
+    old = [("ts", "ts/same"), ("ts", "ts/edited"), ("ts", "ts/gone"), ("other", "other/x")]
+    staged = spark.createDataFrame(
+        [(d, k, bytearray(b"before"), None, dt.datetime(2026, 2, 1)) for d, k in old],
+        "dataset string, key string, content binary, error string, fetched_at timestamp",
+    )
+    now, new = refresh_job.fetch_changes(spark, pages, staged, os.path.join(scratch_dir, "first"))
+    assert {r.key for r in new.collect()} == {"ts/edited", "ts/new"}
+    assert {r.key: bytes(r.content) for r in now.collect()} == {
+        "ts/same": b"before", "ts/edited": b"edited today", "ts/new": b"new today", "other/x": b"before",
+    }
+    again, none = refresh_job.fetch_changes(spark, pages, now, os.path.join(scratch_dir, "second"))
+    assert none.count() == 0 and again.count() == 4
+    os.rename(os.path.join(web, "new"), os.path.join(web, "moved"))
+    with pytest.raises(refresh_job.RefreshFailed, match="ts/new"):
+        refresh_job.fetch_changes(spark, pages, staged, os.path.join(scratch_dir, "third"))
+
+
 def test_refresh_stops_when_mirror_fails(spark, scratch_dir):
     root = os.path.join(data_root(), "sf0.01")
     staged = spark.read.parquet(f"{root}/fetched_files.parquet")

@@ -4,6 +4,7 @@ plain-Python rendering of the same rules."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from urllib.parse import urljoin, urlparse
 
@@ -11,7 +12,8 @@ from seriesmill.functions.html import anchor_hrefs
 from seriesmill.operators import links
 from seriesmill.plans import links as plans
 from seriesmill.operators.links import rename_downloads
-from seriesmill.sources.http import fetch_objects
+from seriesmill.sources.http import download_objects, fetch_objects, read_from
+from seriesmill.sources.object_store import list_objects
 from tests.conftest import data_root
 
 # A made-up directory listing page covering the link cases.
@@ -100,6 +102,30 @@ def test_fetch_objects_records_each_failure(spark, scratch_dir):
     assert got["d/bad"].error
 
 
+def test_downloads_stream_and_resume(spark, scratch_dir):
+    # Made up: the connection breaks after every chunk of a file that is several chunks long.
+    data = bytes(range(256)) * 40
+
+    def breaking(url, start, timeout, headers):
+        if url == "x:never":
+            raise ConnectionError("refused")
+        yield data[start : start + 4000]
+        if start + 4000 < len(data):
+            raise ConnectionError("cut off")
+
+    target = os.path.join(scratch_dir, "downloads")
+    plan = spark.createDataFrame([("d/long", "x:long"), ("d/never", "x:never"), ("../out", "x:long")], "key string, url string")
+    got = {r.key: r for r in download_objects(plan, target, reader=breaking).collect()}
+    assert (got["d/long"].hash, got["d/long"].size, got["d/long"].resumed) == (hashlib.md5(data).hexdigest(), len(data), 2)
+    assert "refused" in got["d/never"].error and got["../out"].error
+    assert list_objects(target) == ["d/long"]
+    with open(os.path.join(target, "d/long"), "rb") as fh:
+        assert fh.read() == data
+    copy = spark.createDataFrame([("copy", f"file://{target}/d/long")], "key string, url string")
+    assert download_objects(copy, target).first().hash == hashlib.md5(data).hexdigest()
+    assert b"".join(read_from(f"file://{target}/copy", 10_000, 5, {})) == data[10_000:]
+
+
 def test_requests_carry_parameters_headers_and_chosen_names(spark):
     # Made-up requests; the opener answers with what it was asked.
     plan = spark.createDataFrame(

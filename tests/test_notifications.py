@@ -25,6 +25,7 @@ CASES = [
     (plans.notification_lag, plans.NOTIFICATION_LAG_SQL),
     (plans.missing_result_objects, plans.MISSING_RESULT_OBJECTS_SQL),
     (plans.result_files_per_day, plans.RESULT_FILES_PER_DAY_SQL),
+    (plans.result_file_delivery, plans.RESULT_FILE_DELIVERY_SQL),
 ]
 
 
