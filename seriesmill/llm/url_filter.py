@@ -88,12 +88,16 @@ class UrlFilter:
         self.model, self.suffixes, self.blocked_share = model, suffixes, blocked_share
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """Adds ``block_probability`` to rows with a ``url`` column; all rows come back."""
+        """Adds ``block_probability`` to rows with a ``url`` column; all rows come back.
+
+        Other columns may have any names: they stay apart from the features.
+        """
         from pyspark.ml.functions import vector_to_array
 
-        ready = _assembled(lexical_features(urls), self.suffixes, self.blocked_share)
+        rows = urls.select("url", F.struct(*urls.columns).alias("_row"))
+        ready = _assembled(lexical_features(rows), self.suffixes, self.blocked_share)
         scored = self.model.transform(ready).withColumn("block_probability", vector_to_array("probability")[1])
-        return scored.select(*urls.columns, "block_probability")
+        return scored.select("_row.*", "block_probability")
 
 
 def _assembled(rows: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
@@ -129,10 +133,10 @@ def judge_urls(urls: DataFrame, rules=RULES, threshold: float = 0.5) -> DataFram
     """Adds ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to rows with a ``url``.
 
     A fitting rule decides; its verdicts also label the URLs that the trees learn from, and the
-    trees decide the rest.  Without both kinds of verdict among the rules' URLs the rest is allowed.
+    trees decide the rest.  Columns of these names are replaced, whatever else the table holds stays.  Without both kinds of verdict among the rules' URLs the rest is allowed.
     """
     own = ["host", "path", "rule", "verdict", "block_probability"]
-    kept = [c for c in urls.columns if c not in own]
+    kept = [c for c in urls.columns if c.lower() not in own]
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     ruled = urls.select(*kept, host.alias("host"), path.alias("path")).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = ruled.select("url", (F.col("_rule.verdict") == "block").cast("double").alias("blocked"))

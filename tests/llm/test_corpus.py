@@ -205,6 +205,17 @@ def test_url_rules_and_trees(spark):
     assert [r.rule for r in got.orderBy("page_id").collect()] == [None, None, None, "example.org/es/", "example.org/en/1", None, "com/fr/", None]
 
 
+def test_url_filter_keeps_columns_named_like_features(spark):
+    # Made-up pages; the rules block some and allow others, so the trees are trained.
+    names = ["depth", "features", "suffix", "label", "Probability", "prediction", "suffix_share", "_all", "Verdict"]
+    urls = ["http://example.org/es/a", "http://a.com/fr/b", "http://a.com/de/b", "http://b.org/c", "http://c.net/d", None]
+    pages = spark.createDataFrame([(i, u, *names) for i, u in enumerate(urls * 3)], ["page_id", "url", *names])
+    got = url_filter.judge_urls(pages).orderBy("page_id").collect()
+    assert [r.url for r in got] == urls * 3
+    assert all(r[n] == n for r in got for n in names[:-1])
+    assert [r.verdict for r in got[:4]] == ["block", "allow", "block", "allow"]
+
+
 def test_license_scan_against_plain_search(spark):
     notice = licenses.NOTICES["mit"]
     changed = notice.replace("sublicense", "resell").replace("without limitation", "without any limitation")
