@@ -23,6 +23,7 @@ from seriesmill.session import ensure_checkpoint_dir
 REPORT_BUCKET = "report-output-store"
 MAX_ATTEMPTS = 5
 BROADCAST_KEYS = 200_000
+BACKFILL_PREFIX = "backfill-"
 BAD_BODY, MISSING_OBJECT, BAD_UTF8 = "bad_body", "missing_object", "bad_utf8"
 DELIVERED, DEAD_LETTER = "delivered", "dead_letter"
 
@@ -285,3 +286,32 @@ def result_file_delivery(messages: DataFrame, objects: DataFrame, bucket: str =
         .when(F.col("announced") > 0, "lost").otherwise("unannounced")
     )
     return counted.withColumn("outcome", outcome)
+
+
+def backfill_notifications(messages: DataFrame, objects: DataFrame, bucket: str = REPORT_BUCKET) -> DataFrame:
+    """A new message (``key, message_id, body``) for every readable .json file that no message delivers.
+
+    Ids are made from the keys, so a repeated run gives a file the same one, and are longer than any id
+    in the queue that begins alike.  Keys stand in the body as stored, since the consumer does not decode them.
+    """
+    unlogged = result_file_delivery(messages, objects, bucket).where("logged = 0").select("key")
+    readable = F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(True))
+    files = objects.where(F.col("key").endswith(".json") & readable).select("key", "last_modified", "size").join(unlogged, "key", "left_semi")
+    base = F.concat(F.lit(BACKFILL_PREFIX), F.sha2("key", 256))
+    length = len(BACKFILL_PREFIX) + 64
+    taken = messages.where(F.col("message_id").startswith(BACKFILL_PREFIX)).groupBy(F.substring("message_id", 1, length).alias("base"))
+    record = F.struct(
+        F.lit("ObjectCreated:Put").alias("eventName"),
+        F.col("last_modified").alias("eventTime"),
+        F.struct(F.struct(F.lit(bucket).alias("name")).alias("bucket"), F.struct("key", "size").alias("object")).alias("s3"),
+    )
+    stamps = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return (
+        files.withColumn("base", base)
+        .join(taken.agg(F.max(F.length("message_id")).alias("longest")), "base", "left")
+        .select(
+            "key",
+            F.when(F.col("longest").isNull(), F.col("base")).otherwise(F.rpad("base", F.col("longest") + 1, F.lit("+"))).alias("message_id"),
+            F.to_json(F.struct(F.array(record).alias("Records")), stamps).alias("body"),
+        )
+    )

@@ -30,6 +30,27 @@ def staged_document(staged: DataFrame, dataset: str = "population") -> DataFrame
     return latest.select(F.lit(NATIONAL_DOC_ID).cast("bigint").alias("doc_id"), "body")
 
 
+def population_requests(docs: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """One request (``key, url, params, headers``) per address that documents came from.
+
+    The address's query becomes the request's parameters; where it repeats a name or is not
+    well-formed it stays part of the address.  Answers are stored under the area's name as last
+    reported and a hash of the address, since areas may share a name.
+    """
+    sources = docs.where("source_url IS NOT NULL").groupBy("source_url").agg(F.max_by("geo_name", "fetched_at").alias("area"))
+    query = F.split(F.regexp_extract("source_url", r"\?([^#]*)", 1), "&")
+    part = lambda i: F.transform(query, lambda p: F.try_url_decode(F.get(F.split(p, "=", 2), F.lit(i))))
+    names, values = part(0), part(1)
+    plain = ~F.exists(F.concat(names, values), lambda x: x.isNull()) & (F.size(F.array_distinct(names)) == F.size(names))
+    area = F.trim(F.regexp_replace(F.lower(F.coalesce("area", F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    return sources.select(
+        F.concat(F.lit("population/"), F.replace(area, F.lit(" "), F.lit("-")), F.lit("-"), F.substring(F.md5(F.col("source_url").cast("binary")), 1, 12), F.lit(".json")).alias("key"),
+        F.when(plain, F.regexp_replace("source_url", r"\?[^#]*", "")).otherwise(F.col("source_url")).alias("url"),
+        F.when(plain, F.map_from_arrays(names, values)).alias("params"),
+        F.create_map(*[F.lit(x) for pair in headers.items() for x in pair]).cast("map<string,string>").alias("headers"),
+    )
+
+
 def explode_records(documents: DataFrame, field: str = "data", keep=("doc_id",)) -> DataFrame:
     """One row per element of the array ``field`` (as ``pos, rec``); none for a null or empty array."""
     return documents.select(*keep, F.posexplode(F.col(field)).alias("pos", "rec"))

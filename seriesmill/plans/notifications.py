@@ -256,3 +256,22 @@ c AS (SELECT f.key, coalesce(a.n, 0) AS announced, coalesce(l.n, 0) AS logged
       FROM result_files f LEFT JOIN a ON a.key = f.key LEFT JOIN l ON l.key = f.key WHERE ends_with(f.key, '.json'))
 SELECT *, CASE WHEN logged > 1 THEN 'repeated' WHEN logged = 1 THEN 'logged' WHEN announced > 0 THEN 'lost' ELSE 'unannounced' END AS outcome FROM c
 """
+
+
+def backfill(spark: SparkSession, queue: str, objects: DataFrame, work: str) -> DataFrame:
+    """Appends a message to the queue's table for every readable report file that the consumer never logged.
+
+    The table at ``queue`` is read first, messages of earlier runs included, so a repeated run adds only
+    what is still missing.  Returns ``key, message_id, body`` of the messages added.
+    """
+    note.backfill_notifications(spark.read.parquet(queue), objects).write.parquet(work)
+    new = spark.read.parquet(work)
+    new.select("message_id", F.current_timestamp().alias("sent_at"), F.lit(1).alias("receive_count"), "body").write.mode("append").parquet(queue)
+    return new
+
+
+def backfill_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Repair of the queue, which forgets messages after a day: the announcements that were never delivered."""
+    work = run_dir(spark, "backfill")
+    _messages(spark, root).write.parquet(f"{work}/queue")
+    return backfill(spark, f"{work}/queue", _objects(spark, root), f"{work}/new")

@@ -249,6 +249,27 @@ FROM c LEFT JOIN c p ON p.series_id = c.series_id AND p.period = c.period AND p.
 """
 
 
+def implausible_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Values that jump from a year earlier as their series never does, to be checked before they are reported."""
+    return series.implausible_changes(observations.series_current_values(tables.observations(spark, root)))
+
+
+IMPLAUSIBLE_CHANGES_SQL = f"""
+WITH y AS (SELECT * FROM ({YEAR_OVER_YEAR_SQL}) WHERE change IS NOT NULL AND isfinite(change)),
+m AS (SELECT series_id, median(change) AS median_change FROM y GROUP BY 1),
+s AS (SELECT series_id, any_value(median_change) AS median_change, median(abs(change - median_change)) AS spread
+      FROM y JOIN m USING (series_id) GROUP BY 1)
+SELECT series_id, period, year, value, prev_value, round(change, 6) AS change, round(median_change, 6) AS median_change,
+       round(spread, 6) AS spread
+FROM y JOIN s USING (series_id) WHERE round(abs(change - median_change), 6) > round(5 * spread, 6)
+"""
+
+
+def forecast_next_year(spark: SparkSession, root: str, last_year: int = 2025) -> DataFrame:
+    """Every series' expected figures for the coming year, per period."""
+    return series.forecast_next_year(observations.series_current_values(tables.observations(spark, root)), last_year)
+
+
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.dataset_summary(tables.observations(spark, root))
 

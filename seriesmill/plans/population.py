@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill import tables
 from seriesmill.operators import population as pop
 from seriesmill.plans.reports import POPULATION_BY_YEAR_SQL
+from seriesmill.session import run_dir
+from seriesmill.sources.http import download_objects
 
 
 def scan_population_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +78,20 @@ FROM c JOIN p ON p.doc_id = c.doc_id
 WHERE p.year IS NOT NULL AND p.population IS NOT NULL
 GROUP BY c.geo_name, p.year, c.doc_id
 """
+
+
+def fetch_population_data(
+    spark: SparkSession,
+    root: str,
+    target_root: str | None = None,
+    reader: Callable[[str, int, float, dict[str, str]], Iterator[bytes]] | None = None,
+) -> DataFrame:
+    """Asks the population API again for every area known and stages the answers as files, one outcome row each.
+
+    Without a target they go to a fresh folder.  ``reader`` reads one address, as in ``download_objects``.
+    """
+    requests = pop.population_requests(tables.population_docs(spark, root), {"Accept": "application/json"})
+    work = run_dir(spark, "population")
+    # Written, so that no answer is asked for twice.
+    download_objects(requests, target_root or f"{work}/staged", reader=reader).write.parquet(f"{work}/outcomes")
+    return spark.read.parquet(f"{work}/outcomes")

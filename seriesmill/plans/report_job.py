@@ -7,6 +7,7 @@ per report that needs it, with pruned columns and pushed-down filters.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill import tables
 from seriesmill.operators import population as pop
 from seriesmill.operators import reports
-from seriesmill.session import remove_own_folder, run_dir
+from seriesmill.session import run_dir
 from seriesmill.sources.json_files import count_json_lines, sink_json
+from seriesmill.sources.object_store import folder_files, write_small_file
 
 STATS_FOLDER = "population_mean_and_std"
 BEST_YEARS_FOLDER = "best_years"
 JOIN_FOLDER = "population_report"
+SETS, PUBLISHED = "sets", "published"
 
 
 @dataclass(frozen=True)
@@ -50,25 +53,36 @@ def publish(
     output_root: str,
     params: ReportParameters = ReportParameters(),
 ) -> DataFrame:
-    """Write each report under ``output_root/<folder>``, replacing earlier output.
+    """Writes the reports as one set and under ``output_root/<folder>``, where they replace earlier output.
 
-    All reports are computed aside first, so a run that fails while computing leaves the
-    earlier output as it was.  Returns one row per report with the number of records
-    written; a rerun on unchanged input rewrites the same records.
+    A set is a folder of its own, which counts once a small file names it, after all its reports are
+    written.  Readers that go by :func:`current_set` therefore never see a missing report or reports of
+    two runs; those that read the plain folders may while these are replaced.  A run that fails while
+    computing leaves everything as it was.  Returns one row per report with the number of records
+    written; a rerun on unchanged input writes the same records.
     """
-    aside = run_dir(spark, "publish")
+    root = output_root.rstrip("/")
+    number = max((int(name.split("-")[0]) for name, _ in folder_files(f"{root}/{PUBLISHED}")), default=0) + 1
+    name = f"{number:09d}-{uuid.uuid4().hex[:12]}"
     frames = build_reports(observations, population_docs, params)
     for folder, frame in frames.items():
-        frame.write.parquet(f"{aside}/{folder}")
+        sink_json(frame, f"{root}/{SETS}/{name}/{folder}", single_file=folder == STATS_FOLDER)
+    write_small_file(f"{root}/{PUBLISHED}/{name}")
     written = []
     for folder in frames:
-        path = f"{output_root.rstrip('/')}/{folder}"
-        sink_json(spark.read.parquet(f"{aside}/{folder}"), path, single_file=folder == STATS_FOLDER)
-        written.append((folder, count_json_lines(spark, path)))
-    remove_own_folder(aside)
+        lines = spark.read.text(f"{root}/{SETS}/{name}/{folder}")
+        (lines.coalesce(1) if folder == STATS_FOLDER else lines).write.mode("overwrite").text(f"{root}/{folder}")
+        written.append((folder, count_json_lines(spark, f"{root}/{folder}")))
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
+def current_set(output_root: str) -> str | None:
+    """The folder with the newest complete set of reports; none before the first."""
+    root = output_root.rstrip("/")
+    names = [name for name, _ in folder_files(f"{root}/{PUBLISHED}")]
+    return f"{root}/{SETS}/{max(names)}" if names else None
+
+
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     """Run the report job on the warehouse tables into a fresh output folder."""
     out = run_dir(spark, "reports")
@@ -92,6 +106,5 @@ WHERE trim(o.series_id, ' ') = 'QXS30006032' AND trim(o.period, ' ') = 'Q01'
 
 
 def read_published(spark: SparkSession, output_root: str, folder: str) -> DataFrame:
-    """Read a published report folder back (null fields come back as nulls)."""
-    return spark.read.json(f"{output_root.rstrip('/')}/{folder}")
-
+    """A report of the newest complete set (null fields come back as nulls)."""
+    return spark.read.json(f"{current_set(output_root)}/{folder}")

@@ -55,17 +55,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
         sc.setCheckpointDir(shared_dir(spark))
-
-
-def remove_own_folder(path: str) -> None:
-    """Delete a scratch folder this process created earlier in the same run.
-
-    A folder that is already gone is fine; any other failure is raised.
-    """
-    from seriesmill.sources.object_store import _open
-
-    filesystem, base = _open(path)
-    try:
-        filesystem.delete_dir(base)
-    except FileNotFoundError:
-        return

@@ -139,6 +139,14 @@ def delete_objects(deletes: DataFrame, target_root: str, batch_size: int = MAX_D
     return deletes.select("key").mapInPandas(run, OUTCOME_SCHEMA)
 
 
+def write_small_file(path: str, content: bytes = b"") -> None:
+    """Writes one file from the caller, such as a mark that a folder is complete."""
+    filesystem, target = _open(path)
+    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(target) as sink:
+        sink.write(content)
+
+
 def folder_files(root: str) -> list[tuple[str, int]]:
     """Key and size of every file under a folder, listed by the caller; none when it is absent."""
     from pyarrow import fs as pafs

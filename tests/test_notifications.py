@@ -205,3 +205,22 @@ def test_redrive_takes_all_dead_letters(spark, sf001):
     got = {r.message_id: r.recovered for r in plans.redrive_dead_letters(spark, sf001).collect()}
     assert got.keys() == {r[0] for r in duck_rows(sf001, f"SELECT message_id FROM ({plans.CONSUME_SQL}) WHERE status = 'dead_letter'")}
     assert any(got.values()) and not all(got.values())
+
+
+def test_backfilled_messages_are_delivered_once(spark, scratch_dir):
+    # Made-up report files and messages for the test.
+    objects = spark.createDataFrame(
+        [("out/a b.json", bytearray(b"{}"), T0, 2), ("out/seen.json", bytearray(b"{}"), T0, 2), ("out/bad.json", bytearray(b"\xff"), T0, 1),
+         ("out/empty.json", bytearray(b""), T0, 0), ("out/_SUCCESS", bytearray(b""), T0, 0)], OBJECTS)
+    queue = f"{scratch_dir}/queue"
+    first = note.backfill_notifications(spark.createDataFrame([], MESSAGES), objects).where("key = 'out/empty.json'").first()
+    # A message that already has the id a file would get, but names nothing.
+    messages = [("m1", T0, 1, _body("out/seen.json")), ("m2", T0, 1, _body("out/a+b.json")), (first.message_id, T0, 1, "{}")]
+    spark.createDataFrame(messages, MESSAGES).write.parquet(queue)
+    added = {r.key: r.message_id for r in plans.backfill(spark, queue, objects, f"{scratch_dir}/1").collect()}
+    assert set(added) == {"out/a b.json", "out/empty.json"} and len({*added.values(), first.message_id}) == 3
+    assert plans.backfill(spark, queue, objects, f"{scratch_dir}/2").count() == 0
+    consumed = plans.consume(spark, spark.read.parquet(queue), objects, f"{scratch_dir}/log", f"{scratch_dir}/dead").where("status = 'delivered'")
+    assert sorted(r.key for r in consumed.collect()) == ["out/a b.json", "out/empty.json", "out/seen.json"]
+    times = note.notification_records(spark.read.parquet(queue)).where("key = 'out/a b.json'").select("event_time").collect()
+    assert [r.event_time for r in times] == [T0]

@@ -28,6 +28,7 @@ CASES = [
     (plans.series_value_stats, plans.SERIES_VALUE_STATS_SQL),
     (plans.series_linear_trend, plans.SERIES_LINEAR_TREND_SQL),
     (plans.year_over_year_change, plans.YEAR_OVER_YEAR_SQL),
+    (plans.implausible_changes, plans.IMPLAUSIBLE_CHANGES_SQL),
     (plans.dataset_summary, plans.DATASET_SUMMARY_SQL),
     (plans.footnote_code_counts, plans.FOOTNOTE_CODE_COUNTS_SQL),
     (plans.stale_series, plans.STALE_SERIES_SQL),
@@ -193,3 +194,41 @@ def test_heavy_hitters_with_a_hot_series(spark):
     top = {r.series_id: r.approx_rows for r in catalogue.approx_top_series_by_rows(rows, counters=50).collect()}
     assert set(top) == {"HOT"}
     assert abs(top["HOT"] - n // 3) <= 0.001 * n + n / 51
+
+
+CURRENT = "series_id string, period string, year int, value double"
+
+
+def test_slipped_decimal_point_is_implausible(spark):
+    steady = [("A", "Q01", year, 100.0 + year * year % 11) for year in range(2000, 2012)]
+    slipped = [r if r[2] != 2006 else (*r[:3], r[3] * 10) for r in steady]
+    assert series.implausible_changes(spark.createDataFrame(steady, CURRENT)).count() == 0
+    found = series.implausible_changes(spark.createDataFrame(slipped, CURRENT))
+    assert sorted(r.year for r in found.collect()) == [2006, 2007]
+    upside_down = [(*r[:3], 5 - r[3]) for r in slipped]
+    assert sorted(r.year for r in series.implausible_changes(spark.createDataFrame(upside_down, CURRENT)).collect()) == [2006, 2007]
+
+
+def test_forecast_follows_the_line_and_ignores_later_years(spark):
+    nan, huge = float("nan"), 1.7e308
+    rows = [("line", "Q01", year, 2.0 * year) for year in range(2015, 2026)]
+    rows += [("once", "Q01", 2025, 7.0), ("ended", "Q01", 2024, 7.0), ("odd", "Q01", 2025, nan), ("gap", "Q01", 2025, None)]
+    rows += [("huge", "Q01", 2024, -huge), ("huge", "Q01", 2025, huge), ("odd", "Q02", 2024, nan), ("odd", "Q02", 2025, 3.0)]
+    later = [("line", "Q01", 2026, -1e6), ("once", "Q01", 2027, 0.0)]
+    got = {}
+    for extra in ([], later):
+        made = series.forecast_next_year(spark.createDataFrame(rows + extra, CURRENT), 2025).collect()
+        got = {(r.series_id, r.period): r.forecast for r in made}
+        assert {r.year for r in made} == {2026}
+        assert set(got) == {("line", "Q01"), ("once", "Q01"), ("huge", "Q01"), ("odd", "Q02")}
+        assert got["line", "Q01"] == pytest.approx(4052.0) and got["once", "Q01"] == 7.0 and got["odd", "Q02"] == 3.0
+        assert abs(got["huge", "Q01"]) < float("inf")
+
+
+def test_forecast_beats_repeating_the_last_value(spark, sf001):
+    held_out = {(r.series_id, r.period): r.value for r in plans.series_current_values(spark, sf001).where("year = 2026 AND abs(value) < double('inf')").collect()}
+    last = {(r.series_id, r.period): r.value for r in plans.series_current_values(spark, sf001).where("year = 2025").collect()}
+    forecast = {(r.series_id, r.period): r.forecast for r in plans.forecast_next_year(spark, sf001).collect()}
+    known = forecast.keys() & held_out.keys()
+    error = lambda made: sum(abs(made[k] - held_out[k]) / ((abs(made[k]) + abs(held_out[k])) or 1) for k in known)
+    assert len(known) > 100 and error(forecast) <= 0.85 * error(last)
