@@ -2,14 +2,15 @@
 
 The automaton holds every stretch of words of all notices.  A document's words are streamed
 through it once, which gives at each word the longest stretch that ends there and occurs in a
-notice.  Long stretches are chained in notice order into spans, and a span whose words cover
-enough of the notice is reported.  Short phrases must occur whole and are reported at every place.
+notice.  Long stretches are chained in notice order into spans, and a span that covers many words
+of the notice, or most of a short one, is reported.  So any part of a licence is found.  Short phrases must occur whole and are reported at every place.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,21 @@ from seriesmill.tables import read_table
 
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Openings of common licence notices, as their publishers word them.
-NOTICES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
-    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met",
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-    "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
-    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-    "granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "cc-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-}
+#: A notice that names its licence without any of its text.
+SHORT_NOTICES = {"cc-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License"}
 LEAST_MATCH = 4
 LEAST_COVER = 0.6
+LEAST_WORDS = 30
 MOST_GAP = 10
 
 
+def licence_texts() -> dict[str, str]:
+    """The whole texts of common licences by label, and the short notices."""
+    folder = resources.files("seriesmill.llm") / "license_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    return dict(sorted(texts.items())) | SHORT_NOTICES
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words of a text with A-Z lower-cased: digits, letters a-z and anything beyond ASCII."""
     return WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower())
@@ -121,32 +115,51 @@ class NoticeAutomaton:
         return found, phrases
 
     def spans(self, words: list[bytes]) -> list[tuple[str, int, int, float, bool]]:
-        """(label, first word, word after the last, share of the notice covered, whole phrase)."""
+        """(label, first word, word after the last, share of the notice covered, whole phrase).
+
+        Stretches follow each other in a chain if they do so in the text, with at most ``MOST_GAP`` words
+        between, and in the notice.  Each is linked to the chain that covers most of the notice with it,
+        so a phrase that a licence repeats counts once, at the place that fits.  Where chains
+        overlap, the one that covers most words stays, then the one that covers more of its notice: a
+        three-clause licence is not reported as the two-clause one it contains.
+        """
         found, phrases = self.matches(words)
         out = [(self.notices[n][0], at, at + self.notices[n][1], 1.0, True) for at, n in phrases]
-        pieces = sorted((n, i + 1 - length, place + 1 - length, length) for i, length, state in found for n, place in self.ends[state] if n >= self.phrases and place + 1 >= length)
-        chain: list[int] = []  # notice, first and next word of the text, next word of the notice, words covered
-        for n, at, place, length in [*pieces, (-1, 0, 0, 0)]:
-            if chain and (n != chain[0] or at > chain[2] + MOST_GAP or place + length <= chain[3]):
-                label, size = self.notices[chain[0]]
-                if chain[4] >= LEAST_COVER * size:
-                    out.append((label, chain[1], chain[2], min(1.0, chain[4] / size), False))
-                chain = []
-            if not chain:
-                chain = [n, at, at, place, 0]
-            chain[4] += place + length - max(place, chain[3])
-            chain[2], chain[3] = max(chain[2], at + length), place + length
+        chains = []  # words covered, share of the notice, notice, first word, word after the last
+        recent: dict[int, list[tuple[int, int, int, int]]] = {}
+        for i, length, state in found:
+            at, end, new = i + 1 - length, i + 1, []
+            for n, last in self.ends[state]:
+                if n < self.phrases:
+                    continue
+                stop, covered, first = last + 1, length, at
+                recent[n] = [c for c in recent.get(n, []) if c[0] + MOST_GAP >= at]
+                for end_before, stop_before, covered_before, first_before in recent[n]:
+                    total = covered_before + length - max(0, end_before - at, stop_before - (stop - length))
+                    if stop_before < stop and (total, first_before) > (covered, first):
+                        covered, first = total, first_before
+                new.append((n, (end, stop, covered, first)))
+                if covered >= min(LEAST_WORDS, LEAST_COVER * self.notices[n][1]):
+                    chains.append((covered, covered / self.notices[n][1], n, first, end))
+            for n, link in new:
+                recent[n].append(link)
+        reported = bytearray(len(words))
+        for covered, share, n, first, end in sorted(chains, key=lambda c: (-c[0], -c[1], c[2], c[3])):
+            if not any(reported[first:end]):
+                reported[first:end] = b"\1" * (end - first)
+                out.append((self.notices[n][0], first, end, share, False))
         return out
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] | None = None) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words`` and ``spans`` (``label``,
     ``first`` and ``end`` in words from 0, ``cover`` from 0 to 1, ``phrase`` for whole phrases).
+    ``notices`` are texts by label, common licences by default.
 
     Null and empty texts have no words and no spans; repeated rows and null ids come back as
     they are.  Other columns are ignored.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(NoticeAutomaton(phrases, notices))
+    automaton = docs.sparkSession.sparkContext.broadcast(NoticeAutomaton(phrases, licence_texts() if notices is None else notices))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["label", "first", "end", "cover", "phrase"]

@@ -217,7 +217,7 @@ def test_url_filter_keeps_columns_named_like_features(spark):
 
 
 def test_license_scan_against_plain_search(spark):
-    notice = licenses.NOTICES["mit"]
+    notice = licenses.licence_texts()["mit"]
     changed = notice.replace("sublicense", "resell").replace("without limitation", "without any limitation")
     texts = ["CC-BY, cc by! general public license", "all rights all rights reserved", None, "", f"intro {changed} outro", notice[:60], "by by by cc"]
     got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -229,6 +229,30 @@ def test_license_scan_against_plain_search(spark):
     assert not got[5].spans
 
 
+def test_every_part_of_every_licence_is_found():
+    texts = licenses.licence_texts()
+    scan = licenses.NoticeAutomaton(licenses.PHRASES, texts)
+    found = lambda words: {label for label, _, _, _, phrase in scan.spans(words) if not phrase}
+    for label, text in texts.items():
+        words = licenses.words_of(text)
+        spans = [s for s in scan.spans(words) if not s[4]]
+        assert [(s[0], s[1], s[2]) for s in spans] == [(label, 0, len(words))] and spans[0][3] == 1, label
+        for at in range(0, len(words) - 60, 40):
+            # The clauses of two-clause BSD stand in the three-clause text as well.
+            assert {x.replace("bsd-2", "bsd-3") for x in found(words[at : at + 60])} == {label.replace("bsd-2", "bsd-3")}, (label, at)
+
+
+def test_licence_spans_survive_repeated_phrases_and_changed_words():
+    text = licenses.licence_texts()["bsd-3-clause"]
+    scan = licenses.NoticeAutomaton({}, licenses.licence_texts())
+    changed = text.replace("source code must", "source text must").replace("binary form must", "binary shape must").replace("endorse", "praise")
+    words = licenses.words_of(f"intro {changed} outro")
+    [(label, first, end, cover, _)] = scan.spans(words)
+    assert (label, first, end) == ("bsd-3-clause", 1, len(words) - 1) and 0.9 < cover < 1
+    twice = licenses.words_of(f"{text} {text}")
+    assert [(s[0], s[1], s[2]) for s in sorted(scan.spans(twice), key=lambda s: s[1])] == [("bsd-3-clause", 0, len(twice) // 2), ("bsd-3-clause", len(twice) // 2, len(twice))]
+
+
 def test_severity_on_held_out_texts(spark):
     draw = random.Random(4)
     plain = [f"word{i}" for i in range(300)]
