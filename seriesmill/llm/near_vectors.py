@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from seriesmill.llm.clusters import connected_components
 from seriesmill.tables import read_table
@@ -21,11 +22,16 @@ from seriesmill.tables import read_table
 COSINE = 0.95
 DIRECTIONS = 8
 INTERVAL_ROWS = 2048
+# A vector travels to every interval near its own: more than a few intervals are made only when memory asks for it.
+FEW_INTERVALS, LARGEST_INTERVAL = 12, 65536
 LEAF_ROWS = 256
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
-    matrix = np.stack([np.asarray(v, np.float64) for v in vectors])
+    return _normed(np.stack([np.asarray(v, np.float64) for v in vectors]))
+
+
+def _normed(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -98,8 +104,10 @@ def link_vectors(vectors: DataFrame, least_cosine: float = COSINE, interval_rows
     finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("v", lambda x: x != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & finite)
     copies = usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    # Components that were stored as floats travel as floats: that loses nothing and takes half the room.
+    stored = "float32" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "float64"
     widths = [r[0] for r in copies.select(F.size("v")).distinct().collect()]
-    parts = [_links_of_width(copies.where(F.size("v") == w), w, least_cosine, interval_rows) for w in widths]
+    parts = [_links_of_width(copies.where(F.size("v") == w), w, least_cosine, interval_rows, stored) for w in widths]
     links = spark.createDataFrame([], "id long, n long, other long")
     for part in parts:
         links = links.unionByName(part)
@@ -117,7 +125,12 @@ def link_vectors(vectors: DataFrame, least_cosine: float = COSINE, interval_rows
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _links_of_width(copies: DataFrame, width: int, least: float, interval_rows: int) -> DataFrame:
+def interval_count(rows: int, interval_rows: int = INTERVAL_ROWS) -> int:
+    """How many intervals ``rows`` vectors are cut into."""
+    return max(1, min(FEW_INTERVALS, -(-rows // interval_rows)), -(-rows // LARGEST_INTERVAL))
+
+
+def _links_of_width(copies: DataFrame, width: int, least: float, interval_rows: int, stored: str = "float64") -> DataFrame:
     """(``id``, ``n`` linked rows, one ``other``) among different vectors; rows with ``n`` 0 only carry links."""
     radius = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
     axes = principal_directions(copies, width)
@@ -126,16 +139,13 @@ def _links_of_width(copies: DataFrame, width: int, least: float, interval_rows:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                unit = _unit(batch["v"])
-                low = unit @ axes
+                low = _unit(batch["v"]) @ axes
                 cells = np.floor(low / radius).astype(np.int64)
-                yield pd.DataFrame(
-                    {"id": batch["id"], "copies": batch["copies"], "unit": [u.tobytes() for u in unit], "low": list(low), "cell": list(cells)}
-                )
+                packed = [np.asarray(v, stored).tobytes() for v in batch["v"]]
+                yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "packed": packed, "low": list(low), "cell": list(cells)})
 
-    schema = "id long, copies long, unit binary, low array<double>, cell array<long>"
-    count = copies.count()
-    intervals = max(1, -(-count // interval_rows))
+    schema = "id long, copies long, packed binary, low array<double>, cell array<long>"
+    intervals = interval_count(copies.count(), interval_rows)
     order = [F.col("cell")[i] for i in range(shown)]
     ordered = copies.mapInPandas(place, schema).repartitionByRange(intervals, *order, "id").withColumn("part", F.spark_partition_id()).checkpoint()
 
@@ -149,14 +159,16 @@ def _links_of_width(copies: DataFrame, width: int, least: float, interval_rows:
     gaps = [F.greatest(F.lit(0.0), F.col("l")[i] - F.col("m2")[i], F.col("l2")[i] - F.col("m")[i]) for i in range(shown)]
     near = here.join(there, "c").where((F.col("p") <= F.col("q")) & (sum((g * g for g in gaps), F.lit(0.0)) <= radius * radius)).select("p", "q").distinct()
 
-    rows = ordered.select("part", "id", "copies", "unit", "low")
-    first = near.join(rows, near["p"] == rows["part"]).select("p", "q", F.lit(0).alias("side"), "id", "copies", "unit", "low")
-    second = near.where("p != q").join(rows, F.col("q") == F.col("part")).select("p", "q", F.lit(1).alias("side"), "id", "copies", "unit", "low")
+    rows = ordered.select("part", "id", "copies", "packed")
+    first = near.join(rows, near["p"] == rows["part"]).select("p", "q", F.lit(0).alias("side"), "id", "copies", "packed")
+    second = near.where("p != q").join(rows, F.col("q") == F.col("part")).select("p", "q", F.lit(1).alias("side"), "id", "copies", "packed")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        unit = np.frombuffer(b"".join(frame["unit"]), np.float64).reshape(len(frame), width)
-        low, ids, copies = np.stack(frame["low"].to_numpy()), frame["id"].to_numpy(), frame["copies"].to_numpy()
-        side = frame["side"].to_numpy()
+        unit = _normed(np.frombuffer(b"".join(frame["packed"]), stored).reshape(len(frame), width).astype(np.float64))
+        low = unit @ axes
+        order = np.lexsort(np.floor(low / radius).T[::-1])  # neighbours in the grid stand together, so that far stretches are skipped
+        unit, low = unit[order], low[order]
+        ids, copies, side = (frame[c].to_numpy()[order] for c in ("id", "copies", "side"))
         p, found = np.flatnonzero(side == 0), []
         same = frame["p"].iloc[0] == frame["q"].iloc[0]
         _join(unit, unit, low, low, least, radius, p, p if same else np.flatnonzero(side == 1), found)

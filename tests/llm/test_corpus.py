@@ -352,3 +352,10 @@ def test_linked_sets_like_all_pairs():
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
         assert linked_sets([np.array(sorted(x), np.int64) for x in sets], 0.8) == root
+
+
+def test_vectors_travel_to_few_intervals():
+    """Many vectors are cut into larger intervals, not into more of them, or each would be copied ever more often."""
+    assert near_vectors.interval_count(100) == 1
+    assert near_vectors.interval_count(50_000) == near_vectors.interval_count(500_000) <= 12
+    assert -(-10_000_000 // near_vectors.interval_count(10_000_000)) <= near_vectors.LARGEST_INTERVAL
