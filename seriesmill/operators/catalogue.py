@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +70,14 @@ def approx_value_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce exact counts to at most k counters, each lowered by the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
+def _misra_gries(summary: pa.Table, counters: int) -> pa.Table:
+    """Adds the counts ``c`` up by series and keeps at most ``counters``, each lowered by the largest count left out."""
+    summed = summary.group_by("series_id", use_threads=False).aggregate([("c", "sum")]).rename_columns(["series_id", "c"])
+    if len(summed) <= counters:
+        return summed
+    ordered = summed.sort_by([("c", "descending")])
+    lowered = ordered.set_column(1, "c", pc.subtract(ordered["c"], ordered["c"][counters]))
+    return lowered.slice(0, counters).filter(pc.field("c") > 0)
 
 
 def approx_top_series_by_rows(
@@ -84,8 +85,8 @@ def approx_top_series_by_rows(
 ) -> DataFrame:
     """Heavy-hitter series by row count from mergeable Misra-Gries summaries.
 
-    Each partition reduces its series counts to at most ``counters`` counters, each
-    an undercount by at most (partition rows) / (counters + 1).  Summing the
+    Each partition keeps at most ``counters`` counters while it reads, however many series
+    there are; each is an undercount by at most (partition rows) / (counters + 1).  Summing the
     summaries by series therefore undercounts by at most N / (counters + 1) - well
     inside 0.1% of N.  A series estimated at ``min_share`` of N or more truly holds
     at least that share, and every series above 2% of N clears the threshold.
@@ -93,15 +94,20 @@ def approx_top_series_by_rows(
     """
     series = rows.select(strip_blanks("series_id").alias("series_id"))
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = counts.add(pdf["series_id"].value_counts(dropna=False), fill_value=0)
-        kept = _misra_gries(counts.astype("int64"), counters)
-        yield pd.DataFrame({"series_id": kept.index.astype(object), "c": kept.values.astype("int64")})
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, waiting, size = None, [], 0
+        for batch in batches:
+            seen = pa.table({"series_id": batch["series_id"], "c": pa.repeat(pa.scalar(1, pa.int64()), len(batch))})
+            waiting.append(seen.group_by("series_id", use_threads=False).aggregate([("c", "sum")]).rename_columns(["series_id", "c"]))
+            size += len(waiting[-1])
+            if size > 16 * counters:
+                summary = _misra_gries(pa.concat_tables(waiting), counters)
+                waiting, size = [summary], len(summary)
+        if waiting:
+            yield from _misra_gries(pa.concat_tables(waiting), counters).to_batches()
 
     n_total = rows.count()
-    merged = series.mapInPandas(summarise, "series_id string, c bigint").groupBy("series_id").agg(
+    merged = series.mapInArrow(summarise, "series_id string, c bigint").groupBy("series_id").agg(
         F.sum("c").alias("approx_rows")
     )
     return (

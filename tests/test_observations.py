@@ -196,6 +196,18 @@ def test_heavy_hitters_with_a_hot_series(spark):
     assert abs(top["HOT"] - n // 3) <= 0.001 * n + n / 51
 
 
+def test_heavy_hitter_summary_stays_small_with_many_series():
+    import pyarrow as pa
+
+    # One count per series and a hot one: after every merge at most ten counters remain.
+    summary = pa.table({"series_id": ["HOT"], "c": [0]})
+    for start in range(0, 1000, 100):
+        seen = pa.table({"series_id": ["HOT", *map(str, range(start, start + 100))], "c": [50] + [1] * 100})
+        summary = catalogue._misra_gries(pa.concat_tables([summary, seen]), 10)
+        assert len(summary) <= 10
+    assert 500 - 1500 // 11 <= dict(zip(*summary.to_pydict().values()))["HOT"] <= 500
+
+
 CURRENT = "series_id string, period string, year int, value double"
 
 
