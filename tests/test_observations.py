@@ -244,3 +244,12 @@ def test_forecast_beats_repeating_the_last_value(spark, sf001):
     known = forecast.keys() & held_out.keys()
     error = lambda made: sum(abs(made[k] - held_out[k]) / ((abs(made[k]) + abs(held_out[k])) or 1) for k in known)
     assert len(known) > 100 and error(forecast) <= 0.85 * error(last)
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Made-up lines, one of them landed 200 times.
+    monkeypatch.setattr(observations, "TASK_ROWS", 10)
+    rows = _rows(spark, [("d/f", line, "A ", 2001, None, 1.0, None, _t(1)) for line in [*range(300), *[7] * 199]])
+    counted = observations.counted_copies(rows, observations.ROW_KEY)
+    assert counted.rdd.getNumPartitions() == 50
+    assert [tuple(r) for r in observations.duplicate_rows(rows).collect()] == [("d/f", 7, _t(1), 200)]
