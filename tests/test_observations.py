@@ -253,3 +253,11 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     counted = observations.counted_copies(rows, observations.ROW_KEY)
     assert counted.rdd.getNumPartitions() == 50
     assert [tuple(r) for r in observations.duplicate_rows(rows).collect()] == [("d/f", 7, _t(1), 200)]
+
+
+def test_quality_is_counted_without_multiplying_rows(spark, capsys):
+    rows = _rows(spark, [("d/f", line, "A ", 2001, None, None, None, _t(load)) for line, load in [(2, 1), (2, 1), (2, 2), (3, 1)]])
+    quality = observations.quality_by_file(rows)
+    assert [tuple(r) for r in quality.collect()] == [("d/f", 4, 3 - 1, 1, 0, 4, 4, 4, 0, 2)]
+    quality.explain()
+    assert "Expand" not in capsys.readouterr().out
