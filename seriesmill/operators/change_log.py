@@ -104,7 +104,7 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         columns = self.spark.createDataFrame([], self.schema).columns
-        rows.select(*columns).hint("rebalance").write.mode("overwrite").parquet(f"{self.path}/{Segment(first, last, 0).name}")
+        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path}/{Segment(first, last, 0).name}")
 
     def merge_similar(self) -> None:
         """Merge the newest segments if there are enough of similar size."""

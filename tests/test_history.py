@@ -96,3 +96,10 @@ def test_restatements_equal_a_report_at_every_load_time(spark, scratch_dir):
 def test_history_queries_match_their_sql(spark, sf001, odd, name):
     for root in (sf001, odd) if os.path.isdir(odd) else (sf001,):
         assert_same_rows(spark_rows(getattr(plans, name)(spark, root)), duck_rows(root, getattr(plans, f"{name.upper()}_SQL")))
+
+
+def test_changes_are_written_as_they_are_dealt(spark, scratch_dir):
+    """Appending does not shuffle the changes once more."""
+    log = ChangeLog(spark, os.path.join(scratch_dir, "log"), "id long, n long", newest_batch(["id"]))
+    log.append(spark.range(0, 90, 1, 3).selectExpr("id", "0L AS n"))
+    assert sum(os.path.basename(f).startswith("part-") for f in _files(log.path)) == 3
