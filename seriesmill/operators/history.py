@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.text import strip_blanks
 from seriesmill.operators.change_log import BATCH, ChangeLog
-from seriesmill.operators.observations import LINE_KEY, distinct_rows
+from seriesmill.operators.observations import LINE_KEY
 from seriesmill.session import ensure_checkpoint_dir
 
 VERSION_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
@@ -33,7 +33,9 @@ def version_intervals(rows: DataFrame) -> DataFrame:
     line = Window.partitionBy(*LINE_KEY).orderBy("loaded_at")
     before = [F.lag(c).over(line).eqNullSafe(F.col(c)) for c in VERSION_COLUMNS]
     same = F.lag("loaded_at").over(line).isNotNull() & reduce(Column.__and__, before)
-    versions = distinct_rows(rows).select(*LINE_KEY, "loaded_at", *VERSION_COLUMNS, (~same).alias("opens"))
+    # Copies are dropped while the versions of a line are brought together, so that rows are shuffled once.
+    lines = rows.groupBy(*LINE_KEY).agg(F.collect_set(F.struct("loaded_at", *VERSION_COLUMNS)).alias("_versions"))
+    versions = lines.select(*LINE_KEY, F.inline("_versions")).select(*LINE_KEY, "loaded_at", *VERSION_COLUMNS, (~same).alias("opens"))
     later = line.rowsBetween(1, Window.unboundedFollowing)
     return versions.withColumn("valid_to", F.min(F.when(F.col("opens"), F.col("loaded_at"))).over(later))
 

@@ -103,3 +103,12 @@ def test_changes_are_written_as_they_are_dealt(spark, scratch_dir):
     log = ChangeLog(spark, os.path.join(scratch_dir, "log"), "id long, n long", newest_batch(["id"]))
     log.append(spark.range(0, 90, 1, 3).selectExpr("id", "0L AS n"))
     assert sum(os.path.basename(f).startswith("part-") for f in _files(log.path)) == 3
+
+
+def test_versions_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([("d/f", 2, "A", 2001, "Q01", 1.0, None, _t(1))] * 2, COLUMNS)
+    intervals = history.version_intervals(rows)
+    assert intervals.count() == 1
+    capsys.readouterr()
+    intervals.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
