@@ -17,6 +17,7 @@ from seriesmill.operators.change_log import BATCH, ChangeLog
 from seriesmill.operators.observations import LINE_KEY
 from seriesmill.session import ensure_checkpoint_dir
 
+TASK_BLOCKS = 2_000_000
 VERSION_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 HISTORY_SCHEMA = (
     "file_key string, line_no bigint, loaded_at timestamp, series_id string, year int, period string, "
@@ -117,17 +118,20 @@ def best_year_restatements(history: DataFrame) -> DataFrame:
     loads = totals.select(F.explode(F.array("since", "until")).alias("at")).where("at IS NOT NULL").distinct()
     order = loads.select("at", (F.row_number().over(Window.orderBy("at")) - 1).cast("long").alias("place"))  # one row per load
     levels = max(1, loads.count()).bit_length() + 1
+    # Totals and moments become up to ``levels`` rows each, so they are dealt to tasks by that number.
+    tasks = max(history.sparkSession.sparkContext.defaultParallelism, -(-totals.count() * levels // TASK_BLOCKS))
     starts, ends = (order.select(F.col("at").alias(c), F.col("place").alias(p)) for c, p in (("since", "first"), ("until", "end")))
     placed = totals.join(starts, "since").join(ends, "until", "left").withColumn("end", F.coalesce("end", F.lit(1 << (levels - 1))))
     best = F.max(F.struct("value", "year")).alias("best")
     leaders = (
-        placed.select("series_id", "value", "year", F.explode(_blocks(F.col("first"), F.col("end"), levels)).alias("b"))
-        .groupBy("series_id", "b.level", "b.block").agg(best)
+        placed.repartition(tasks, "series_id", "year", "since").select("series_id", "value", "year", F.explode(_blocks(F.col("first"), F.col("end"), levels)).alias("b"))
+        .groupBy("series_id", "b.level", "b.block").agg(best).repartition(tasks, "series_id", "level", "block")
     )
     # Times at which a total of the series began or ended.
     moments = placed.select("series_id", F.explode(F.array("first", "end")).alias("place")).distinct().join(order, "place")
     around = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), F.shiftright("place", n).alias("block")) for n in range(levels)]))
-    asked = moments.select("series_id", "at", around.alias("b")).select("series_id", "at", "b.level", "b.block")
+    asked = moments.repartition(tasks, "series_id", "at").select("series_id", "at", around.alias("b")).select("series_id", "at", "b.level", "b.block")
+    asked = asked.repartition(tasks, "series_id", "level", "block")
     led = asked.join(leaders, ["series_id", "level", "block"], "left").groupBy("series_id", "at").agg(F.max("best").alias("new"))
     series = Window.partitionBy("series_id").orderBy("at")
     changed = led.withColumn("old", F.lag("new").over(series)).where("old IS NOT NULL AND new IS NOT NULL AND NOT (old <=> new)")

@@ -112,3 +112,14 @@ def test_versions_are_shuffled_once(spark, capsys):
     capsys.readouterr()
     intervals.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_restatements_are_dealt_to_tasks_by_number(spark, monkeypatch, capsys):
+    # A made-up line whose value rises with every load.
+    rows = spark.createDataFrame([("d/f", 2, "A", 2001, "Q01", float(n), None, _t(n)) for n in range(40)], COLUMNS)
+    monkeypatch.setattr(history, "TASK_BLOCKS", 2)
+    intervals = history.version_intervals(rows).where("opens").withColumnRenamed("loaded_at", "valid_from")
+    changed = history.best_year_restatements(intervals)
+    changed.explain()
+    assert ", 140), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [(r.old_value, r.new_value) for r in changed.orderBy("changed_at").collect()] == [(n - 1.0, float(n)) for n in range(1, 40)]
