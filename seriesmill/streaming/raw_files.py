@@ -64,8 +64,10 @@ class RawFileReport:
         if self.shares.segments():
             return
         loads = observations.groupBy("file_key").agg(F.max("loaded_at").alias("version"))
-        rows = latest_per_line(observations).join(loads, "file_key").withColumn("fetch", F.lit(LANDED))
-        self._apply(file_shares(rows), 0)
+        rows = latest_per_line(observations.select("file_key", "line_no", "series_id", "year", "value", "loaded_at"))
+        undated = rows.withColumns({"version": F.lit(None).cast("timestamp"), "fetch": F.lit(LANDED)})
+        # Load times are added to the shares, which are far fewer than the lines.
+        self._apply(file_shares(undated).drop("version").join(loads, "file_key"), 0)
 
     def replace_files(self, staged: DataFrame, batch: int) -> None:
         """Takes over the files of a batch (numbered from 1) whose layout is right and publishes what changed.

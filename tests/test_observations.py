@@ -261,3 +261,9 @@ def test_quality_is_counted_without_multiplying_rows(spark, capsys):
     assert [tuple(r) for r in quality.collect()] == [("d/f", 4, 3 - 1, 1, 0, 4, 4, 4, 0, 2)]
     quality.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_latest_lines_carry_only_the_columns_given(spark):
+    rows = _rows(spark, [("d/f", 2, "A", 2001, "Q01", float(load), None, _t(load)) for load in (1, 2)])
+    latest = observations.latest_per_line(rows.select("file_key", "line_no", "value", "loaded_at"))
+    assert [r.asDict() for r in latest.collect()] == [{"file_key": "d/f", "line_no": 2, "value": 2.0, "loaded_at": _t(2)}]
