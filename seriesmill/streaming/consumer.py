@@ -1,7 +1,8 @@
 """Streaming report consumer with delayed retries.
 
-Each message id has a small keyed state: how many attempts were made, and while it waits for a
-retry its body and a timer.  A micro-batch attempts the messages that are new or due: it looks
+The stream's state holds which attempts of each message were made.  With a delay between attempts
+each message has a keyed state of its own: the number of attempts, and while it waits for a retry
+its body and a timer.  A micro-batch attempts the messages that are new or due: it looks
 their objects up, and writes delivered rows and dead letters to two tables.  Failed attempts
 go to a third table, which the stream reads as well; that is how a message learns that it has
 to wait.  An object that appears while its message waits is thus delivered on the next attempt.
@@ -31,7 +32,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def next_attempts(delay_ms: int, max_attempts: int) -> Callable:
-    """State function: which attempts of one message are due.
+    """State function: which attempts of one message are due, with a delay between them.
 
     Rows with ``attempt`` 0 are messages, others report that this attempt failed.
     """
@@ -81,14 +82,19 @@ def start_report_consumer(
     if not folder_files(retries):
         spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(retries)
     events = messages_stream.select("message_id", "body", F.lit(0).alias("attempt")).unionByName(table_stream(spark, retries, ATTEMPT_SCHEMA))
-    due = events.groupBy("message_id").applyInPandasWithState(
-        next_attempts(retry_delay_ms, max_attempts), ATTEMPT_SCHEMA, "made int, waiting string", "update",
-        GroupStateTimeout.ProcessingTimeTimeout if retry_delay_ms else GroupStateTimeout.NoTimeout,
-    )
+    if retry_delay_ms:
+        due = events.groupBy("message_id").applyInPandasWithState(
+            next_attempts(retry_delay_ms, max_attempts), ATTEMPT_SCHEMA, "made int, waiting string", "update", GroupStateTimeout.ProcessingTimeTimeout
+        )
+    else:
+        # Nothing has to wait, so an attempt is due once the one before is known to have failed.
+        due = events.where(F.col("attempt") < max_attempts).dropDuplicates(["message_id", "attempt"]).withColumn("attempt", F.col("attempt") + 1)
 
     def attempt(batch: DataFrame, batch_id: int) -> None:
         # A body that cannot be read stays so: its further attempts are not made.
         last = (F.col("attempt") >= max_attempts) | (F.col("error") == note.BAD_BODY)
+        # Each use of the batch would read the stream and its state again.
+        batch = batch.persist()
         resolved = note.resolve(batch, look()).persist()
         try:
             failed = resolved.where("error IS NOT NULL")
@@ -100,6 +106,7 @@ def start_report_consumer(
                 again.select("message_id", "body", "attempt").write.mode("append").parquet(retries)
         finally:
             resolved.unpersist()
+            batch.unpersist()
 
     writer = due.writeStream.outputMode("update").foreachBatch(attempt).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -64,6 +64,17 @@ def test_consumer_restart_and_redelivery(spark, scratch_dir):
     assert batch == {k: v[0] for k, v in got.items()}
 
 
+def test_retries_without_a_delay_call_no_function_per_message(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(consumer, "next_attempts", None)
+    inbox, log, dead, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "log", "dead", "ck"))
+    # A made-up message, delivered twice, whose object is missing.
+    _append(spark, [("m1", T0, n, _body("d/r/1/none.json")) for n in (1, 2)], MESSAGES, inbox)
+    objects = spark.createDataFrame([], OBJECTS)
+    consumer.consume_available(lambda: consumer.start_report_consumer(table_stream(spark, inbox, MESSAGES), objects, log, dead, ck, max_attempts=3), 3)
+    assert [(r.message_id, r.attempts) for r in spark.read.parquet(dead).collect()] == [("m1", 3)]
+    assert sorted(r.attempt for r in spark.read.parquet(f"{dead}_retries").collect()) == [1, 2]
+
+
 def test_object_that_arrives_while_its_message_waits_is_delivered(spark, scratch_dir):
     # Made-up messages; the object of m1 is written after the first attempt failed.
     inbox, log, dead, ck, bucket = (os.path.join(scratch_dir, n) for n in ("inbox", "log", "dead", "ck", "bucket"))
