@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seriesmill.operators.change_log import ChangeLog, newest_batch
+from seriesmill.operators.change_log import BATCH, ChangeLog, newest_batch
 from seriesmill.operators.current_table import CurrentTable
 from seriesmill.operators.reports import best_of_totals
 
 REPORT_SCHEMA = "series_id string, year int, value double"
-NO_YEAR = 1 << 40
+TOTALS_SCHEMA = "series_id string, year int, amount double, numbers long, nans long"
 PARTS = ("amount", "numbers", "nans")
-STATE = "years array<long>, amount array<double>, numbers array<long>, nans array<long>"
 
 
 def _trigger(writer, available_now: bool):
@@ -36,23 +30,14 @@ def start_current_observations(
     return _trigger(writer, available_now).start()
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per series and year of each Arrow batch, so that a large series travels as few rows."""
-    for batch in batches:
-        sums = pa.Table.from_batches([batch]).group_by(["series_id", "year"], use_threads=False).aggregate([(p, "sum") for p in PARTS])
-        yield from sums.select(["series_id", "year", *[f"{p}_sum" for p in PARTS]]).rename_columns(["series_id", "year", *PARTS]).to_batches()
+def _summed(rows: DataFrame) -> DataFrame:
+    """The rule of the totals: what batches add to a series and year is summed up."""
+    return rows.groupBy("series_id", "year").agg(*[F.sum(p).alias(p) for p in PARTS], F.max(BATCH).alias(BATCH))
 
 
-def _running_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds new sums to a series' yearly totals and returns all of its years."""
-    totals = {year: list(parts) for year, *parts in zip(*state.get)} if state.exists else {}
-    for batch in batches:
-        for year, *parts in zip(*(batch[c].tolist() for c in ("year", *PARTS))):
-            known = totals.setdefault(year, [0.0, 0, 0])
-            known[:] = [a + b for a, b in zip(known, parts)]
-    columns = [list(totals), *map(list, zip(*totals.values()))]
-    state.update(tuple(columns))
-    yield pd.DataFrame({"series_id": key[0], **dict(zip(("year", *PARTS), columns))})
+def yearly_totals_log(spark: SparkSession, checkpoint: str) -> ChangeLog:
+    """The running yearly totals, which are part of the stream's checkpoint."""
+    return ChangeLog(spark, f"{checkpoint.rstrip('/')}/yearly_totals", TOTALS_SCHEMA, _summed)
 
 
 def best_years_log(spark: SparkSession, path: str) -> ChangeLog:
@@ -62,29 +47,30 @@ def best_years_log(spark: SparkSession, path: str) -> ChangeLog:
 def start_best_years(rows_stream: DataFrame, report_path: str, checkpoint: str, available_now: bool = True):
     """Keep the best-years report current as observation rows stream in.
 
-    The running yearly totals of a series are keyed stream state.  A micro-batch appends the
-    best year of the series it touched to the report, a change log; see :func:`read_best_years`.
+    The running yearly totals are kept on storage with the checkpoint, so that memory does not grow
+    with the number of series.  A micro-batch adds its sums to them, then appends the best year of
+    the series it touched to the report, a change log; see :func:`read_best_years`.  A batch
+    repeated after a restart replaces its sums.
     """
     log = best_years_log(rows_stream.sparkSession, report_path)
+    totals = yearly_totals_log(rows_stream.sparkSession, checkpoint)
     nan = F.coalesce(F.isnan("value"), F.lit(False))
     rows = rows_stream.select(
         "series_id",
-        F.coalesce(F.col("year").cast("long"), F.lit(NO_YEAR)).alias("year"),
+        "year",
         F.when(F.col("value").isNull() | nan, 0.0).otherwise(F.col("value")).alias("amount"),
         F.col("value").isNotNull().cast("long").alias("numbers"),
         nan.cast("long").alias("nans"),
     )
-    schema = "series_id string, year long, amount double, numbers long, nans long"
-    totals = rows.mapInArrow(_partial_sums, schema).groupBy("series_id").applyInPandasWithState(
-        _running_totals, schema, STATE, "update", GroupStateTimeout.NoTimeout
-    )
     total = F.when(F.col("nans") > 0, F.lit(float("nan"))).when(F.col("numbers") > 0, F.col("amount"))
-    year = F.when(F.col("year") != NO_YEAR, F.col("year").cast("int"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(best_of_totals(batch.select("series_id", year.alias("year"), total.alias("total_value"))), batch_id)
+        totals.append(batch.groupBy("series_id", "year").agg(*[F.sum(p).alias(p) for p in PARTS]), batch_id)
+        touched = batch.select(F.col("series_id").alias("_series")).distinct()
+        known = totals.read().join(touched, F.col("series_id").eqNullSafe(F.col("_series")), "left_semi")
+        log.append(best_of_totals(known.select("series_id", "year", total.alias("total_value"))), batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

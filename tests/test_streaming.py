@@ -139,6 +139,20 @@ def test_best_years_stream_equals_batch(spark, scratch_dir):
     assert got == want == [("A", 2001, 2.5), ("B", 2003, 5.0), ("C ", 2000, None)]
 
 
+def test_running_totals_are_kept_on_storage_and_count_each_batch_once(spark, scratch_dir):
+    schema = "series_id string, year int, value double"
+    inbox, ck, report = (os.path.join(scratch_dir, n) for n in ("inbox", "ck", "report"))
+    for value in (3.0, -2.5):
+        _append(spark, [("A", 2001, value), ("A", 2002, 1.0 if value > 0 else None)], schema, inbox)
+        run_until_idle(observations.start_best_years(table_stream(spark, inbox, schema, 1), report, ck))
+    for name in ("1", ".1.crc"):  # as if the run had stopped before the batch was done
+        os.remove(os.path.join(ck, "commits", name))
+    run_until_idle(observations.start_best_years(table_stream(spark, inbox, schema, 1), report, ck))
+    totals = observations.yearly_totals_log(spark, ck).read()
+    assert sorted((r.year, r.amount, r.numbers) for r in totals.collect()) == [(2001, 0.5, 2), (2002, 1.0, 1)]
+    assert [tuple(r) for r in observations.read_best_years(spark, report).collect()] == [("A", 2002, 1.0)]
+
+
 def test_hourly_counts_keep_late_events(spark, scratch_dir):
     inbox, ck, counts = (os.path.join(scratch_dir, n) for n in ("inbox", "ck", "counts"))
     early = [("m1", T0, 1, _body("a.json")), ("m2", T0, 1, _body("b.json")), ("m3", T0, 1, _body("a.json", name="ObjectRemoved:Delete"))]
