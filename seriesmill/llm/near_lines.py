@@ -1,8 +1,8 @@
 """Fuzzy line de-duplication: one line of every group of near-equal lines stays.
 
 Lines get MinHash signatures of their character shingles.  Lines that agree in a whole
-band of the signature become candidates, candidates are verified by exact Jaccard
-similarity, and verified links are joined by distributed union-find.
+band of the signature, and in enough of the rest, become candidates.  Candidates are verified
+by exact Jaccard similarity, and verified links are joined by distributed union-find.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from seriesmill.tables import read_table
 SHINGLE_CHARS = 8
 THRESHOLD = 0.8
 BANDS, BAND_ROWS = 9, 4
+SKETCH, COPY = 32, 30
 
 
 def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,35 +45,112 @@ def char_sets(lines: list[str]) -> Iterator[np.ndarray]:
         yield from (np.unique(hashes[i:j]) for i, j in zip(starts, ends))
 
 
+def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the sixteen four-bit digits of two numbers agree."""
+    x = a ^ b
+    x |= x >> np.uint64(2)
+    x |= x >> np.uint64(1)
+    return 16 - np.bitwise_count(x & np.uint64(0x1111111111111111)).astype(np.int64)
+
+
+def _agreeing(s: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """How many of the 32 digits of two sketches agree."""
+    return _same(s[..., 0], t[..., 0]) + _same(s[..., 1], t[..., 1])
+
+
+def _sketches(minima: np.ndarray) -> np.ndarray:
+    """The last four bits of 32 minima of each line, as two numbers."""
+    digits = (minima[:, :SKETCH] & np.uint64(15)) << (np.arange(SKETCH, dtype=np.uint64) % np.uint64(16) * np.uint64(4))
+    return np.bitwise_or.reduce(digits.reshape(-1, 2, 16), axis=2)
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(band key, line id) of every different line.
+    """(band key, line id, sketch) of every different line.
 
-    Lines of a batch that share a key are linked to the first of them here, by a key that only
-    the two have; the first alone goes on under the shared key.  So a key that very many lines
-    share arrives with one row a batch.
+    Lines of a batch that share a key and are almost the same as the first of them are linked to it
+    here, by a key that only the two have; the first alone goes on under the shared key.  So a key
+    that very many copies share arrives with few rows a batch.
     """
     functions, spread = seeds(BANDS * BAND_ROWS, 2), np.uint64(0xD6E8FEB86659FD93)
     for batch in batches:
         batch = batch.drop_duplicates("id")
-        all_ids, lines, keys, ids = batch["id"].to_numpy().view(np.uint64), batch["line"].tolist(), [], []
+        all_ids, lines, keys, ids, sketches = batch["id"].to_numpy().view(np.uint64), batch["line"].tolist(), [], [], []
         for a, b in chunks(lines, 200_000):
             minima = fingerprints(*_shingles(lines[a:b]), functions).astype(np.uint64)
+            sketch = _sketches(minima)
             for band in range(BANDS):
                 key = np.full(b - a, band, np.uint64)
                 for j in range(BAND_ROWS):
                     key = mix(key * spread + minima[:, band * BAND_ROWS + j])
                 keys.append(key)
                 ids.append(all_ids[a:b])
+                sketches.append(sketch)
         if not keys:
             continue
-        key, line = np.concatenate(keys), np.concatenate(ids)
+        key, line, sketch = np.concatenate(keys), np.concatenate(ids), np.concatenate(sketches)
         order = np.argsort(key, kind="stable")
-        key, line = key[order], line[order]
+        key, line, sketch = key[order], line[order], sketch[order]
         leads = np.concatenate([[True], key[1:] != key[:-1]])
-        lead = line[leads][np.cumsum(leads) - 1]
-        own, places = np.unique(mix(line[~leads] * spread + lead[~leads]), return_index=True)
-        out = {"key": [key[leads], own, own], "id": [line[leads], line[~leads][places], lead[~leads][places]]}
-        yield pd.DataFrame({name: np.concatenate(parts).view(np.int64) for name, parts in out.items()})
+        lead = np.flatnonzero(leads)[np.cumsum(leads) - 1]
+        copies = ~leads & (_agreeing(sketch, sketch[lead]) >= COPY)
+        own, places = np.unique(mix(line[copies] * spread + line[lead[copies]]), return_index=True)
+        copy = np.flatnonzero(copies)[places]
+        rows = np.concatenate([np.flatnonzero(~copies), copy, lead[copy]])
+        out = {"key": np.concatenate([key[~copies], own, own]), "id": line[rows], "s": sketch[rows, 0], "t": sketch[rows, 1]}
+        yield pd.DataFrame({name: column.view(np.int64) if column.flags.c_contiguous else column.astype(np.int64) for name, column in out.items()})
+
+
+def _alike(ids: np.ndarray, sketches: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between lines of one key whose sketches agree in ``least`` digits.
+
+    Lines like the first are linked to it; each other line is compared with all, so that a group of copies
+    costs one comparison a member.
+    """
+    near = _agreeing(sketches, sketches[0]) >= least
+    yield ids[near], np.full(np.count_nonzero(near), ids[0])
+    for i in np.flatnonzero(~near):
+        linked = ids[_agreeing(sketches, sketches[i]) >= least]
+        yield linked, np.full(len(linked), ids[i])
+
+
+def candidate_links(keys: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) between lines that share a band key and may be similar enough.
+
+    Unlike lines share a key by chance, the more of them the more lines there are; linking those would
+    in the end join most lines into one cluster.  The sketch of two lines at the threshold falls short of
+    the number of digits asked for less than once in ten thousand times.
+    """
+    agree = threshold + (1 - threshold) / 16
+    least = SKETCH * agree - 4.5 * (SKETCH * agree * (1 - agree)) ** 0.5
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+
+        def found(rows: np.ndarray) -> pd.DataFrame:
+            key, ids, sketches = rows[:, 0], rows[:, 1].view(np.int64), rows[:, 2:]
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            sizes = np.diff(np.append(starts, len(key)))
+            pairs = starts[sizes == 2]
+            pairs = pairs[_agreeing(sketches[pairs], sketches[pairs + 1]) >= least]
+            links = [(ids[pairs], ids[pairs + 1])]
+            for i, n in zip(starts[sizes > 2], sizes[sizes > 2]):
+                links.extend(_alike(ids[i : i + n], sketches[i : i + n], least))
+            a, b = (np.concatenate(x) for x in zip(*links))
+            return pd.DataFrame({"a": a[a != b], "b": b[a != b]})
+
+        for batch in batches:
+            rows = batch[["key", "id", "s", "t"]].to_numpy().view(np.uint64)
+            rest = rows if rest is None else np.concatenate([rest, rows])
+            # The last key may go on in the next batch.
+            last = np.searchsorted(rest[:, 0].view(np.int64), rest[-1, 0].view(np.int64)) if len(rest) else 0
+            if last:
+                yield found(rest[:last])
+                rest = rest[last:]
+        if rest is not None and len(rest):
+            yield found(rest)
+
+    shared = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    return shared.sortWithinPartitions("key").select("key", "id", "s", "t").mapInPandas(link, "a long, b long")
 
 
 def kept_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -88,9 +166,8 @@ def kept_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         docs.where("doc_id IS NOT NULL").select("doc_id", split).select("doc_id", "pos", F.trim("col").alias("line"))
         .where("line != ''").withColumn("id", F.xxhash64("line"))
     )
-    keys = lines.select("id", "line").mapInPandas(_bands, "key long, id long")
-    first = F.min("id").over(Window.partitionBy("key"))
-    clusters = connected_components(keys.withColumn("first", first).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    keys = lines.select("id", "line").mapInPandas(_bands, "key long, id long, s long, t long")
+    clusters = connected_components(candidate_links(keys, threshold))
     members = (
         probably_in(lines.select("id", "line"), clusters).dropDuplicates(["id"]).join(clusters, "id").select(F.col("component").alias("cluster"), "id", F.col("line").alias("text"))
     )

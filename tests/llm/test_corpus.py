@@ -88,6 +88,13 @@ def test_repeated_lines_equal_all_pairs(odd_documents):
     assert near_lines.drop_repeated_lines(odd_documents.where("false")).count() == 0
 
 
+def test_unlike_lines_of_one_band_key_are_not_linked(spark):
+    # Made-up sketches: those of lines 1 to 3 differ by one digit at most, that of line 9 by all.
+    rows = [(5, 9, -1, -1), (5, 1, 0, 0), (5, 2, 1, 0), (5, 3, 0, 1), (6, 9, -1, -1), (6, 1, 0, 0), (7, 1, 0, 0)]
+    links = near_lines.candidate_links(spark.createDataFrame(rows, "key long, id long, s long, t long"), 0.8)
+    assert {r.id: r.component for r in connected_components(links).collect()} == {1: 1, 2: 1, 3: 1}
+
+
 def test_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     vectors = [*draw.normal(size=(150, 8)), *np.repeat(draw.normal(size=(1, 8)), 20, axis=0)]
