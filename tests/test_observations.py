@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from seriesmill.operators import catalogue, observations, series
+from seriesmill.operators import catalogue, current_table, observations, series
 from seriesmill.operators.current_table import CurrentTable
 from seriesmill.plans import observations as plans
 from tests.conftest import data_root
@@ -95,6 +95,18 @@ def test_merge_leaves_other_files_and_ignores_empty_input(spark, scratch_dir):
     assert table.read().count() == len(rows)
 
 
+def test_a_merge_task_holds_few_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(current_table, "MERGE_TASK_ROWS", 50)
+    table = CurrentTable(spark, os.path.join(scratch_dir, "many"))
+    for load in range(4):
+        # Made-up loads; each revises a quarter of the lines of the one before.
+        table.merge(_rows(spark, [("d/f", load * 75 + i, "A", 2001, "Q01", float(load), None, _t(load)) for i in range(100)]))
+    (merged,) = table.log.segments()
+    files = [n for n in os.listdir(f"{table.log.path}/{merged.name}") if n.startswith("part-")]
+    assert len(files) == 8
+    assert {r.line_no: r.value for r in table.read().collect()} == {i: float(min(i // 75, 3)) for i in range(325)}
+
+
 def test_revisions_and_rules(spark):
     rows = [
         ("d/f", 2, "A", 2001, "Q01", 1.0, None, _t(1)),
